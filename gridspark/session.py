@@ -51,3 +51,36 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession) -> str:
     """Folder under the checkpoint folder where jobs keep stores and outputs."""
     return f"{checkpoint_dir(spark)}/{WORK_SUBDIR}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per Spark context).
+
+    Operators that run Python on executors (grouped and batched pandas
+    functions) need the package there. On a cluster it is normally shipped
+    with ``--py-files``; when the checkpoint folder is a local path, a zip of
+    the package is written there and added with ``addPyFile``.
+    """
+    import os
+    import zipfile
+    from pathlib import Path
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    folder = checkpoint_dir(spark)
+    if "://" in folder and not folder.startswith("file:"):
+        _SHIPPED.add(app)
+        return
+    local = folder.removeprefix("file:")
+    package = Path(__file__).resolve().parent
+    os.makedirs(local, exist_ok=True)
+    target = os.path.join(local, f"gridspark-{app}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in package.rglob("*.py"):
+            zf.write(path, path.relative_to(package.parent).as_posix())
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)
