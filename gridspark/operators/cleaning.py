@@ -35,7 +35,8 @@ def first_arrival(df: DataFrame, keys: Sequence[str], order: str = "seq") -> Dat
     return picked.select(*[F.col(c) if c in keys else F.col(f"_first.{c}").alias(c) for c in df.columns])
 
 
-def imputation_fills(kept: DataFrame, value: str = "value", meter: str = "meter_id", zone: str = "zone") -> DataFrame:
+def imputation_fills(kept: DataFrame, value: str = "value", meter: str = "meter_id", zone: str = "zone",
+                     batch: Sequence[str] = ()) -> DataFrame:
     """Fill value for the missing values of each (meter, zone) pair.
 
     Levels cascade: the meter's mean of valid values; else the mean, over rows
@@ -45,16 +46,18 @@ def imputation_fills(kept: DataFrame, value: str = "value", meter: str = "meter_
 
     Works on one row per (meter, zone) pair; the readings themselves are only
     aggregated once. Energy is handled in integer cents so that the meter-level
-    fill is rounded exactly (half away from zero).
+    fill is rounded exactly (half away from zero). With ``batch`` columns, each
+    batch (such as one delivery) is imputed from its own rows only.
     """
+    batch = list(batch)
     cents = (F.col(value) * 100).cast("long")
-    pairs = kept.groupBy(meter, zone).agg(
+    pairs = kept.groupBy(*batch, meter, zone).agg(
         F.sum(cents).alias("pair_sum"),
         F.count(cents).alias("pair_valid"),
         F.count_if(F.col(value).isNull()).alias("pair_missing"),
     )
-    meters = pairs.groupBy(meter).agg(F.sum("pair_sum").alias("meter_sum"), F.sum("pair_valid").alias("meter_valid"))
-    p1 = pairs.join(meters, meter).withColumns(
+    meters = pairs.groupBy(*batch, meter).agg(F.sum("pair_sum").alias("meter_sum"), F.sum("pair_valid").alias("meter_valid"))
+    p1 = pairs.join(meters, [*batch, meter]).withColumns(
         {
             "has_m": F.col("meter_valid") > 0,
             "mean_m": F.try_divide(F.col("meter_sum").cast("double"), F.col("meter_valid").cast("double")),
@@ -69,18 +72,18 @@ def imputation_fills(kept: DataFrame, value: str = "value", meter: str = "meter_
     )
     zones = (
         p1.where(F.col(zone).isNotNull())
-        .groupBy(zone)
+        .groupBy(*batch, zone)
         .agg(F.try_divide(F.sum("s1"), F.sum("n1").cast("double")).alias("mean_z"))
     )
-    p2 = p1.join(zones, zone, "left").withColumn("use_z", ~F.col("has_m") & F.col("mean_z").isNotNull())
+    p2 = p1.join(zones, [*batch, zone], "left").withColumn("use_z", ~F.col("has_m") & F.col("mean_z").isNotNull())
     p2 = p2.withColumns(
         {
             "s2": F.col("s1") + F.when(F.col("use_z"), F.col("pair_missing") * F.col("mean_z")).otherwise(0.0),
             "n2": F.col("n1") + F.when(F.col("use_z"), F.col("pair_missing")).otherwise(0),
         }
     )
-    overall = p2.agg(F.try_divide(F.sum("s2"), F.sum("n2").cast("double")).alias("mean_g"))
-    p3 = p2.crossJoin(F.broadcast(overall))
+    overall = p2.groupBy(*batch).agg(F.try_divide(F.sum("s2"), F.sum("n2").cast("double")).alias("mean_g"))
+    p3 = p2.join(F.broadcast(overall), batch) if batch else p2.crossJoin(F.broadcast(overall))
     level = (
         F.when(F.col("has_m"), LEVEL_METER)
         .when(F.col("use_z"), LEVEL_ZONE)
@@ -94,6 +97,7 @@ def imputation_fills(kept: DataFrame, value: str = "value", meter: str = "meter_
         .otherwise(0.0)
     )
     return p3.where(F.col("pair_missing") > 0).select(
+        *batch,
         meter,
         zone,
         (fill_cents.cast(T.DecimalType(20, 0)) / 100).cast(CLEAN_ENERGY).alias("fill"),
@@ -101,35 +105,43 @@ def imputation_fills(kept: DataFrame, value: str = "value", meter: str = "meter_
     )
 
 
-def impute_hierarchical(kept: DataFrame, value: str = "value", meter: str = "meter_id", zone: str = "zone") -> DataFrame:
+def impute_hierarchical(kept: DataFrame, value: str = "value", meter: str = "meter_id", zone: str = "zone",
+                        batch: Sequence[str] = ()) -> DataFrame:
     """Replace missing ``value`` by the cascading fill; adds ``imputed`` and ``level``.
 
     Rows with a value pass through untouched; only rows with a missing value
     are joined to the (small) table of fills.
     """
-    fills = imputation_fills(kept, value, meter, zone)
+    batch = list(batch)
+    fills = imputation_fills(kept, value, meter, zone, batch)
     valid = kept.where(F.col(value).isNotNull()).withColumns(
         {value: F.col(value).cast(CLEAN_ENERGY), "imputed": F.lit(False), "level": F.lit(LEVEL_VALID)}
     )
-    f = fills.select(F.col(meter).alias("_m"), F.col(zone).alias("_z"), "fill", "level")
+    f = fills.select(*[F.col(b).alias(f"_b_{b}") for b in batch], F.col(meter).alias("_m"), F.col(zone).alias("_z"),
+                     "fill", "level")
     missing = kept.where(F.col(value).isNull())
+    cond = (missing[meter] == f["_m"]) & missing[zone].eqNullSafe(f["_z"])
+    for b in batch:
+        cond = cond & (missing[b] == f[f"_b_{b}"])
     filled = (
-        missing.join(f, (missing[meter] == f["_m"]) & missing[zone].eqNullSafe(f["_z"]), "left")
+        missing.join(f, cond, "left")
         .withColumns({value: F.col("fill"), "imputed": F.lit(True)})
-        .drop("_m", "_z", "fill")
+        .drop("_m", "_z", "fill", *[f"_b_{b}" for b in batch])
     )
     return valid.unionByName(filled.select(*valid.columns))
 
 
-def clean_readings_with_levels(raw: DataFrame) -> DataFrame:
+def clean_readings_with_levels(raw: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
     """Cleaned readings keeping the imputation level and the delivered text.
 
     Columns: meter_id, date, kwh decimal(12,2), zone, imputed, level, raw_kwh,
-    seq, delivered_on.
+    seq, delivered_on. With ``batch`` columns (such as ``delivered_on``), each
+    batch is deduplicated and imputed on its own, as if loaded separately.
     """
-    kept = first_arrival(raw.select("meter_id", "date", "kwh", "zone", "delivered_on", "seq"), ["meter_id", "date"])
+    batch = list(batch)
+    kept = first_arrival(raw.select("meter_id", "date", "kwh", "zone", "delivered_on", "seq"), [*batch, "meter_id", "date"])
     kept = kept.withColumns({"value": parse_kwh("kwh"), "raw_kwh": F.col("kwh")}).drop("kwh")
-    cleaned = impute_hierarchical(kept, "value")
+    cleaned = impute_hierarchical(kept, "value", batch=batch)
     return cleaned.withColumnRenamed("value", "kwh")
 
 

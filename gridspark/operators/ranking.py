@@ -63,3 +63,34 @@ def running_totals(df: DataFrame, order: str, values: Sequence[str], descending:
     return joined.select(
         *df.columns, *[(F.col(f"_o_{v}") + F.sum(v).over(w)).alias(f"cum_{v}") for v in values]
     )
+
+
+ROW_BITS = 33
+
+
+def sorted_positions(spark, df: DataFrame, order: Sequence, path: str) -> DataFrame:
+    """1-based position of every row in a total ``order``, for tables of any size.
+
+    Spark sorts with range partitioning; each sorted partition numbers its rows
+    with ``monotonically_increasing_id`` (partition index in the high bits).
+    The sorted, numbered rows are written to ``path`` so the numbering is
+    fixed, and per-partition counts - one row per partition - give each
+    partition's offset.
+    """
+    numbered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    numbered.write.mode("overwrite").parquet(path)
+    fixed = spark.read.parquet(path)
+    parts = fixed.select(F.shiftright("_mid", ROW_BITS).alias("_part")).groupBy("_part").agg(
+        F.count(F.lit(1)).alias("_size")
+    )
+    offsets = parts.withColumn(
+        "_offset",
+        F.coalesce(F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    ).drop("_size")
+    row_in_part = F.col("_mid").bitwiseAND(F.lit((1 << ROW_BITS) - 1))
+    return (
+        fixed.withColumn("_part", F.shiftright("_mid", ROW_BITS))
+        .join(F.broadcast(offsets), "_part")
+        .withColumn("position", (F.col("_offset") + row_in_part + 1).cast("long"))
+        .drop("_part", "_offset", "_mid")
+    )

@@ -69,9 +69,6 @@ class Workspace:
         marker = f"{root}/_COMPLETE"
         store = Store(self.spark, root)
         if not fs.exists(self.spark, marker):
-            if fs.exists(self.spark, root):
-                # An earlier build stopped midway: resume it; loads are insert-only.
-                pass
             ingest.nightly_ingest(self.spark, store, self.inputs())
             fs.write_text(self.spark, marker, "complete")
         return store
