@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridspark.functions.values import is_valid_kwh, parse_kwh
+from gridspark.session import materialize
 from gridspark.sources.schemas import CLEAN_ENERGY
 
 # Imputation levels recorded for each cleaned reading.
@@ -51,10 +52,12 @@ def imputation_fills(kept: DataFrame, value: str = "value", meter: str = "meter_
     """
     batch = list(batch)
     cents = (F.col(value) * 100).cast("long")
-    pairs = kept.groupBy(*batch, meter, zone).agg(
-        F.sum(cents).alias("pair_sum"),
-        F.count(cents).alias("pair_valid"),
-        F.count_if(F.col(value).isNull()).alias("pair_missing"),
+    pairs = materialize(
+        kept.groupBy(*batch, meter, zone).agg(
+            F.sum(cents).alias("pair_sum"),
+            F.count(cents).alias("pair_valid"),
+            F.count_if(F.col(value).isNull()).alias("pair_missing"),
+        )
     )
     meters = pairs.groupBy(*batch, meter).agg(F.sum("pair_sum").alias("meter_sum"), F.sum("pair_valid").alias("meter_valid"))
     p1 = pairs.join(meters, [*batch, meter]).withColumns(
@@ -140,7 +143,7 @@ def clean_readings_with_levels(raw: DataFrame, batch: Sequence[str] = ()) -> Dat
     """
     batch = list(batch)
     kept = first_arrival(raw.select("meter_id", "date", "kwh", "zone", "delivered_on", "seq"), [*batch, "meter_id", "date"])
-    kept = kept.withColumns({"value": parse_kwh("kwh"), "raw_kwh": F.col("kwh")}).drop("kwh")
+    kept = materialize(kept.withColumns({"value": parse_kwh("kwh"), "raw_kwh": F.col("kwh")}).drop("kwh"))
     cleaned = impute_hierarchical(kept, "value", batch=batch)
     return cleaned.withColumnRenamed("value", "kwh")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridspark.functions.values import ratio
 from gridspark.operators.marts import label_fraud, readings_with_meter, sized_broadcast
 from gridspark.operators.stats import exact_mean, exact_median
+from gridspark.session import materialize
 
 FEATURE_COLUMNS = (
     "meter_id",
@@ -78,11 +79,12 @@ def fraud_features(readings: DataFrame, meters: DataFrame, cases: DataFrame) ->
     """One feature row per meter with readings, with its fraud label.
 
     Readings are shuffled once, on meter_id; the window and the per-meter
-    aggregation share that partitioning.
+    aggregation share that partitioning. The per-meter profile is written once
+    (one row per meter) before the peer medians read it.
     """
     profile = meter_profile(readings_with_meter(readings, meters))
-    profile = profile.withColumns(
-        {"cv": ratio("std_kwh", "mean_kwh"), "kwh_per_kva": ratio("mean_kwh", "kva")}
+    profile = materialize(
+        profile.withColumns({"cv": ratio("std_kwh", "mean_kwh"), "kwh_per_kva": ratio("mean_kwh", "kva")})
     )
     with_peers = peer_ratio(profile)
     return label_fraud(with_peers, cases).select(*FEATURE_COLUMNS)

@@ -61,8 +61,15 @@ def load_daily_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nightly_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Load report of a nightly ingest of the folder into a new, empty store."""
+    """Load report of a nightly ingest of the folder into empty tables.
+
+    The first run for a folder builds the store that the reports read; later
+    runs load into a new, empty store of their own.
+    """
     ws = Workspace(spark, folder)
+    _, report = ws.build_store()
+    if report is not None:
+        return report
     return ingest.nightly_ingest(spark, ws.fresh_store("nightly_ingest"), ws.inputs())
 
 

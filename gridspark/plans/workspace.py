@@ -65,13 +65,19 @@ class Workspace:
 
     def store(self) -> Store:
         """The store after a nightly ingest of this folder into empty tables (built once)."""
+        store, _ = self.build_store()
+        return store
+
+    def build_store(self) -> tuple[Store, DataFrame | None]:
+        """The shared store and, when this call built it, the report of that ingest."""
         root = f"{self.root}/store"
         marker = f"{root}/_COMPLETE"
         store = Store(self.spark, root)
+        report = None
         if not fs.exists(self.spark, marker):
-            ingest.nightly_ingest(self.spark, store, self.inputs())
+            report = ingest.nightly_ingest(self.spark, store, self.inputs())
             fs.write_text(self.spark, marker, "complete")
-        return store
+        return store, report
 
     def fresh_store(self, label: str) -> Store:
         """A new, empty store for a job that must start from empty tables."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_SUBDIR = "gridspark"
 
@@ -85,3 +85,17 @@ def ship_package(spark: SparkSession) -> None:
             zf.write(path, path.relative_to(package.parent).as_posix())
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where a large intermediate feeds several branches of a plan, so it is
+    computed once, and where lineage should be cut so that a lost executor
+    does not force recomputation from the sources.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_dir(spark))
+    return df.checkpoint(eager=True)
