@@ -43,49 +43,75 @@ def imputation_fills(kept: DataFrame, value: str = "value", meter: str = "meter_
     Levels cascade: the meter's mean of valid values; else the mean, over rows
     with the same zone text, of the values after the meter level (a NULL zone
     skips this level); else the mean of all values after the zone level; else 0.
-    Every mean includes the values filled by the previous level.
+    Every mean includes the values filled by the previous level. With ``batch``
+    columns, each batch (such as one delivery) is imputed from its own rows only.
 
-    Works on one row per (meter, zone) pair; the readings themselves are only
-    aggregated once. Energy is handled in integer cents so that the meter-level
-    fill is rounded exactly (half away from zero). With ``batch`` columns, each
-    batch (such as one delivery) is imputed from its own rows only.
+    Valid rows are only aggregated (combined map side): per meter, per zone
+    and overall. The cascade itself runs on the small table of (meter, zone)
+    pairs that have missing values. Energy is summed in integer cents, so the
+    meter-level fill is rounded exactly (half away from zero).
     """
     batch = list(batch)
     cents = (F.col(value) * 100).cast("long")
-    pairs = materialize(
-        kept.groupBy(*batch, meter, zone).agg(
-            F.sum(cents).alias("pair_sum"),
-            F.count(cents).alias("pair_valid"),
-            F.count_if(F.col(value).isNull()).alias("pair_missing"),
-        )
+    valid = kept.where(F.col(value).isNotNull())
+    missing = materialize(
+        kept.where(F.col(value).isNull()).groupBy(*batch, meter, zone).agg(F.count(F.lit(1)).alias("pair_missing"))
     )
-    meters = pairs.groupBy(*batch, meter).agg(F.sum("pair_sum").alias("meter_sum"), F.sum("pair_valid").alias("meter_valid"))
-    p1 = pairs.join(meters, [*batch, meter]).withColumns(
+    wanted_meters = missing.select(*batch, meter).distinct()
+    meter_totals = (
+        valid.join(wanted_meters, [*batch, meter], "left_semi")
+        .groupBy(*batch, meter)
+        .agg(F.sum(cents).alias("meter_sum"), F.count(F.lit(1)).alias("meter_valid"))
+    )
+    zone_totals = (
+        valid.where(F.col(zone).isNotNull())
+        .groupBy(*batch, zone)
+        .agg(F.sum(cents).alias("zone_sum"), F.count(F.lit(1)).alias("zone_valid"))
+    )
+    all_totals = valid.groupBy(*batch).agg(F.sum(cents).alias("all_sum"), F.count(F.lit(1)).alias("all_valid"))
+
+    p1 = missing.join(meter_totals, [*batch, meter], "left").withColumns(
         {
-            "has_m": F.col("meter_valid") > 0,
+            "has_m": F.coalesce(F.col("meter_valid"), F.lit(0)) > 0,
             "mean_m": F.try_divide(F.col("meter_sum").cast("double"), F.col("meter_valid").cast("double")),
-            "fill_m": F.when(F.col("meter_valid") > 0, F.floor((2 * F.col("meter_sum") + F.col("meter_valid")) / (2 * F.col("meter_valid")))),
+            "fill_m": F.floor((2 * F.col("meter_sum") + F.col("meter_valid")) / (2 * F.col("meter_valid"))),
         }
-    )
-    p1 = p1.withColumns(
+    ).withColumns(
         {
-            "s1": F.col("pair_sum").cast("double") + F.when(F.col("has_m"), F.col("pair_missing") * F.col("mean_m")).otherwise(0.0),
-            "n1": F.col("pair_valid") + F.when(F.col("has_m"), F.col("pair_missing")).otherwise(0),
+            "add1": F.when(F.col("has_m"), F.col("pair_missing") * F.col("mean_m")).otherwise(0.0),
+            "n_add1": F.when(F.col("has_m"), F.col("pair_missing")).otherwise(0),
         }
     )
-    zones = (
-        p1.where(F.col(zone).isNotNull())
-        .groupBy(*batch, zone)
-        .agg(F.try_divide(F.sum("s1"), F.sum("n1").cast("double")).alias("mean_z"))
+    p1 = materialize(p1)
+    zone_fills = p1.where(F.col(zone).isNotNull()).groupBy(*batch, zone).agg(
+        F.sum("add1").alias("za"), F.sum("n_add1").alias("zn")
     )
-    p2 = p1.join(zones, [*batch, zone], "left").withColumn("use_z", ~F.col("has_m") & F.col("mean_z").isNotNull())
-    p2 = p2.withColumns(
+    zone_means = zone_fills.join(zone_totals, [*batch, zone], "left").select(
+        *batch,
+        zone,
+        F.try_divide(
+            F.coalesce(F.col("zone_sum"), F.lit(0)).cast("double") + F.col("za"),
+            (F.coalesce(F.col("zone_valid"), F.lit(0)) + F.col("zn")).cast("double"),
+        ).alias("mean_z"),
+    )
+    p2 = p1.join(zone_means, [*batch, zone], "left").withColumn(
+        "use_z", ~F.col("has_m") & F.col(zone).isNotNull() & F.col("mean_z").isNotNull()
+    ).withColumns(
         {
-            "s2": F.col("s1") + F.when(F.col("use_z"), F.col("pair_missing") * F.col("mean_z")).otherwise(0.0),
-            "n2": F.col("n1") + F.when(F.col("use_z"), F.col("pair_missing")).otherwise(0),
+            "add2": F.when(F.col("use_z"), F.col("pair_missing") * F.col("mean_z")).otherwise(0.0),
+            "n_add2": F.when(F.col("use_z"), F.col("pair_missing")).otherwise(0),
         }
     )
-    overall = p2.groupBy(*batch).agg(F.try_divide(F.sum("s2"), F.sum("n2").cast("double")).alias("mean_g"))
+    fills_total = p2.groupBy(*batch).agg(
+        (F.sum("add1") + F.sum("add2")).alias("ga"), (F.sum("n_add1") + F.sum("n_add2")).alias("gn")
+    )
+    overall = (fills_total.join(all_totals, batch, "left") if batch else fills_total.crossJoin(all_totals)).select(
+        *batch,
+        F.try_divide(
+            F.coalesce(F.col("all_sum"), F.lit(0)).cast("double") + F.col("ga"),
+            (F.coalesce(F.col("all_valid"), F.lit(0)) + F.col("gn")).cast("double"),
+        ).alias("mean_g"),
+    )
     p3 = p2.join(F.broadcast(overall), batch) if batch else p2.crossJoin(F.broadcast(overall))
     level = (
         F.when(F.col("has_m"), LEVEL_METER)
@@ -99,7 +125,7 @@ def imputation_fills(kept: DataFrame, value: str = "value", meter: str = "meter_
         .when(F.col("mean_g").isNotNull(), F.round(F.col("mean_g"), 0))
         .otherwise(0.0)
     )
-    return p3.where(F.col("pair_missing") > 0).select(
+    return p3.select(
         *batch,
         meter,
         zone,

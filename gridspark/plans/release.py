@@ -13,6 +13,7 @@ import datetime as dt
 import json
 import logging
 import time
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -164,7 +165,8 @@ def batch_score_fraud(spark: SparkSession, folder: str, version: str = DEFAULT_V
     scored = fraud.fraud_probability(model, filled).select("meter_id", "score", "is_fraud")
     raw = features.select("meter_id", "drop_ratio", "peer_ratio")
     ranked = sorted_positions(
-        spark, scored.join(raw, "meter_id"), [F.col("score").desc(), F.col("meter_id")], ws.output("review_sorted")
+        spark, scored.join(raw, "meter_id"), [F.col("score").desc(), F.col("meter_id")],
+        ws.output(f"review_sorted/{uuid.uuid4().hex[:12]}"),
     )
     review = ranked.select(
         "meter_id", "score", F.col("position").cast("int").alias("rank"), "is_fraud", "drop_ratio", "peer_ratio"
