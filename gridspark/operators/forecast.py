@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -138,7 +139,7 @@ def forest_regressor(trees: int = 300, seed: int = SEED) -> RandomForestRegresso
     """Random-forest regression: every feature considered at each split, grown deep."""
     return RandomForestRegressor(
         featuresCol="features", labelCol="mwh", numTrees=trees, featureSubsetStrategy="all", maxDepth=30,
-        maxBins=128, minInstancesPerNode=1, seed=seed, maxMemoryInMB=512,
+        maxBins=64, minInstancesPerNode=1, seed=seed, maxMemoryInMB=1024, cacheNodeIds=True,
     )
 
 
@@ -146,7 +147,7 @@ def boosted_regressor(rounds: int = 100, seed: int = SEED) -> GBTRegressor:
     """Gradient-boosted trees: rate 0.1, trees of depth 5 (at most 32 leaves), 20 rows per leaf."""
     return GBTRegressor(
         featuresCol="features", labelCol="mwh", maxIter=rounds, stepSize=0.1, maxDepth=5,
-        minInstancesPerNode=20, maxBins=255, seed=seed,
+        minInstancesPerNode=20, maxBins=255, seed=seed, cacheNodeIds=True,
     )
 
 
@@ -160,12 +161,16 @@ def compare_forecasts(frame: DataFrame, cutoff: dt.date = CUTOFF, trees: int = 3
     """MAE, RMSE and MAPE of both baselines and the linear, forest and boosted models."""
     naive = naive_forecasts(frame, cutoff).select(F.col("baseline").alias("model"), "mae", "rmse", "mape")
     rows = [naive]
-    for name, preds in (
-        ("linear", backtest_linear(frame, cutoff)),
-        ("forest", backtest_model(frame, forest_regressor(trees), cutoff)),
-        ("boosted", backtest_model(frame, boosted_regressor(rounds), cutoff)),
-    ):
-        rows.append(forecast_errors(preds).select(F.lit(name).alias("model"), "mae", "rmse", "mape"))
+    fits = {
+        "linear": lambda: backtest_linear(frame, cutoff),
+        "forest": lambda: backtest_model(frame, forest_regressor(trees), cutoff),
+        "boosted": lambda: backtest_model(frame, boosted_regressor(rounds), cutoff),
+    }
+    # the three models are fitted concurrently; each fit is small
+    with ThreadPoolExecutor(max_workers=len(fits)) as pool:
+        preds = dict(zip(fits, pool.map(lambda f: f(), fits.values())))
+    for name, p in preds.items():
+        rows.append(forecast_errors(p).select(F.lit(name).alias("model"), "mae", "rmse", "mape"))
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)

@@ -8,6 +8,7 @@ feed the features.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from gridspark.operators.features import SUPERVISED_FEATURES, feature_medians
 from gridspark.operators.ranking import hash_rank
+from gridspark.session import materialize
 
 SEED = 42
 FOLDS = 5
@@ -112,7 +114,7 @@ def forest_classifier(trees: int = FOREST_TREES, seed: int = SEED, max_depth: in
         featureSubsetStrategy="sqrt",
         minInstancesPerNode=1,
         seed=seed,
-        maxMemoryInMB=512,
+        maxMemoryInMB=1024,
         cacheNodeIds=True,
     )
 
@@ -148,17 +150,24 @@ def fraud_probability(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 
 def out_of_fold(imputed: DataFrame, folds: DataFrame, fit, k: int = FOLDS, key: str = "meter_id",
-                label: str = "is_fraud") -> DataFrame:
-    """Score every meter with a model fitted on the other folds; one row per meter."""
-    data = imputed.join(folds.select(key, "fold"), key)
-    parts = []
-    for f in range(k):
+                label: str = "is_fraud", parallelism: int = FOLDS) -> DataFrame:
+    """Score every meter with a model fitted on the other folds; one row per meter.
+
+    The fold models are fitted concurrently from ``parallelism`` driver
+    threads, as MLlib's cross-validation does, so small fits share the cluster.
+    """
+    data = materialize(imputed.join(folds.select(key, "fold"), key))
+
+    def fit_fold(f: int) -> DataFrame | None:
         train = data.where(F.col("fold") != f)
         test = data.where(F.col("fold") == f)
         if train.select(label).distinct().count() < 2:
-            continue
+            return None
         scored = fit(train).transform(test)
-        parts.append(scored.select(key, "fold", F.col(label).cast("int").alias(label), "score"))
+        return materialize(scored.select(key, "fold", F.col(label).cast("int").alias(label), "score"))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        parts = [p for p in pool.map(fit_fold, range(k)) if p is not None]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

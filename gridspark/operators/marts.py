@@ -42,9 +42,13 @@ ANALYTIC_COLUMNS = (
 
 
 def meter_attributes(meters: DataFrame, customers: DataFrame) -> DataFrame:
-    """Meters with their customer's attributes (inner join on customer_id)."""
+    """Meters with their customer's attributes (inner join on customer_id).
+
+    Stored customers are unique by key (the load rejects conflicting rows and
+    skips stored keys), so the join cannot multiply meters.
+    """
     m = meters.select("meter_id", "customer_id", "customer_type", "heating_type", "kva")
-    c = customers.select("customer_id", "segment", "floor_area_m2", "household_size").dropDuplicates(["customer_id"])
+    c = customers.select("customer_id", "segment", "floor_area_m2", "household_size")
     return m.join(c, "customer_id").drop("customer_id")
 
 
