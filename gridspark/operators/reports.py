@@ -18,6 +18,16 @@ def with_energy(analytic: DataFrame) -> DataFrame:
     return analytic.where(F.col("kwh").isNotNull())
 
 
+def select_cohort(analytic: DataFrame, customer_type: str | None = None, heating_type: str | None = None) -> DataFrame:
+    """Rows with known energy, optionally for one customer type or heating type (exact text)."""
+    rows = with_energy(analytic)
+    if customer_type is not None:
+        rows = rows.where(F.col("customer_type") == customer_type)
+    if heating_type is not None:
+        rows = rows.where(F.col("heating_type") == heating_type)
+    return rows
+
+
 def monthly_seasonality(spark: SparkSession, analytic: DataFrame) -> DataFrame:
     """Mean reading per month of year, all years pooled, aligned to months 1 to 12."""
     monthly = with_energy(analytic).groupBy("month").agg(
@@ -78,8 +88,7 @@ def median_by_zone(analytic: DataFrame) -> DataFrame:
 
 def weekend_effect(analytic: DataFrame, customer_type: str = "residentiel") -> DataFrame:
     """Median reading of one customer type on weekdays and on weekends."""
-    rows = analytic.where(F.col("customer_type") == customer_type)
-    return median_by(rows, "weekend")
+    return median_by(select_cohort(analytic, customer_type=customer_type), "weekend")
 
 
 def approx_median_by(analytic: DataFrame, group: str, accuracy: int = 10_000) -> DataFrame:

@@ -160,14 +160,15 @@ def load_weather(spark: SparkSession, store: Store, delivered: DataFrame) -> Loa
     return _finish(spark, store, "weather", "weather", classified, obs, stored_cols)
 
 
-def classify_readings(store: Store, batch: DataFrame) -> DataFrame:
+def classify_readings(store: Store, batch: DataFrame, cleaned: DataFrame | None = None) -> DataFrame:
     """Clean a batch of delivered readings and classify each kept row.
 
-    Means for imputation come from this batch only. The stored keys compared
-    with are restricted to the months the batch touches, so the anti join
-    prunes the store's month folders.
+    Means for imputation come from this batch only (``cleaned``, when given,
+    must be that batch already cleaned with its levels). The stored keys
+    compared with are restricted to the months the batch touches, so the anti
+    join prunes the store's month folders.
     """
-    cleaned = clean_readings_with_levels(batch)
+    cleaned = clean_readings_with_levels(batch) if cleaned is None else cleaned
     meters = store.read("meters").select("meter_id").distinct().withColumn("_meter_known", F.lit(True))
     checked = (
         cleaned.join(meters, "meter_id", "left")
@@ -213,9 +214,9 @@ def nightly_ingest(spark: SparkSession, store: Store, inputs: dict[str, DataFram
     return report
 
 
-def ingest_audit(spark: SparkSession, store: Store, batch: DataFrame) -> DataFrame:
+def ingest_audit(spark: SparkSession, store: Store, batch: DataFrame, cleaned: DataFrame | None = None) -> DataFrame:
     """Counts of one readings load, computed without writing anything."""
-    classified = classify_readings(store, batch)
+    classified = classify_readings(store, batch, cleaned)
     kept = classified.agg(
         F.count(F.lit(1)).alias("kept"),
         F.count_if(F.col("level") > 0).alias("values_invalid"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspark.operators import lookup, marts, quality, reports
-from gridspark.operators.cleaning import clean_daily_readings as clean_batch
+from gridspark.operators.cleaning import clean_readings_with_levels
 from gridspark.plans import ingest
 from gridspark.plans.workspace import Workspace
 from gridspark.sources.sinks import json_sink, parquet_sink
@@ -24,9 +24,15 @@ DEFAULT_YEARS = 2
 # -- loading ---------------------------------------------------------------------
 
 
+def cleaned_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """All delivered readings cleaned as one batch, with imputation levels; written once per folder."""
+    ws = Workspace(spark, folder)
+    return ws.stage("cleaned_batch", lambda: clean_readings_with_levels(ws.delivered("daily_readings")))
+
+
 def clean_daily_readings(spark: SparkSession, folder: str) -> DataFrame:
     """All delivered daily readings cleaned as one batch: one imputed reading per meter and day."""
-    return clean_batch(Workspace(spark, folder).delivered("daily_readings"))
+    return cleaned_batch(spark, folder).select("meter_id", "date", "kwh", "zone", "imputed")
 
 
 def load_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +83,7 @@ def ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of loading all delivered readings as one batch into an empty reading store."""
     ws = Workspace(spark, folder)
     store = ws.fresh_store("ingest_audit")
-    return ingest.ingest_audit(spark, store, ws.delivered("daily_readings"))
+    return ingest.ingest_audit(spark, store, ws.delivered("daily_readings"), cleaned_batch(spark, folder))
 
 
 def ignored_late_corrections(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +119,7 @@ def rule_violations(spark: SparkSession, folder: str) -> DataFrame:
     ws = Workspace(spark, folder)
     return quality.rule_violations(
         ws.delivered("customers"), ws.delivered("meters"), ws.delivered("weather"),
-        clean_batch(ws.delivered("daily_readings")),
+        clean_daily_readings(spark, folder),
     )
 
 
@@ -121,7 +127,7 @@ def schema_violations(spark: SparkSession, folder: str) -> DataFrame:
     ws = Workspace(spark, folder)
     return quality.schema_violations(
         ws.delivered("customers"), ws.delivered("meters"), ws.delivered("weather"),
-        clean_batch(ws.delivered("daily_readings")),
+        clean_daily_readings(spark, folder),
     )
 
 
@@ -194,26 +200,23 @@ def sql_over_store(spark: SparkSession, folder: str, text: str | None = None, pa
 # -- analytic table and reports -----------------------------------------------------
 
 
-def analytic(spark: SparkSession, folder: str) -> DataFrame:
-    """The analytic table of the folder's store, written once and read back."""
-    ws = Workspace(spark, folder)
+def _analytic_of(ws: Workspace) -> DataFrame:
+    store = ws.store()
+    return marts.analytic_table(store.read("readings"), store.read("meters"), store.read("customers"),
+                                store.read("weather"))
 
-    def build() -> DataFrame:
-        store = ws.store()
-        return marts.analytic_table(store.read("readings"), store.read("meters"), store.read("customers"),
-                                    store.read("weather"))
 
-    return ws.stage("analytic_table", build)
+def analytic(spark: SparkSession, folder: str) -> DataFrame:
+    """The analytic table that the reports read: the one last written by ``build_analytic_table``."""
+    ws = Workspace(spark, folder)
+    return ws.stage("analytic_table", lambda: _analytic_of(ws))
 
 
 def build_analytic_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Join stored readings with meter, customer and weather attributes; overwrite the table."""
+    """Join stored readings with meter, customer and weather attributes; overwrite the analytic table."""
     ws = Workspace(spark, folder)
-    store = ws.store()
-    table = marts.analytic_table(store.read("readings"), store.read("meters"), store.read("customers"),
-                                 store.read("weather"))
-    path = ws.output("analytic_table")
-    parquet_sink(table, path)
+    path = ws.stage_path("analytic_table")
+    parquet_sink(_analytic_of(ws), path)
     return spark.read.parquet(path)
 
 

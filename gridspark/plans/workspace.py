@@ -83,9 +83,12 @@ class Workspace:
         """A new, empty store for a job that must start from empty tables."""
         return Store(self.spark, f"{self.root}/runs/{label}-{uuid.uuid4().hex[:12]}")
 
+    def stage_path(self, name: str) -> str:
+        return f"{self.root}/stages/{name}"
+
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A derived table written once under this workspace and read back."""
-        path = f"{self.root}/stages/{name}"
+        path = self.stage_path(name)
         if not fs.exists(self.spark, f"{path}/_SUCCESS"):
             parquet_sink(build(), path)
         return self.spark.read.parquet(path)

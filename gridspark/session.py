@@ -35,18 +35,24 @@ def build_session(master: str = "local[*]", app: str = "gridspark", **conf: str)
     return spark
 
 
+_PRIVATE: dict[str, str] = {}
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder, creating a private one only when none is set."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    local = tempfile.mkdtemp(prefix="gridspark-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    app = spark.sparkContext.applicationId
+    if app not in _PRIVATE:
+        current = spark.sparkContext.getCheckpointDir()
+        if current:
+            _PRIVATE[app] = current.rstrip("/")
+        else:
+            local = tempfile.mkdtemp(prefix="gridspark-ckpt-")
+            spark.sparkContext.setCheckpointDir(local)
+            _PRIVATE[app] = local
+    return _PRIVATE[app]
 
 
 def work_dir(spark: SparkSession) -> str:
