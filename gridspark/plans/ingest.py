@@ -29,8 +29,8 @@ from gridspark.operators.quality import (
     reading_load_rules,
     weather_load_rules,
 )
-from gridspark.sources.schemas import CLEAN_ENERGY, DELIVERED, KEYS, STORED, TEMPERATURE
-from gridspark.sources.store import PARTITION_COLUMN, Store
+from gridspark.sources.schemas import DELIVERED, KEYS, STORED, TEMPERATURE
+from gridspark.sources.store import Store
 
 REPORT_SCHEMA = T.StructType(
     [
@@ -79,7 +79,7 @@ def _stored_flag(df: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame
 
 
 def _finish(spark: SparkSession, store: Store, table: str, report_name: str, classified: DataFrame,
-            observation: Observation, columns: list[str], kept_rows_col: str | None = None) -> LoadResult:
+            observation: Observation, columns: list[str]) -> LoadResult:
     """Stage the classification, quarantine rejects, append new rows and count."""
     run_id = uuid.uuid4().hex[:12]
     staging = store.staging_path(table, run_id)
@@ -242,47 +242,28 @@ def ingest_audit(spark: SparkSession, store: Store, batch: DataFrame, cleaned: D
 def cascade_delete(spark: SparkSession, store: Store, customer_ids: list[str]) -> DataFrame:
     """Remove customers with their meters and those meters' readings; report per table.
 
-    The surviving tables are written as new versions and switched to together,
-    so a stop midway leaves the previous consistent store in place.
+    Unknown ids are ignored and repeats count once. The surviving tables are
+    written as new versions and switched to together, so a stop midway leaves
+    the previous consistent store in place.
     """
     ids = spark.createDataFrame([(c,) for c in sorted(set(customer_ids))], "customer_id string")
     customers = store.read("customers")
     meters = store.read("meters")
     readings = store.read("readings")
     gone_meters = meters.join(ids, "customer_id", "left_semi").select("meter_id")
-    keep_customers = customers.join(ids, "customer_id", "left_anti")
-    keep_meters = meters.join(ids, "customer_id", "left_anti")
-    keep_readings = readings.join(gone_meters, "meter_id", "left_anti")
-    counts = []
-    before = {"customers": customers, "meters": meters, "readings": readings}
-    after = {"customers": keep_customers, "meters": keep_meters, "readings": keep_readings}
-    n_before = {t: df.count() for t, df in before.items()}
-    removed_any = False
-    n_removed = {}
-    n_removed["customers"] = customers.join(ids, "customer_id", "left_semi").count()
-    n_removed["meters"] = gone_meters.count()
-    n_removed["readings"] = readings.join(gone_meters, "meter_id", "left_semi").count() if n_removed["meters"] else 0
-    removed_any = any(n_removed.values())
-    if removed_any:
-        store.replace_tables(after)
-    for t in ("customers", "meters", "readings"):
-        counts.append((t, n_before[t], n_removed[t], n_before[t] - n_removed[t]))
-    return spark.createDataFrame(
-        counts, "table string, rows_before bigint, rows_removed bigint, rows_after bigint"
-    )
-
-
-__all__ = [
-    "LoadResult",
-    "load_customers",
-    "load_meters",
-    "load_weather",
-    "load_daily_readings",
-    "nightly_ingest",
-    "ingest_audit",
-    "cascade_delete",
-    "classify_readings",
-    "prepare_weather",
-    "PARTITION_COLUMN",
-    "CLEAN_ENERGY",
-]
+    before = {"customers": customers.count(), "meters": meters.count(), "readings": readings.count()}
+    removed = {
+        "customers": customers.join(ids, "customer_id", "left_semi").count(),
+        "meters": gone_meters.count(),
+    }
+    removed["readings"] = readings.join(gone_meters, "meter_id", "left_semi").count() if removed["meters"] else 0
+    if any(removed.values()):
+        store.replace_tables(
+            {
+                "customers": customers.join(ids, "customer_id", "left_anti"),
+                "meters": meters.join(ids, "customer_id", "left_anti"),
+                "readings": readings.join(gone_meters, "meter_id", "left_anti"),
+            }
+        )
+    rows = [(t, before[t], removed[t], before[t] - removed[t]) for t in ("customers", "meters", "readings")]
+    return spark.createDataFrame(rows, "table string, rows_before bigint, rows_removed bigint, rows_after bigint")

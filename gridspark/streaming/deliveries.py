@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from gridspark.operators.cleaning import clean_readings_with_levels
 from gridspark.operators.quality import broken, reading_load_rules
+from gridspark.session import materialize
 from gridspark.sources import fs
 from gridspark.sources.schemas import DELIVERED, ENERGY
 from gridspark.sources.store import PARTITION_COLUMN, Store
@@ -55,7 +56,7 @@ def load_deliveries(spark: SparkSession, store: Store, batch: DataFrame, batch_i
     """Load every delivery of ``batch`` as if loaded one after another in delivery order."""
     cleaned = clean_readings_with_levels(batch, batch=["delivered_on"])
     meters = store.read("meters").select("meter_id").distinct().withColumn("_meter_known", F.lit(True))
-    checked = (
+    checked = materialize(
         cleaned.join(meters, "meter_id", "left")
         .withColumn("_meter_known", F.coalesce(F.col("_meter_known"), F.lit(False)))
         .withColumn("rules", broken(reading_load_rules()))

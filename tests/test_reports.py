@@ -3,7 +3,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from gridspark.operators import reports
 from gridspark.operators.stats import exact_median
