@@ -116,6 +116,7 @@ def cascade_delete_customers(spark: SparkSession, folder: str, customer_ids: lis
 
 
 def rule_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every business-rule violation in delivered customers, meters, weather and cleaned readings."""
     ws = Workspace(spark, folder)
     return quality.rule_violations(
         ws.delivered("customers"), ws.delivered("meters"), ws.delivered("weather"),
@@ -124,6 +125,7 @@ def rule_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def schema_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing required fields, over-long text and decimal overflow in the delivered tables."""
     ws = Workspace(spark, folder)
     return quality.schema_violations(
         ws.delivered("customers"), ws.delivered("meters"), ws.delivered("weather"),
@@ -132,6 +134,7 @@ def schema_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Primary keys delivered more than once, with their number of rows and of differing versions."""
     ws = Workspace(spark, folder)
     return quality.duplicate_keys(
         ws.delivered("customers"), ws.delivered("meters"), ws.delivered("weather"), ws.delivered("daily_readings")
@@ -139,6 +142,7 @@ def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
+    """References to absent parents: meters without customer; readings, hourly readings and fraud cases without meter."""
     ws = Workspace(spark, folder)
     return quality.orphan_references(
         ws.delivered("customers"), ws.delivered("meters"), ws.delivered("daily_readings"),
@@ -147,6 +151,7 @@ def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_contract_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rows missing a field that the stricter export contract requires."""
     store = Workspace(spark, folder).store()
     return quality.export_contract_violations(
         store.read("customers"), store.read("meters"), store.read("weather"), store.read("readings")
@@ -157,24 +162,29 @@ def export_contract_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def readings_by_zone_dates(spark: SparkSession, folder: str, zone: str | None = None, start=None, end=None) -> DataFrame:
+    """Stored readings for an optional zone and an optional inclusive date range."""
     return lookup.stored_readings_by_zone_dates(Workspace(spark, folder).store(), zone, start, end)
 
 
 def weather_by_zone_dates(spark: SparkSession, folder: str, zone: str | None = None, start=None, end=None) -> DataFrame:
+    """Stored weather rows for an optional zone and an optional inclusive date range."""
     return lookup.filter_zone_dates(Workspace(spark, folder).store().read("weather"), zone, start, end)
 
 
 def readings_page(spark: SparkSession, folder: str, zone: str | None = None, start=None, end=None,
                   skip: int = 0, limit: int = 100) -> DataFrame:
+    """One page of stored readings in (meter_id, date) order, with 1-based positions."""
     rows = readings_by_zone_dates(spark, folder, zone, start, end)
     return lookup.paginate(rows, ["meter_id", "date"], skip, limit)
 
 
 def global_reading_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Total stored energy, mean per reading and number of stored readings."""
     return lookup.global_stats(Workspace(spark, folder).store().read("readings"))
 
 
 def zone_reading_stats(spark: SparkSession, folder: str, zone: str | None = None) -> DataFrame:
+    """Per valid zone: total and mean stored energy, the largest reading and its latest date."""
     return lookup.zone_stats(spark, Workspace(spark, folder).store().read("readings"), zone)
 
 
@@ -221,102 +231,126 @@ def build_analytic_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_seasonality(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean reading per calendar month, all years pooled, aligned to months 1 to 12."""
     return reports.monthly_seasonality(spark, analytic(spark, folder))
 
 
 def winter_summer_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    """Percentage by which the winter monthly means exceed the summer ones."""
     return reports.winter_summer_uplift(monthly_seasonality(spark, folder))
 
 
 def cold_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per heating type, correlation of daily total energy with daily mean degree-days."""
     return reports.cold_sensitivity(analytic(spark, folder))
 
 
 def median_by_customer_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact median reading per customer type."""
     return reports.median_by_customer_type(analytic(spark, folder))
 
 
 def median_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact median reading per zone, ranked from highest."""
     return reports.median_by_zone(analytic(spark, folder))
 
 
 def weekend_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Median residential reading on weekdays and on weekends."""
     return reports.weekend_effect(analytic(spark, folder))
 
 
 def approx_median_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median reading per zone, within one percent of the middle rank."""
     return reports.approx_median_by(analytic(spark, folder), "zone")
 
 
 def approx_median_by_customer_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median reading per customer type, within one percent of the middle rank."""
     return reports.approx_median_by(analytic(spark, folder), "customer_type")
 
 
 def demand_vs_degree_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily network demand in MWh beside the day's mean degree-days and season."""
     return reports.demand_vs_degree_days(analytic(spark, folder))
 
 
 def hourly_load_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean hourly energy per hour of day and customer type from the hourly sample."""
     ws = Workspace(spark, folder)
     return reports.hourly_load_curve(ws.delivered("hourly_readings"), analytic(spark, folder))
 
 
 def peak_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """The hour with the highest sum of the customer types' mean hourly curves."""
     return reports.peak_hour(hourly_load_curve(spark, folder))
 
 
 def incidents_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct network incidents per type, most frequent first."""
     return reports.incidents_by_type(Workspace(spark, folder).delivered("incidents"))
 
 
 def incidents_per_year(spark: SparkSession, folder: str, years: int = DEFAULT_YEARS) -> DataFrame:
+    """Distinct network incidents per year over the period, rounded down."""
     return reports.incidents_per_year(Workspace(spark, folder).delivered("incidents"), years)
 
 
 def annual_energy_by_customer_type(spark: SparkSession, folder: str, years: int = DEFAULT_YEARS) -> DataFrame:
+    """Energy delivered per year to each customer type, in GWh."""
     return reports.annual_energy_by(analytic(spark, folder), "customer_type", years)
 
 
 def annual_energy_by_zone(spark: SparkSession, folder: str, years: int = DEFAULT_YEARS) -> DataFrame:
+    """Energy delivered per year in each zone, in GWh."""
     return reports.annual_energy_by(analytic(spark, folder), "zone", years)
 
 
 def monthly_energy(spark: SparkSession, folder: str) -> DataFrame:
+    """Total MWh per calendar month summed over all years, aligned to months 1 to 12."""
     return reports.monthly_energy(spark, analytic(spark, folder))
 
 
 def finance_kpis(spark: SparkSession, folder: str, years: int = DEFAULT_YEARS) -> DataFrame:
+    """Annual GWh, industrial share of energy and number of fraud case records."""
     ws = Workspace(spark, folder)
     return reports.finance_kpis(analytic(spark, folder), ws.delivered("fraud_cases"), years)
 
 
 def fraud_cases_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Fraud case records per fraud type, most frequent first."""
     return reports.fraud_cases_by_type(Workspace(spark, folder).delivered("fraud_cases"))
 
 
 def monthly_complaints(spark: SparkSession, folder: str) -> DataFrame:
+    """Per calendar month with complaints: their number and mean satisfaction."""
     return reports.monthly_complaints(Workspace(spark, folder).delivered("complaints"))
 
 
 def complaints_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Complaints per contact channel text, most frequent first."""
     return reports.complaints_by_channel(Workspace(spark, folder).delivered("complaints"))
 
 
 def satisfaction_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Complaints per observed satisfaction score."""
     return reports.satisfaction_histogram(Workspace(spark, folder).delivered("complaints"))
 
 
 def complaint_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Complaint count, mean satisfaction, share dissatisfied and the main channel."""
     return reports.complaint_kpis(Workspace(spark, folder).delivered("complaints"))
 
 
 def daily_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily network demand in MWh with mean temperature, degree-days and calendar fields."""
     return reports.daily_demand(analytic(spark, folder)).select(
         "date", "mwh", "temp", "hdd", "month", "weekday", "weekend"
     )
 
 
 def zone_daily_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily demand per zone with the number of meters read that day."""
     return reports.daily_demand(analytic(spark, folder), by=("zone",)).select(
         "zone", "date", "mwh", "temp", "hdd", "month", "weekday", "weekend", "n_meters"
     )

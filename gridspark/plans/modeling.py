@@ -29,6 +29,7 @@ TOP_K = 50
 
 
 def fraud_features_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-meter fraud feature table of the folder's store, written once."""
     ws = Workspace(spark, folder)
 
     def build() -> DataFrame:
@@ -46,10 +47,12 @@ def build_fraud_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fraud_feature_contrast(spark: SparkSession, folder: str) -> DataFrame:
+    """Median of each fraud feature for fraud and non-fraud meters."""
     return feat.feature_contrast(fraud_features_of(spark, folder))
 
 
-def _imputed(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def imputed_with_medians(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Imputed fraud features and the one-row table of fill medians (written once)."""
     ws = Workspace(spark, folder)
     features = fraud_features_of(spark, folder)
     medians = ws.stage("feature_medians", lambda: feat.feature_medians(features, feat.SUPERVISED_FEATURES))
@@ -57,27 +60,32 @@ def _imputed(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def imputed_fraud_features(spark: SparkSession, folder: str) -> DataFrame:
-    filled, _ = _imputed(spark, folder)
+    """Fraud features with missing values filled by their median over all meters."""
+    filled, _ = imputed_with_medians(spark, folder)
     return filled.select("meter_id", "is_fraud", *feat.SUPERVISED_FEATURES)
 
 
 def standardized_fraud_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Population z-scores of the imputed fraud features."""
     imputed = imputed_fraud_features(spark, folder)
     return fraud.standardize(imputed, feat.SUPERVISED_FEATURES)
 
 
 def stratified_folds(spark: SparkSession, folder: str, k: int = fraud.FOLDS, seed: int = fraud.SEED) -> DataFrame:
+    """Seeded cross-validation fold of every meter, preserving the fraud ratio."""
     ws = Workspace(spark, folder)
     features = fraud_features_of(spark, folder)
     return ws.stage(f"folds_k{k}_s{seed}", lambda: fraud.stratified_folds(features, k, seed))
 
 
 def balanced_class_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-meter training weight giving both labels equal total weight."""
     features = fraud_features_of(spark, folder)
     return fraud.balanced_weights(features.select("meter_id", "is_fraud")).select("meter_id", "is_fraud", "weight")
 
 
 def majority_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-validated accuracy and recall of predicting each training fold's majority label."""
     return fraud.majority_baseline(stratified_folds(spark, folder))
 
 
@@ -89,15 +97,18 @@ def _rule_scored(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rule_top_suspects(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
+    """The k meters whose consumption fell most by the rule score, for review."""
     ranked = metrics.rank_scores(_rule_scored(spark, folder), k)
     return ranked.select("rank", "meter_id", "score", "is_fraud", "drop_ratio", "peer_ratio")
 
 
 def rule_recall_at_n(spark: SparkSession, folder: str, ns=RECALL_NS) -> DataFrame:
+    """Frauds found by the rule score among its top N meters, for several N."""
     return metrics.recall_at_n(spark, _rule_scored(spark, folder), ns)
 
 
 def rule_ranking_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """ROC-AUC and average precision of the rule score."""
     return metrics.ranking_metrics(_rule_scored(spark, folder))
 
 
@@ -121,6 +132,7 @@ def isolation_forest_scores(spark: SparkSession, folder: str, trees: int = isola
 
 
 def isolation_vs_rule_recall(spark: SparkSession, folder: str, ns=RECALL_NS) -> DataFrame:
+    """Frauds found in the top N by isolation score and by rule score."""
     iso = metrics.recall_at_n(spark, isolation_forest_scores(spark, folder), ns).withColumn("scorer", F.lit("isolation"))
     rule = rule_recall_at_n(spark, folder, ns).withColumn("scorer", F.lit("rule"))
     return iso.unionByName(rule).select("scorer", "n", "frauds_found", "recall")
@@ -134,7 +146,7 @@ def fraud_out_of_fold_scores(spark: SparkSession, folder: str, trees: int = frau
     ws = Workspace(spark, folder)
 
     def build() -> DataFrame:
-        imputed, _ = _imputed(spark, folder)
+        imputed, _ = imputed_with_medians(spark, folder)
         return fraud.forest_out_of_fold(imputed, stratified_folds(spark, folder), trees=trees)
 
     return ws.stage(f"forest_oof_t{trees}", build).select("meter_id", "fold", "is_fraud", "score")
@@ -144,13 +156,14 @@ def _logistic_oof(spark: SparkSession, folder: str) -> DataFrame:
     ws = Workspace(spark, folder)
 
     def build() -> DataFrame:
-        imputed, _ = _imputed(spark, folder)
+        imputed, _ = imputed_with_medians(spark, folder)
         return fraud.logistic_out_of_fold(imputed, stratified_folds(spark, folder))
 
     return ws.stage("logistic_oof", build)
 
 
 def fraud_logistic_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Coefficients of the class-balanced L2 logistic regression on standardized features."""
     z = standardized_fraud_features(spark, folder)
     model = fraud.fit_logistic(z)
     return fraud.logistic_coefficients(spark, model)
@@ -175,6 +188,7 @@ def compare_fraud_models(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fraud_threshold_sweep(spark: SparkSession, folder: str, thresholds=(0.5, 0.4, 0.3, 0.2)) -> DataFrame:
+    """Meters flagged, frauds flagged, precision and recall at several score thresholds."""
     return metrics.threshold_sweep(spark, fraud_out_of_fold_scores(spark, folder), thresholds)
 
 
@@ -189,7 +203,8 @@ def top_fraud_suspects(spark: SparkSession, folder: str, k: int = TOP_K) -> Data
 
 
 def fraud_feature_importance(spark: SparkSession, folder: str, trees: int = fraud.FOREST_TREES) -> DataFrame:
-    imputed, _ = _imputed(spark, folder)
+    """Impurity importance of each feature in a class-balanced forest fitted on all meters."""
+    imputed, _ = imputed_with_medians(spark, folder)
     model = fraud.fit_forest(imputed, trees=trees)
     return fraud.feature_importance(spark, model)
 
@@ -198,15 +213,18 @@ def fraud_feature_importance(spark: SparkSession, folder: str, trees: int = frau
 
 
 def forecast_frame_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The forecast frame of the folder, written once."""
     ws = Workspace(spark, folder)
     return ws.stage("forecast_frame", lambda: feat.forecast_frame(daily_demand_of(analytic(spark, folder))))
 
 
 def forecast_frame(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily demand with lag1, lag7 and the trailing seven-day mean, complete rows only."""
     return forecast_frame_of(spark, folder)
 
 
 def naive_forecasts(spark: SparkSession, folder: str, cutoff: dt.date = fc.CUTOFF) -> DataFrame:
+    """Errors of the yesterday and same-day-last-week baselines on the test period."""
     return fc.naive_forecasts(forecast_frame_of(spark, folder), cutoff)
 
 
@@ -219,15 +237,18 @@ def demand_forecast_backtest(spark: SparkSession, folder: str, cutoff: dt.date =
 
 
 def weather_ablation(spark: SparkSession, folder: str, cutoff: dt.date = fc.CUTOFF) -> DataFrame:
+    """Errors of the linear demand model without and with the weather features."""
     return fc.weather_ablation(forecast_frame_of(spark, folder), cutoff)
 
 
 def compare_forecasts(spark: SparkSession, folder: str, cutoff: dt.date = fc.CUTOFF) -> DataFrame:
+    """MAE, RMSE and MAPE of two baselines and three models on one chronological split."""
     ws = Workspace(spark, folder)
     return ws.stage("compare_forecasts", lambda: fc.compare_forecasts(forecast_frame_of(spark, folder), cutoff))
 
 
 def zone_demand_forecast(spark: SparkSession, folder: str, cutoff: dt.date = fc.CUTOFF) -> DataFrame:
+    """Next-day backtest with one least-squares model per zone."""
     daily = daily_demand_of(analytic(spark, folder), by=("zone",))
     frame = feat.forecast_frame(daily, by=("zone",))
     return fc.zone_forecasts(frame, cutoff)

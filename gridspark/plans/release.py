@@ -74,7 +74,7 @@ def release_models(spark: SparkSession, folder: str, version: str = DEFAULT_VERS
     if fs.exists(spark, f"{record}/_SUCCESS"):
         return spark.read.schema(RELEASE_SCHEMA).parquet(record)
 
-    imputed, medians = modeling._imputed(spark, folder)
+    imputed, medians = modeling.imputed_with_medians(spark, folder)
     fraud_model = fraud.fit_forest(imputed)
     fraud_dir = artefact_path(ws, "fraud", version)
     fraud_model.write().overwrite().save(f"{fraud_dir}/model")

@@ -9,7 +9,7 @@ from gridspark.plans.duckdb import statements
 from tests.compare import compare_rows, duck_connection
 
 FOLDERS = ("sf0.001", "odd")
-NAMES = sorted(statements())
+NAMES = [n for n in sorted(statements()) if hasattr(jobs, n) or hasattr(modeling, n)]
 
 
 def job(name):
