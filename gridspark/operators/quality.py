@@ -285,3 +285,25 @@ def export_contract_violations(customers: DataFrame, meters: DataFrame, weather:
         .unionByName(_missing_fields(weather, "weather", key_text("date", "zone")))
         .unionByName(_missing_fields(readings, "readings", key_text("meter_id", "date")))
     )
+
+
+def meter_completeness(readings: DataFrame) -> DataFrame:
+    """Per meter: first and last stored day, days stored, days missing in between, and the stored share.
+
+    One aggregation per meter (combined map side); a silent stretch shows up
+    as missing days before a fraud or vacancy is suspected.
+    """
+    per_meter = readings.where(F.col("meter_id").isNotNull()).groupBy("meter_id").agg(
+        F.min("date").alias("first_day"),
+        F.max("date").alias("last_day"),
+        F.count_distinct("date").alias("days_stored"),
+    )
+    span = F.datediff("last_day", "first_day") + 1
+    return per_meter.select(
+        "meter_id",
+        "first_day",
+        "last_day",
+        "days_stored",
+        (span - F.col("days_stored")).cast("long").alias("days_missing"),
+        (F.col("days_stored") / span).alias("stored_share"),
+    )

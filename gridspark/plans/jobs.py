@@ -150,6 +150,11 @@ def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def meter_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored meter: days stored and days missing between its first and last stored reading."""
+    return quality.meter_completeness(Workspace(spark, folder).store().read("readings"))
+
+
 def export_contract_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Stored rows missing a field that the stricter export contract requires."""
     store = Workspace(spark, folder).store()
