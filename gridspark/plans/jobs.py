@@ -9,6 +9,8 @@ start from empty tables build a fresh store of their own.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,11 @@ from gridspark.operators import lookup, marts, quality, reports
 from gridspark.operators.cleaning import clean_readings_with_levels
 from gridspark.plans import ingest
 from gridspark.plans.workspace import Workspace
+from gridspark.sources.schemas import STORED
 from gridspark.sources.sinks import json_sink, parquet_sink
 
 DEFAULT_YEARS = 2
+log = logging.getLogger("gridspark.jobs")
 
 
 # -- loading ---------------------------------------------------------------------
@@ -166,14 +170,31 @@ def export_contract_violations(spark: SparkSession, folder: str) -> DataFrame:
 # -- lookups -------------------------------------------------------------------------
 
 
+def _rejected_lookup(spark: SparkSession, table: str, error: ValueError) -> DataFrame:
+    log.error("lookup on %s rejected: %s", table, error)
+    return spark.createDataFrame([], STORED[table])
+
+
 def readings_by_zone_dates(spark: SparkSession, folder: str, zone: str | None = None, start=None, end=None) -> DataFrame:
-    """Stored readings for an optional zone and an optional inclusive date range."""
-    return lookup.stored_readings_by_zone_dates(Workspace(spark, folder).store(), zone, start, end)
+    """Stored readings for an optional zone and an optional inclusive date range.
+
+    An unknown zone or a start after the end is logged as an error and gives no rows.
+    """
+    try:
+        return lookup.stored_readings_by_zone_dates(Workspace(spark, folder).store(), zone, start, end)
+    except ValueError as error:
+        return _rejected_lookup(spark, "readings", error)
 
 
 def weather_by_zone_dates(spark: SparkSession, folder: str, zone: str | None = None, start=None, end=None) -> DataFrame:
-    """Stored weather rows for an optional zone and an optional inclusive date range."""
-    return lookup.filter_zone_dates(Workspace(spark, folder).store().read("weather"), zone, start, end)
+    """Stored weather rows for an optional zone and an optional inclusive date range.
+
+    An unknown zone or a start after the end is logged as an error and gives no rows.
+    """
+    try:
+        return lookup.filter_zone_dates(Workspace(spark, folder).store().read("weather"), zone, start, end)
+    except ValueError as error:
+        return _rejected_lookup(spark, "weather", error)
 
 
 def readings_page(spark: SparkSession, folder: str, zone: str | None = None, start=None, end=None,

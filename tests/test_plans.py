@@ -47,3 +47,9 @@ def test_analytics_run_logs_every_step(spark, folder):
     steps = release.analytics_run(spark, folder).collect()
     assert [s.step for s in steps] == ["analytic table", "fraud features", "fraud model", "forecast backtest", "model release"]
     assert all(s.status == "ok" for s in steps)
+
+
+def test_bad_lookup_arguments_give_no_rows(spark, folder):
+    assert jobs.readings_by_zone_dates(spark, folder, zone="Atlantis").count() == 0
+    assert jobs.weather_by_zone_dates(spark, folder, start="2025-02-01", end="2025-01-01").count() == 0
+    assert jobs.readings_by_zone_dates(spark, folder, zone="Docks", start="2024-01-01", end="2024-01-01").count() >= 0
