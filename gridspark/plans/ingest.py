@@ -80,23 +80,29 @@ def _stored_flag(df: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame
 
 def _finish(spark: SparkSession, store: Store, table: str, report_name: str, classified: DataFrame,
             observation: Observation, columns: list[str]) -> LoadResult:
-    """Stage the classification, quarantine rejects, append new rows and count."""
+    """Stage the classification, quarantine rejects, append new rows and count.
+
+    The counts per status are observed while the staging copy is written, so
+    no extra pass over the classified rows is needed.
+    """
     run_id = uuid.uuid4().hex[:12]
     staging = store.staging_path(table, run_id)
-    classified.write.mode("overwrite").parquet(staging)
+    status = Observation()
+    observed = classified.observe(
+        status,
+        *[F.count_if(F.col("_status") == s).alias(s) for s in (STATUS_NEW, STATUS_REJECTED, STATUS_SKIPPED)],
+    )
+    observed.write.mode("overwrite").parquet(staging)
     rows_read = int(observation.get["rows_read"])
+    counts = {k: int(v) for k, v in status.get.items()}
     staged = spark.read.parquet(staging)
-    counts = {r["_status"]: (int(r["n"]), int(r["m"])) for r in
-              staged.groupBy("_status").agg(F.count(F.lit(1)).alias("n"), F.sum("_multiplicity").alias("m")).collect()}
-    rejected = staged.where(F.col("_status") == STATUS_REJECTED)
-    if counts.get(STATUS_REJECTED, (0, 0))[0]:
+    n_new, n_rejected, n_skipped = counts[STATUS_NEW], counts[STATUS_REJECTED], counts[STATUS_SKIPPED]
+    if n_rejected:
+        rejected = staged.where(F.col("_status") == STATUS_REJECTED)
         store.quarantine(table, rejected.select(*columns, F.col("_rules").alias("rules")), run_id)
     new = staged.where(F.col("_status") == STATUS_NEW).select(*columns)
-    n_new = counts.get(STATUS_NEW, (0, 0))[0]
     if n_new:
         store.append(table, new)
-    n_rejected = counts.get(STATUS_REJECTED, (0, 0))[0]
-    n_skipped = counts.get(STATUS_SKIPPED, (0, 0))[0]
     kept = n_new + n_rejected + n_skipped
     return LoadResult(report_name, rows_read, rows_read - kept, n_rejected, n_skipped, n_new, new, staged)
 
