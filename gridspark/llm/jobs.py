@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspark.llm import fingerprints, jaccard, lattice, licenses, mixing, pieces, quality, secret_scan, urls
+from gridspark.llm import fingerprints, jaccard, lattice, licenses, mixing, pieces, quality, repeats, secret_scan, urls
 from gridspark.session import ship_package
 
 #: Host, path and verdict of the URL rules in force.
@@ -91,3 +91,9 @@ def language_mix(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Set size and near-duplicate group of every document."""
     return jaccard.similar_texts(corpus_table(spark, folder, "documents"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without byte strings of 400 bytes that occur more than once."""
+    found = repeats.remove_repeats(corpus_table(spark, folder, "documents"))
+    return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")

@@ -29,6 +29,8 @@ RULES = {
 }
 ROUNDS = 100
 START_ACCURACY = 0.9
+#: Probability of a bad text from which it is rejected.
+LEAST_BAD = 0.5
 
 
 def measures(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -90,16 +92,9 @@ def posterior(patterns: np.ndarray, accuracy: np.ndarray) -> np.ndarray:
     return bayes.softmax(np.column_stack([np.zeros(len(patterns)), for_bad]))
 
 
-def judge_quality(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least_bad: float = 0.5
-) -> DataFrame:
-    """Verdict on every text; one row per input row.
-
-    Returns the id, ``bad`` (probability of a bad text by the trained scorer) and
-    ``keep``, false where that reaches ``least_bad``. A null text counts as empty.
-    Texts without words show nothing bad and are kept.
-    """
-    texts = docs.select(F.col(id_column).alias(id_column), F.col(text_column).alias("text"))
+def train(texts: DataFrame) -> np.ndarray:
+    """Weights of the scorer, fitted on all texts of the column ``text`` through the rules' votes."""
+    places = 3 ** np.arange(len(RULES) + 1)
 
     def voted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(3 ** len(places), np.int64)
@@ -108,10 +103,8 @@ def judge_quality(
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["pattern", "n"])
 
-    places = 3 ** np.arange(len(RULES) + 1)
-    rows = texts.select("text").mapInArrow(voted, "pattern bigint, n bigint").groupBy("pattern").agg(F.sum("n")).collect()
-    codes = np.array([r[0] for r in rows], np.int64)
-    patterns = codes[:, None] // places % 3
+    rows = texts.mapInArrow(voted, "pattern bigint, n bigint").groupBy("pattern").agg(F.sum("n")).collect()
+    patterns = np.array([r[0] for r in rows], np.int64)[:, None] // places % 3
     accuracy = estimate(patterns, np.array([r[1] for r in rows], float))
 
     def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,17 +114,44 @@ def judge_quality(
             lists = pa.FixedSizeListArray.from_arrays(pa.array(likely.ravel()), 2).cast(pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([part.column("text"), lists], ["text", "weights"])
 
-    weights = bayes.fit(
-        texts.select("text").mapInArrow(labelled, "text string, weights array<double>"), bayes.shape_features, 2
-    )
+    return bayes.fit(texts.mapInArrow(labelled, "text string, weights array<double>"), bayes.shape_features, 2)
+
+
+def badness(weights: np.ndarray, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Probability of a bad text; 0 for texts without words."""
+    scores, count = bayes.log_scores(weights, bayes.shape_features, data, bounds)
+    return np.where(count > 0, bayes.softmax(scores)[:, 1], 0.0)
+
+
+def judge_quality(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least_bad: float = LEAST_BAD
+) -> DataFrame:
+    """Verdict on every text; one row per input row.
+
+    Returns the id, ``bad`` (probability of a bad text by the trained scorer) and
+    ``keep``, false where that reaches ``least_bad``. A null text counts as empty.
+    Texts without words show nothing bad and are kept.
+    """
+    texts = docs.select(F.col(id_column).alias(id_column), F.col(text_column).alias("text"))
+    weights = train(texts.select("text"))
     kind = texts.schema[0].dataType.simpleString()
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, bounds in text_slices(batches, "text"):
-            scores, count = bayes.log_scores(weights, bayes.shape_features, data, bounds)
-            bad = np.where(count > 0, bayes.softmax(scores)[:, 1], 0.0)
+            bad = badness(weights, data, bounds)
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array(bad), pa.array(bad < least_bad)], [id_column, "bad", "keep"]
             )
 
     return texts.mapInArrow(scored, f"`{id_column}` {kind}, bad double, keep boolean")
+
+
+def good_texts(docs: DataFrame, text_column: str = "text", least_bad: float = LEAST_BAD) -> DataFrame:
+    """The input rows, all columns included, whose text ``judge_quality`` keeps."""
+    weights = train(docs.select(F.col(text_column).alias("text")))
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, data, bounds in text_slices(batches, text_column):
+            yield part.filter(pa.array(badness(weights, data, bounds) < least_bad))
+
+    return docs.mapInArrow(kept, docs.schema)

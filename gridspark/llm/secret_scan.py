@@ -25,6 +25,7 @@ CLASSES = (("^[0-9]+$", 4.0), ("^[0-9A-Fa-f]+$", 3.3), ("^[A-Za-z]+$", 4.4), ("^
 #: Candidates that look random but are public: digests named as such, paths, joined words, samples.
 ALLOWED = ("(?i)^sha(1|256|384|512)[-=]", "^/|/.*/.*/", "^[a-z]+([-_][a-z]+)+$", "(?i)example|sample|placeholder")
 
+MASK = "[secret]"
 SPAN = "struct<start:int,kind:int,end:int>"
 
 
@@ -105,18 +106,11 @@ def as_text(spans: Column) -> Column:
     )
 
 
-def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Secrets of every text, as sorted spans.
-
-    Returns one row per input row: the id, ``base`` (spans found by pattern:
-    matches of each kind from left to right without overlap) and ``spans``
-    (those and the entropy finds that overlap none of them). A span has start,
-    kind (an index into ``KINDS``) and end, in code points with the end
-    exclusive. A null text counts as empty and has no spans.
-    """
+def _scanned(docs: DataFrame, text_column: str) -> DataFrame:
+    """``row`` (the input row), ``base`` and ``spans`` as ``find_secrets`` returns them."""
     text = F.coalesce(text_column, F.lit(""))
     found = docs.select(
-        F.col(id_column),
+        F.struct("*").alias("row"),
         F.concat(
             _located(text, ASSIGN, 0, lambda v: F.length(v) >= MIN_ASSIGNED, 2),
             _located(text, ACCESS, 1),
@@ -125,12 +119,30 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         _located(text, CANDIDATE, 3, looks_random).alias("random"),
     )
     new = F.filter("random", lambda r: ~F.exists("base", lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
-    return found.select(
-        id_column, F.array_sort("base").alias("base"), F.array_sort(F.concat("base", new)).alias("spans")
-    )
+    return found.select("row", F.array_sort("base").alias("base"), F.array_sort(F.concat("base", new)).alias("spans"))
+
+
+def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Secrets of every text, as sorted spans.
+
+    Returns one row per input row: the id, ``base`` (spans found by pattern:
+    matches of each kind from left to right without overlap) and ``spans``
+    (those and the entropy finds that overlap none of them). A span has start,
+    kind (an index into ``KINDS``) and end, in code points with the end
+    exclusive. A null text counts as empty and has no spans.
+    """
+    found = _scanned(docs.select(id_column, text_column), text_column)
+    return found.select(F.col("row")[id_column].alias(id_column), "base", "spans")
+
+
+def redact_secrets(docs: DataFrame, text_column: str = "text", mask: str = MASK) -> DataFrame:
+    """The input rows with every secret of the text replaced by a mask; null texts stay null."""
+    text = redacted(F.col("row")[text_column], F.col("spans"), mask)
+    columns = [text.alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns]
+    return _scanned(docs, text_column).select(*columns)
 
 
-def redacted(text: Column, spans: Column, mask: str = "[secret]") -> Column:
+def redacted(text: Column, spans: Column, mask: str = MASK) -> Column:
     """The text with every span, overlapping ones together, replaced by a mask."""
 
     def step(state: Column, s: Column) -> Column:
