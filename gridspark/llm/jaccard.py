@@ -39,6 +39,11 @@ PARTS = 4
 COUNTED_AT_ONCE = 6_000_000
 BYTES_EACH = 6
 HALF = np.uint64(1 << 63)
+#: Stands for the frequency of n-grams in the upper half, which follow all others.
+LAST = 1 << 60
+#: Longs of 64 bits in a set's sketch: each bit tells whether an odd number of its n-grams falls there.
+SKETCH = 8
+SHARED = pa.list_(pa.struct([("often", pa.int64()), ("gram", pa.int64())]))
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, n: int = WORDS) -> list[np.ndarray]:
@@ -69,13 +74,16 @@ def allowance(size):
     return size - (LEAST * size + 99) // 100
 
 
-def _shares(ids: pa.Array, sets: list[np.ndarray], fragments: int, exact: bool) -> Iterator[pa.RecordBatch]:
+def _shares(
+    ids: pa.Array, sets: list[np.ndarray], fragments: int, exact: bool, number: int = 0
+) -> Iterator[pa.RecordBatch]:
     """Deals the lower half of every set to fragments, one row per fragment.
 
     A row has the texts' ids, their set sizes, numbers of n-grams in the row and
     the n-grams: whole hashes if ``exact``, else 32 bits of them. An exact share
     is extended into the upper half if it is shorter than the rarest n-grams
-    that a search needs. The first fragment lists every text.
+    that a search needs. The first fragment, which has the given ``number``,
+    lists every text.
     """
     sizes = np.array([len(s) for s in sets], np.int64)
     cuts = np.array([np.searchsorted(s, HALF) for s in sets], np.int64)
@@ -92,22 +100,21 @@ def _shares(ids: pa.Array, sets: list[np.ndarray], fragments: int, exact: bool)
         count = np.bincount(row[chosen], minlength=len(sets))
         listed = np.flatnonzero(count) if f else np.arange(len(sets))
         if len(listed):
-            lists = [ids.take(pa.array(listed)), pa.array(sizes[listed]), pa.array(cuts[listed]), pa.array(count[listed])]
+            lists = [ids.take(pa.array(listed)), pa.array(sizes[listed]), pa.array(count[listed])]
             lists = [pa.ListArray.from_arrays(pa.array([0, len(listed)], pa.int32()), x) for x in lists]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([f], pa.int32()), *lists, pa.array([kept[chosen].tobytes()], pa.binary())],
-                ["fragment", "ids", "sizes", "cuts", "counts", "grams"],
+                [pa.array([number + f], pa.int32()), *lists, pa.array([kept[chosen].tobytes()], pa.binary())],
+                ["fragment", "ids", "sizes", "counts", "grams"],
             )
 
 
 def _share_schema(kind: str) -> str:
-    lists = f"ids array<{kind}>, sizes array<bigint>, cuts array<bigint>, counts array<bigint>"
-    return f"fragment int, {lists}, grams binary"
+    return f"fragment int, ids array<{kind}>, sizes array<bigint>, counts array<bigint>, grams binary"
 
 
 def _gathered(table: pa.Table, dtype: str) -> tuple:
-    """A fragment's ids, sizes, cuts, counts, and all n-grams with how often each occurs in the fragment."""
-    ids, *figures = (table.column(c).combine_chunks().flatten() for c in ("ids", "sizes", "cuts", "counts"))
+    """A fragment's ids, sizes, counts, and all n-grams with how often each occurs in the fragment."""
+    ids, *figures = (table.column(c).combine_chunks().flatten() for c in ("ids", "sizes", "counts"))
     grams = np.concatenate([np.frombuffer(g.as_buffer(), dtype) for g in table.column("grams")])
     order = np.argsort(grams)
     new = np.ones(len(grams), bool)
@@ -119,18 +126,22 @@ def _gathered(table: pa.Table, dtype: str) -> tuple:
 
 
 def _count_shared(table: pa.Table) -> pa.Table:
-    ids, sizes, _, counts, _, often = _gathered(table, "<u4")
+    ids, sizes, counts, _, often = _gathered(table, "<u4")
     row = np.repeat(np.arange(len(counts)), counts)
     alone = np.bincount(row[often == 1], minlength=len(counts)).astype(np.int64)
     return pa.table({"id": ids, "size": sizes, "alone": alone})
 
 
 def _list_shared(table: pa.Table) -> pa.Table:
-    ids, sizes, cuts, counts, grams, often = _gathered(table, "<u8")
+    ids, sizes, counts, grams, often = _gathered(table, "<u8")
     row, shared = np.repeat(np.arange(len(counts)), counts), often > 1
     ends = np.concatenate([[0], np.cumsum(np.bincount(row[shared], minlength=len(counts)))]).astype(np.int32)
-    pairs = pa.StructArray.from_arrays([pa.array(often[shared]), pa.array(grams[shared].view(np.int64))], ["often", "gram"])
-    return pa.table({"id": ids, "size": sizes, "cut": cuts, "shared": pa.ListArray.from_arrays(pa.array(ends), pairs)})
+    lower = grams < HALF
+    alone = np.bincount(row[~shared & lower], minlength=len(counts)).astype(np.int64)
+    order = np.where(lower, often, LAST)[shared]
+    pairs = pa.StructArray.from_arrays([pa.array(order), pa.array(grams[shared].view(np.int64))], ["often", "gram"])
+    lists = pa.ListArray.from_arrays(pa.array(ends), pairs)
+    return pa.table({"id": ids, "size": sizes, "alone": alone, "shared": lists})
 
 
 def _overlapping(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -184,20 +195,23 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
             sets = shingle_sets(data, bounds)
             cuts = np.array([[0, *np.searchsorted(s, edges), len(s)] for s in sets])
             total = np.array([len(s) for s in sets], np.int64)
+            odd = [np.bincount((s >> np.uint64(40)).astype(np.int64) % (64 * SKETCH), minlength=64 * SKETCH) & 1 for s in sets]
+            sketches = np.packbits(np.array(odd, np.uint8), axis=1).view(np.int64)
+            sketch = pa.FixedSizeListArray.from_arrays(pa.array(sketches.ravel()), SKETCH).cast(pa.list_(pa.int64()))
             signs = pa.array([s.sum(dtype=np.uint64).tobytes() + mixed(s).sum(dtype=np.uint64).tobytes() for s in sets])
             for p in range(PARTS):
                 pieces = [s[a:b] for s, (a, b) in zip(sets, cuts[:, p : p + 2])]
                 ends = np.cumsum([0, *map(len, pieces)]).astype(np.int32)
                 grams = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(pieces).view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(total), signs, pa.array(np.full(len(sets), p, np.int32)), grams],
-                    ["id", "size", "sign", "part", "grams"],
+                    [part.column(0), pa.array(total), signs, sketch, pa.array(np.full(len(sets), p, np.int32)), grams],
+                    ["id", "size", "sign", "sketch", "part", "grams"],
                 )
 
     maybe = sizes.where("maybe and size > 0").select("id")
     sets = materialize(
         docs.join(maybe, "id").mapInArrow(
-            store_sets, f"id {kind}, size bigint, sign binary, part int, grams array<bigint>"
+            store_sets, f"id {kind}, size bigint, sign binary, sketch array<bigint>, part int, grams array<bigint>"
         )
     )
     signs = sets.where("part = 0").select("id", "size", "sign")
@@ -205,29 +219,40 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     members = materialize(signs.join(first, ["size", "sign"]).select("id", "first"))
 
     rare = _rarest(sets.join(members.where("id = first").select("id"), "id"), kind, fragments)
-    hubs = rare.groupBy("gram").agg(F.min(F.struct("id", "size")).alias("hub"), F.count("*").alias("n")).where("n > 1")
+    hubs = rare.groupBy("gram").agg(F.min(F.struct("rank", "id", "size")).alias("hub"), F.count("*").alias("n"))
     near = (
-        rare.join(hubs, "gram")
+        rare.join(hubs.where("n > 1"), "gram")
         .where("id <> hub.id")
-        .select(F.col("hub.id").alias("a"), "id", F.col("hub.size").alias("size_a"), "size")
-        .toDF("a", "b", "size_a", "size_b")
-        .where(_sizes_fit("size_a", "size_b"))
+        .select("hub.*", *[F.col(c).alias(f"{c}_b") for c in ("rank", "id", "size")])
+        .toDF("rank_a", "a", "size_a", "rank_b", "b", "size_b")
+        .where(_may_reach())
+        .select("a", "b", "size_a", "size_b")
         .distinct()
     )
     links = materialize(_overlapping(near, sets))
     groups = components(links)
 
-    placed = rare.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        "gram", "id", "size", F.coalesce("component", "id").alias("component")
+    sketches = sets.where("part = 0").select("id", *[F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH)])
+    placed = (
+        rare.join(groups.withColumnRenamed("node", "id"), "id", "left")
+        .join(sketches, "id")
+        .select("gram", F.coalesce("component", "id").alias("component"), "id", "size", "rank", *sketches.columns[1:])
+    )
+    smaller, larger = (
+        placed.select("gram", *[F.col(c).alias(f"{c}_{side}") for c in placed.columns[1:]]) for side in "ab"
     )
-    apart = placed.select("gram", "component").distinct()
-    meeting = apart.toDF("gram", "component_a").join(apart.toDF("gram", "component_b"), "gram").where(
-        "component_a < component_b"
+    smaller = smaller.where("7 * rank_a <= size_a").withColumnRenamed("id_a", "a")
+    larger = larger.withColumnRenamed("id_b", "b")
+    meeting = (
+        smaller.select("gram", "component_a")
+        .distinct()
+        .join(larger.select("gram", "component_b").distinct(), "gram")
+        .where("component_a <> component_b")
     )
     further = (
-        meeting.join(placed.toDF("gram", "a", "size_a", "component_a"), ["gram", "component_a"])
-        .join(placed.toDF("gram", "b", "size_b", "component_b"), ["gram", "component_b"])
-        .where(_sizes_fit("size_a", "size_b"))
+        meeting.join(smaller, ["gram", "component_a"])
+        .join(larger, ["gram", "component_b"])
+        .where((F.col("size_a") <= F.col("size_b")) & _may_reach() & _sketches_fit())
         .select("a", "b", "size_a", "size_b")
         .distinct()
     )
@@ -248,38 +273,57 @@ def allowance_column(size: str):
     return F.col(size) - F.floor((LEAST * F.col(size) + 99) / 100)
 
 
-def _sizes_fit(a: str, b: str):
-    return 100 * F.least(a, b) >= LEAST * F.greatest(a, b)
+def _may_reach():
+    """Whether two sets can be similar if the n-gram at these ranks is the first they share.
+
+    What follows it in the smaller rest bounds the overlap. For the smaller set
+    this means a rank within a seventh of its size.
+    """
+    rest = F.least(F.col("size_a") - F.col("rank_a"), F.col("size_b") - F.col("rank_b"))
+    return (100 + LEAST) * rest >= LEAST * (F.col("size_a") + F.col("size_b"))
+
+
+def _sketches_fit():
+    """Whether two sets' sketches differ in no more bits than similar sets differ in n-grams."""
+    bits = sum(F.bit_count(F.col(f"s{i}_a").bitwiseXOR(F.col(f"s{i}_b"))) for i in range(SKETCH))
+    return (100 + LEAST) * bits <= (100 - LEAST) * (F.col("size_a") + F.col("size_b"))
 
 
 def _rarest(sets: DataFrame, kind: str, fragments: int) -> DataFrame:
-    """The rarest n-grams of every set that occur in another one too: gram, id, size.
+    """The rarest n-grams of every set that occur in another one too: gram, id, size, and rank in the set.
 
     They are the first of the set, a quarter of its size and one, in an order that
-    all sets share: the lower half of the hashes by frequency, then the upper half.
+    all sets share: n-grams that occur once, the lower half of the hashes by
+    frequency, then the upper half. In the upper half, only those that occur once
+    need counting.
     """
 
     def deal_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = batch.column("size").to_numpy()
-            ends = np.cumsum(sizes)
+            ends = np.cumsum(batch.column("size").to_numpy())
             for at in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(ends // 500_000)) + 1):
                 part = batch.take(pa.array(at))
                 grams = [
                     np.sort(g.values.to_numpy(zero_copy_only=False).view(np.uint64)) for g in part.column("grams")
                 ]
                 yield from _shares(part.column("id"), grams, fragments, True)
+                yield from _shares(part.column("id"), [~g[::-1] for g in grams], fragments, False, fragments)
+
+    def count(table: pa.Table) -> pa.Table:
+        if table.column("fragment")[0].as_py() < fragments:
+            return _list_shared(table)
+        counted = _count_shared(table)
+        return counted.append_column("shared", pa.array([[]] * len(counted), SHARED))
 
     whole = sets.groupBy("id", "size").agg(F.flatten(F.collect_list("grams")).alias("grams"))
     found = (
         whole.mapInArrow(deal_sets, _share_schema(kind))
         .groupBy("fragment")
-        .applyInArrow(
-            _list_shared, f"id {kind}, size bigint, cut bigint, shared array<struct<often:bigint,gram:bigint>>"
-        )
+        .applyInArrow(count, f"id {kind}, size bigint, alone bigint, shared array<struct<often:bigint,gram:bigint>>")
         .groupBy("id", "size")
-        .agg(F.max("cut").alias("cut"), F.array_sort(F.flatten(F.collect_list("shared"))).alias("shared"))
+        .agg(F.sum("alone").alias("alone"), F.array_sort(F.flatten(F.collect_list("shared"))).alias("shared"))
     )
-    wanted = F.size("shared") - (F.col("cut") - F.least(allowance_column("size") + 1, F.col("size")))
-    first = F.slice("shared", 1, F.greatest(wanted, F.lit(0)).cast("int"))
-    return materialize(found.select(F.explode(F.transform(first, lambda x: x["gram"])).alias("gram"), "id", "size"))
+    wanted = F.greatest(allowance_column("size") + 1 - F.col("alone"), F.lit(0))
+    first = F.slice("shared", 1, wanted.cast("int"))
+    listed = found.select("id", "size", "alone", F.posexplode(F.transform(first, lambda x: x["gram"])).alias("at", "gram"))
+    return materialize(listed.select("gram", "id", "size", (F.col("alone") + F.col("at")).alias("rank")))
