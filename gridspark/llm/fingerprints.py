@@ -25,7 +25,7 @@ CLASSES = 64
 EMPTY = np.uint64(2**64 - 1)
 
 COMPARED = (
-    "n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, "
+    "n_chars bigint, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, near_edited double, "
     "near_next double, shared_start bigint"
 )
 
@@ -80,9 +80,9 @@ def compared(texts: list[str], following: list[str]) -> list[pa.Array]:
     shared = table.common_extension(at[:n], at[n : 2 * n], np.minimum(sizes[:n], sizes[n : 2 * n]))
     return [
         pa.array([len(t) for t in texts], pa.int64()),
-        pa.array([hashlib.sha256(e).hexdigest() for e in edited], pa.string()),
-        pa.array([p.tobytes().hex() for p in prints[:n]], pa.string()),
-        pa.array([p.tobytes().hex() for p in prints[2 * n :]], pa.string()),
+        pa.array([hashlib.sha256(e).digest() for e in edited], pa.binary()),
+        pa.array([p.tobytes() for p in prints[:n]], pa.binary()),
+        pa.array([p.tobytes() for p in prints[2 * n :]], pa.binary()),
         pa.array(likeness(prints[:n], prints[2 * n :]), pa.float64()),
         pa.array(likeness(prints[:n], prints[n : 2 * n]), pa.float64()),
         pa.array(shared, pa.int64()),
@@ -170,4 +170,6 @@ def compare_with_next(docs: DataFrame, id_column: str = "doc_id", text_column: s
     ).where("not is_first")
     lasts = ends.where("not is_first").select(id_column, "end_text")
     meeting = lasts.join(linked, id_column).join(firsts, "next_id").select(id_column, "end_text", "next_text")
-    return found.where("end_text is null").select(*names).unionByName(meeting.mapInArrow(across, schema))
+    every = found.where("end_text is null").select(*names).unionByName(meeting.mapInArrow(across, schema))
+    digests = {c: F.lower(F.hex(c)) for c, t in every.dtypes if t == "binary"}
+    return every.withColumns(digests)
