@@ -233,26 +233,20 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     groups = components(links)
 
     sketches = sets.where("part = 0").select("id", *[F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH)])
-    placed = (
-        rare.join(groups.withColumnRenamed("node", "id"), "id", "left")
-        .join(sketches, "id")
-        .select("gram", F.coalesce("component", "id").alias("component"), "id", "size", "rank", *sketches.columns[1:])
+    placed = rare.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
+        *rare.columns, F.coalesce("component", "id").alias("component")
     )
+    between = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    placed = placed.join(between.where("low <> high").select("gram"), "gram").join(sketches, "id")
     smaller, larger = (
-        placed.select("gram", *[F.col(c).alias(f"{c}_{side}") for c in placed.columns[1:]]) for side in "ab"
-    )
-    smaller = smaller.where("7 * rank_a <= size_a").withColumnRenamed("id_a", "a")
-    larger = larger.withColumnRenamed("id_b", "b")
-    meeting = (
-        smaller.select("gram", "component_a")
-        .distinct()
-        .join(larger.select("gram", "component_b").distinct(), "gram")
-        .where("component_a <> component_b")
+        placed.select("gram", F.col("id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in placed.columns[2:]])
+        for side in "ab"
     )
+    fits = (F.col("component_a") != F.col("component_b")) & (F.col("size_a") <= F.col("size_b"))
     further = (
-        meeting.join(smaller, ["gram", "component_a"])
-        .join(larger, ["gram", "component_b"])
-        .where((F.col("size_a") <= F.col("size_b")) & _may_reach() & _sketches_fit())
+        smaller.where("7 * rank_a <= size_a")
+        .join(larger, "gram")
+        .where(fits & _may_reach() & _sketches_fit())
         .select("a", "b", "size_a", "size_b")
         .distinct()
     )

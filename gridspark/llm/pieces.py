@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 
 SPACE = "▁"
 #: Words whose ids a worker keeps; the table starts anew beyond that.
-KEPT_WORDS = 700_000
+KEPT_WORDS = 300_000
 KEPT_LENGTH = 64
 NEVER = float("-inf")
 BYTES_AT_ONCE = 4 << 20
