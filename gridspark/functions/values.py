@@ -11,6 +11,8 @@ from pyspark.sql import types as T
 # A valid energy text, once trimmed: digits with an optional '.' and more digits.
 KWH_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
 PARSED_ENERGY = T.DecimalType(20, 2)
+# Largest value that cleaned readings can hold, far above what the load rules accept.
+LARGEST_ENERGY = Decimal("9999999999.99")
 HDD_BASE = Decimal("17.0")
 
 
@@ -33,19 +35,23 @@ def is_valid_kwh(text: str | Column) -> Column:
 
 
 def parse_kwh(text: str | Column) -> Column:
-    """Energy as decimal(20,2), or NULL when the text is invalid."""
-    t = trimmed(text)
-    return F.when(is_valid_kwh(text), t.try_cast(PARSED_ENERGY))
+    """Energy as decimal(20,2), or NULL when the text is invalid.
+
+    A valid number above ``LARGEST_ENERGY`` counts as that, so that it is
+    rejected by the load rules and neither replaced nor too wide to carry.
+    """
+    value = F.coalesce(trimmed(text).try_cast(PARSED_ENERGY), F.lit(LARGEST_ENERGY).cast(PARSED_ENERGY))
+    return F.when(is_valid_kwh(text), F.least(value, F.lit(LARGEST_ENERGY).cast(PARSED_ENERGY)))
 
 
 def heating_degree_days(temp: str | Column, base: Decimal = HDD_BASE) -> Column:
     """``base - temp`` below the base temperature, else 0; a missing temperature gives 0.
 
-    Computed in decimal(4,1) so the tenth is exact.
+    Computed in decimal(4,1) so the tenth is exact; NULL when they don't fit it.
     """
-    t = col_of(temp).cast(T.DecimalType(5, 1))
+    t = col_of(temp).try_cast(T.DecimalType(5, 1))
     b = F.lit(base).cast(T.DecimalType(5, 1))
-    return F.when(t.isNotNull() & (t < b), b - t).otherwise(F.lit(Decimal("0.0"))).cast(T.DecimalType(4, 1))
+    return F.when(t.isNotNull() & (t < b), b - t).otherwise(F.lit(Decimal("0.0"))).try_cast(T.DecimalType(4, 1))
 
 
 def ratio(numerator: str | Column, denominator: str | Column) -> Column:

@@ -45,6 +45,24 @@ def split(frame: DataFrame, cutoff: dt.date = CUTOFF) -> tuple[DataFrame, DataFr
     return frame.where(F.col("date") < c), frame.where(F.col("date") >= c)
 
 
+def least_squares(xtx: np.ndarray, xty: np.ndarray) -> np.ndarray:
+    """Coefficients from centred cross-products; those of least norm where columns depend on each other.
+
+    Rank is judged on columns scaled to unit length, so it doesn't depend on
+    the units of the features.
+    """
+    scale = np.sqrt(np.diag(xtx))
+    scale = np.where(scale > 0, scale, 1.0)
+    vals, vecs = np.linalg.eigh(xtx / np.outer(scale, scale))
+    keep = vals > RANK_TOLERANCE * max(vals.max(initial=0.0), 0.0)
+    beta = (vecs[:, keep] / vals[keep]) @ (vecs[:, keep].T @ (xty / scale)) / scale
+    free = vecs[:, ~keep] / scale[:, None]
+    if free.size:
+        basis = np.linalg.qr(free)[0]
+        beta = beta - basis @ (basis.T @ beta)
+    return beta
+
+
 def _solver(features: Sequence[str], by: Sequence[str]):
     p = len(features)
 
@@ -57,10 +75,7 @@ def _solver(features: Sequence[str], by: Sequence[str]):
             for j in range(i, p):
                 xtx[i, j] = xtx[j, i] = row[f"xx_{i}_{j}"]
         mean_x = np.array([row[f"mx_{i}"] for i in range(p)])
-        vals, vecs = np.linalg.eigh(xtx)
-        keep = vals > RANK_TOLERANCE * max(vals.max(), 0.0) if vals.size else vals > 0
-        inv = (vecs[:, keep] / vals[keep]) @ vecs[:, keep].T
-        beta = inv @ xty
+        beta = least_squares(xtx, xty)
         intercept = float(row["my"] - mean_x @ beta)
         out = {b: [row[b]] for b in by}
         out.update({"n_train": [int(row["n"])], "intercept": [intercept], "coefficients": [beta.tolist()]})

@@ -153,21 +153,26 @@ def out_of_fold(imputed: DataFrame, folds: DataFrame, fit, k: int = FOLDS, key:
                 label: str = "is_fraud", parallelism: int = FOLDS) -> DataFrame:
     """Score every meter with a model fitted on the other folds; one row per meter.
 
+    Where the other folds hold a single label there is nothing to learn: that
+    label (0 or 1) is then the score.
+
     The fold models are fitted concurrently from ``parallelism`` driver
     threads, as MLlib's cross-validation does, so small fits share the cluster.
     """
     data = materialize(imputed.join(folds.select(key, "fold"), key))
 
-    def fit_fold(f: int) -> DataFrame | None:
+    def fit_fold(f: int) -> DataFrame:
         train = data.where(F.col("fold") != f)
         test = data.where(F.col("fold") == f)
-        if train.select(label).distinct().count() < 2:
-            return None
-        scored = fit(train).transform(test)
+        labels = [row[0] for row in train.select(label).distinct().collect()]
+        if len(labels) < 2:
+            scored = test.withColumn("score", F.lit(float(labels[0] or 0) if labels else 0.0))
+        else:
+            scored = fit(train).transform(test)
         return materialize(scored.select(key, "fold", F.col(label).cast("int").alias(label), "score"))
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        parts = [p for p in pool.map(fit_fold, range(k)) if p is not None]
+        parts = list(pool.map(fit_fold, range(k)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

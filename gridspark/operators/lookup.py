@@ -111,3 +111,27 @@ def zone_stats(spark, readings: DataFrame, zone: str | None = None) -> DataFrame
         F.col("_peak.kwh").cast("decimal(8,2)").alias("max_kwh"),
         F.col("_peak.date").alias("max_date"),
     )
+
+
+def zone_stats_by_month(readings: DataFrame, zone: str | None = None) -> DataFrame:
+    """Per zone and month (its first day) with readings: number, total, mean, largest reading and its latest date.
+
+    Readings without a zone belong to none. One pass, combined map side.
+    """
+    if zone is not None and zone not in VALID_ZONES:
+        raise ValueError(f"unknown zone: {zone!r}")
+    energy = F.col("kwh").cast("decimal(18,2)")
+    return (
+        readings.where(F.col("zone") == zone if zone else F.col("zone").isNotNull())
+        .groupBy("zone", F.trunc("date", "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("n_readings"),
+            F.sum(energy).cast("decimal(28,2)").alias("total_kwh"),
+            F.try_divide(F.sum(energy).cast("double"), F.count("kwh").cast("double")).alias("mean_kwh"),
+            F.max(F.struct("kwh", "date")).alias("peak"),
+        )
+        .select(
+            "zone", "month", "n_readings", "total_kwh", "mean_kwh",
+            F.col("peak.kwh").alias("max_kwh"), F.col("peak.date").alias("max_date"),
+        )
+    )

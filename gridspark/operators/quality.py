@@ -96,7 +96,9 @@ def temperature_overflow(c: str) -> Column:
 
 
 def weather_load_rules() -> list[tuple[str, Column]]:
+    """Needs ``hdd``: the day's heating degree-days, null if they don't fit their column."""
     return [
+        ("hdd", F.col("hdd").isNull()),
         ("zone", not_in("zone", VALID_ZONES)),
         ("temp_order", F.col("temp_min") > F.col("temp_max")),
         ("temp_mean", temperature_overflow("temp_mean")),

@@ -214,6 +214,28 @@ def zone_reading_stats(spark: SparkSession, folder: str, zone: str | None = None
     return lookup.zone_stats(spark, Workspace(spark, folder).store().read("readings"), zone)
 
 
+def zone_reading_stats_by_month(spark: SparkSession, folder: str, zone: str | None = None) -> DataFrame:
+    """Per zone and month with stored readings: their number, total, mean, largest value and its latest date."""
+    return lookup.zone_stats_by_month(Workspace(spark, folder).store().read("readings"), zone)
+
+
+def customers_page(spark: SparkSession, folder: str, skip: int = 0, limit: int = 100) -> DataFrame:
+    """One page of stored customers by customer_id, with 1-based positions."""
+    return lookup.paginate(Workspace(spark, folder).store().read("customers"), ["customer_id"], skip, limit)
+
+
+def meters_page(spark: SparkSession, folder: str, skip: int = 0, limit: int = 100) -> DataFrame:
+    """One page of stored meters by meter_id, with 1-based positions."""
+    return lookup.paginate(Workspace(spark, folder).store().read("meters"), ["meter_id"], skip, limit)
+
+
+def weather_page(spark: SparkSession, folder: str, zone: str | None = None, start=None, end=None,
+                 skip: int = 0, limit: int = 100) -> DataFrame:
+    """One page of stored weather by date and zone, with 1-based positions."""
+    rows = weather_by_zone_dates(spark, folder, zone, start, end)
+    return lookup.paginate(rows, ["date", "zone"], skip, limit)
+
+
 def export_readings_json(spark: SparkSession, folder: str, zone: str | None = None, start=None, end=None) -> DataFrame:
     """Write the stored readings of a zone and date range as JSON records and return them."""
     ws = Workspace(spark, folder)

@@ -244,7 +244,7 @@ def weather_ablation(spark: SparkSession, folder: str, cutoff: dt.date = fc.CUTO
 def compare_forecasts(spark: SparkSession, folder: str, cutoff: dt.date = fc.CUTOFF) -> DataFrame:
     """MAE, RMSE and MAPE of two baselines and three models on one chronological split."""
     ws = Workspace(spark, folder)
-    return ws.stage("compare_forecasts", lambda: fc.compare_forecasts(forecast_frame_of(spark, folder), cutoff))
+    return ws.stage(f"compare_forecasts-{cutoff}", lambda: fc.compare_forecasts(forecast_frame_of(spark, folder), cutoff))
 
 
 def zone_demand_forecast(spark: SparkSession, folder: str, cutoff: dt.date = fc.CUTOFF) -> DataFrame:

@@ -142,7 +142,6 @@ def model_card(spark: SparkSession, folder: str, version: str = DEFAULT_VERSION)
             fc.SEED,
             {
                 "mape_pct": None if linear["mape"] is None else round(float(linear["mape"]), 2),
-                "horizon_days": 1.0,
             },
             "Next-day network demand for energy purchasing; horizon one day; validated chronologically.",
             released["demand"]["path"],

@@ -8,8 +8,6 @@ the text.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from gridspark.sources.store import Store
@@ -17,22 +15,29 @@ from gridspark.sources.store import Store
 DEFAULT_STATEMENT = """
 SELECT zone, trunc(date, 'MM') AS month, count(*) AS n_readings, sum(kwh) AS total_kwh
 FROM readings
-WHERE date BETWEEN :start AND :end
 GROUP BY zone, trunc(date, 'MM')
 """
-DEFAULT_PARAMS = {"start": "2024-01-01", "end": "2025-12-31"}
 
-_COMMENTS = re.compile(r"--[^\n]*|/\*.*?\*/", re.S)
+#: Plans that write or change something, by Spark's class names.
+WRITES = ("Command", "ParsedStatement", "InsertIntoDir")
 
 
-def check_select(text: str) -> str:
-    """Reject anything but a single SELECT (or WITH ... SELECT) statement."""
-    body = _COMMENTS.sub(" ", text).strip().rstrip(";").strip()
-    if ";" in body:
-        raise ValueError("only one statement is allowed")
-    if not re.match(r"(?is)^(select|with)\b", body):
-        raise ValueError("only SELECT statements are allowed")
-    return body
+def check_select(spark: SparkSession, text: str) -> str:
+    """The statement as given, if Spark's parser reads it as a single query that writes nothing."""
+    try:
+        plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(text)
+    except Exception as error:
+        raise ValueError(f"not a single valid statement: {error}") from error
+    logical = "org.apache.spark.sql.catalyst.plans.logical."
+    writes = [spark._jvm.java.lang.Class.forName(logical + name) for name in WRITES]
+    pending = [plan]
+    while pending:
+        node = pending.pop()
+        if any(kind.isInstance(node) for kind in writes):
+            raise ValueError("only SELECT statements are allowed")
+        children = node.children()
+        pending += [children.apply(i) for i in range(children.size())]
+    return text
 
 
 def register_views(store: Store) -> None:
@@ -43,8 +48,7 @@ def register_views(store: Store) -> None:
 def run_select(spark: SparkSession, store: Store, text: str | None = None, params: dict | None = None) -> DataFrame:
     """Run a SELECT with named parameters over the store's tables."""
     if text is None:
-        text, params = DEFAULT_STATEMENT, dict(DEFAULT_PARAMS)
-    body = check_select(text)
+        text = DEFAULT_STATEMENT
+    check_select(spark, text)
     register_views(store)
-    plan = spark.sql(body, args=params or {})
-    return plan
+    return spark.sql(text, args=params or {})

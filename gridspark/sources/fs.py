@@ -48,6 +48,12 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly in a folder; none if it doesn't exist."""
+    fs, hpath = _fs_and_path(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def file_signature(spark: SparkSession, path: str) -> str:
     """Length and modification time of a file or of every file below a folder."""
     fs, hpath = _fs_and_path(spark, path)

@@ -5,13 +5,15 @@ Layout under ``root``::
     customers/ meters/ weather/            current versions of the dimension tables
     readings/month_start=YYYY-MM-01/       daily readings, one folder per month
     quarantine/<table>/                     rejected rows with the names of the rules they broke
-    _manifest.json                          table -> folder, when a rewrite replaced a table
+    _manifests/<number>.json                table -> folder, one file per rewrite that replaced tables
     _staging/<table>/<run>/                 classified rows of a load, before the append
 
 Appends are insert-only and keyed; a rerun of a load compares with what is
 stored and appends nothing twice. A rewrite (such as a cascading delete)
 writes new versions of every table it touches and switches to them with one
-small manifest file, so readers see all of them or none.
+small manifest file, so readers see all of them or none. Manifests are never
+changed: the newest complete one counts, so a job that stops while it writes one
+leaves the previous tables in force.
 """
 
 from __future__ import annotations
@@ -46,8 +48,12 @@ class Store:
 
     # -- locations -----------------------------------------------------------
     def _manifest(self) -> dict:
-        text = fs.read_text(self.spark, f"{self.root}/_manifest.json")
-        return json.loads(text) if text else {}
+        for name in sorted(fs.names(self.spark, f"{self.root}/_manifests"), reverse=True):
+            try:
+                return json.loads(fs.read_text(self.spark, f"{self.root}/_manifests/{name}") or "")
+            except json.JSONDecodeError:
+                continue
+        return {}
 
     def path(self, table: str) -> str:
         return f"{self.root}/{self._manifest().get(table, table)}"
@@ -78,8 +84,8 @@ class Store:
         if table == "readings":
             out = (
                 out.withColumn(PARTITION_COLUMN, F.trunc("date", "month"))
-                .repartition(PARTITION_COLUMN)
-                .sortWithinPartitions("zone", "date", "meter_id")
+                .hint("rebalance", PARTITION_COLUMN)
+                .sortWithinPartitions(PARTITION_COLUMN, "zone", "date", "meter_id")
             )
             out.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(self.path(table))
         else:
@@ -104,9 +110,10 @@ class Store:
             folder = f"{table}@{version}"
             out = df.select(*[F.col(f.name).cast(f.dataType) for f in stored_schema(table).fields if f.name != PARTITION_COLUMN])
             if table == "readings":
-                out = out.withColumn(PARTITION_COLUMN, F.trunc("date", "month")).repartition(PARTITION_COLUMN)
+                out = out.withColumn(PARTITION_COLUMN, F.trunc("date", "month")).hint("rebalance", PARTITION_COLUMN)
                 out.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(f"{self.root}/{folder}")
             else:
                 out.write.mode("overwrite").parquet(f"{self.root}/{folder}")
             manifest[table] = folder
-        fs.write_text(self.spark, f"{self.root}/_manifest.json", json.dumps(manifest))
+        number = 1 + max([int(n.split(".")[0]) for n in fs.names(self.spark, f"{self.root}/_manifests")], default=0)
+        fs.write_text(self.spark, f"{self.root}/_manifests/{number:012d}.json", json.dumps(manifest))

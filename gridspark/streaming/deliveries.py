@@ -77,7 +77,7 @@ def load_deliveries(spark: SparkSession, store: Store, batch: DataFrame, batch_i
             "meter_id", "date", F.col("kwh").cast(ENERGY).alias("kwh"), "zone", "delivered_on",
             F.trunc("date", "month").alias(PARTITION_COLUMN),
         )
-        .repartition(PARTITION_COLUMN)
+        .hint("rebalance", PARTITION_COLUMN)
         .write.mode("append")
         .partitionBy(PARTITION_COLUMN)
         .parquet(stream_table_path(store))

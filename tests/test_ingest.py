@@ -147,3 +147,51 @@ def test_duplicate_keys_count_versions(spark):
     df = spark.createDataFrame(rows, DELIVERED["daily_readings"])
     out = quality.duplicate_keys_of(df, "daily_readings", ["meter_id", "date"], ["seq", "delivered_on"]).collect()
     assert [(r.key_value, r.n_rows, r.n_versions) for r in out] == [("A|2024-03-01", 3, 2)]
+
+
+def test_extreme_values_are_quarantined_and_never_stop_a_load(spark, scratch_dir):
+    store = Store(spark, scratch_dir)
+    tables = inputs(spark)
+    ingest.nightly_ingest(spark, store, tables).collect()
+    temperatures = [-999.0, -9999.0, 12000.0, 4.0]
+    weather = spark.createDataFrame(
+        [(D + dt.timedelta(days=9 + i), "Docks", t, None, None, 100 + i) for i, t in enumerate(temperatures)],
+        DELIVERED["weather"],
+    )
+    ingest.load_weather(spark, store, weather)
+    rejected = store.read_quarantine("weather").where(F.col("date") >= D + dt.timedelta(days=9))
+    assert [r.rules for r in rejected.orderBy("date").collect()] == [["hdd"], ["hdd", "temp_mean"], ["temp_mean"]]
+    assert store.read("weather").where(F.col("date") >= D + dt.timedelta(days=9)).count() == 1
+
+
+def test_valid_energy_is_never_replaced(spark):
+    from gridspark.functions.values import LARGEST_ENERGY, parse_kwh
+
+    texts = ["1.25", "99999999999", "1" * 25, "1" * 60, "x"]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(parse_kwh("t")).collect()]
+    assert [str(v) for v in got] == ["1.25", *[str(LARGEST_ENERGY)] * 3, "None"]
+
+
+def test_a_truncated_manifest_leaves_the_previous_tables_in_force(spark, scratch_dir):
+    from gridspark.sources import fs
+
+    store = Store(spark, scratch_dir)
+    ingest.nightly_ingest(spark, store, inputs(spark)).collect()
+    store.replace_tables({"customers": store.read("customers").limit(1)})
+    fs.write_text(spark, f"{scratch_dir}/_manifests/{2:012d}.json", '{"customers": ')
+    assert store.read("customers").count() == 1
+
+
+def test_a_large_month_is_written_by_several_tasks(spark, scratch_dir):
+    store = Store(spark, scratch_dir)
+    days = spark.range(40000).selectExpr(
+        "concat('PDL-', lpad(id, 6, '0')) AS meter_id", "date'2024-03-05' AS date", "id % 7 AS kwh", "'Docks' AS zone"
+    )
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        store.append("readings", days)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    stored = store.read("readings", with_partition=True)
+    assert stored.count() == 40000 and len(stored.inputFiles()) > 1

@@ -2,8 +2,10 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridspark.operators import lookup
+from gridspark.plans import jobs
 
 D = dt.date(2024, 1, 1)
 SCHEMA = "meter_id string, date date, kwh decimal(8,2), zone string"
@@ -56,3 +58,26 @@ def test_pages_cover_every_row_once(spark):
         lookup.paginate(df, ["meter_id"], 0, 1001)
     with pytest.raises(ValueError):
         lookup.paginate(df, ["meter_id"], -1, 10)
+
+
+def test_monthly_zone_stats_add_up_to_the_zone_totals(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    months = jobs.zone_reading_stats_by_month(spark, folder)
+    totals = {r.zone: r[1] for r in months.groupBy("zone").agg(F.sum("total_kwh")).collect()}
+    peaks = {r.zone: r[1] for r in months.groupBy("zone").agg(F.max("max_kwh")).collect()}
+    for row in jobs.zone_reading_stats(spark, folder).collect():
+        assert totals.get(row.zone, 0) == row.total_kwh and peaks.get(row.zone) == row.max_kwh
+
+
+def test_pages_together_return_every_row_once(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    for page, key in ((jobs.customers_page, "customer_id"), (jobs.meters_page, "meter_id")):
+        rows, skip = [], 0
+        while part := page(spark, folder, skip=skip, limit=5).collect():
+            rows += part
+            skip += 5
+        assert [r.position for r in rows] == list(range(1, len(rows) + 1))
+        assert [r[key] for r in rows] == sorted({r[key] for r in rows})
+    last = jobs.weather_page(spark, folder, skip=5000, limit=3).collect()
+    everything = sorted((r.date, r.zone) for r in jobs.weather_by_zone_dates(spark, folder).collect())
+    assert [(r.date, r.zone) for r in last] == everything[5000:5003]

@@ -53,3 +53,17 @@ def test_released_model_scores_like_the_fitted_one(spark, folder):
     b = {r.meter_id: (r.score, r.rank) for r in again.collect()}
     assert a == b
     assert sorted(v[1] for v in a.values()) == list(range(1, len(a) + 1))
+
+
+def test_folds_trained_on_one_label_still_score_every_meter(spark):
+    from gridspark.operators import fraud
+
+    for frauds in (0, 1):
+        rows = [(f"M{i}", int(i < frauds), float(i)) for i in range(20)]
+        data = spark.createDataFrame(rows, "meter_id string, is_fraud int, drop_ratio double")
+        folds = data.select("meter_id", (F.substring("meter_id", 2, 2).cast("int") % 5).alias("fold"))
+        for scores in (
+            fraud.forest_out_of_fold(data, folds, trees=3, cols=["drop_ratio"]),
+            fraud.logistic_out_of_fold(data, folds, cols=["drop_ratio"]),
+        ):
+            assert sorted(r.meter_id for r in scores.collect()) == sorted(r[0] for r in rows)

@@ -23,10 +23,35 @@ def test_sql_over_store_binds_parameters(spark, folder):
     assert all(late.get(z, 0) <= n for z, n in all_rows.items())
 
 
-@pytest.mark.parametrize("bad", ["DROP TABLE readings", "SELECT 1; SELECT 2", "INSERT INTO x SELECT 1"])
-def test_only_single_selects_are_run(bad):
+@pytest.mark.parametrize(
+    "bad",
+    [
+        "DROP TABLE readings",
+        "SELECT 1; SELECT 2",
+        "INSERT INTO x SELECT 1",
+        "WITH a AS (SELECT 1) INSERT INTO x SELECT * FROM a",
+        "WITH a AS (SELECT 1) INSERT OVERWRITE DIRECTORY '/nowhere' USING parquet SELECT * FROM a",
+    ],
+)
+def test_only_single_selects_are_run(spark, bad):
     with pytest.raises(ValueError):
-        check_select(bad)
+        check_select(spark, bad)
+
+
+@pytest.mark.parametrize("text", ["SELECT 'a--b' AS v", "SELECT ';' AS v -- note", "WITH a AS (SELECT ';' AS v) SELECT v FROM a"])
+def test_literals_may_hold_comment_signs_and_semicolons(spark, text):
+    assert spark.sql(check_select(spark, text)).first().v in ("a--b", ";")
+
+
+def test_least_squares_does_not_depend_on_units():
+    x = np.random.default_rng(0).standard_normal((80, 3))
+    x[:, 2] = x[:, 0]
+    y = x @ [1.0, 2.0, 1.0]
+    plain = fc.least_squares(x.T @ x, x.T @ y)
+    assert np.allclose(plain, [1.0, 2.0, 1.0])
+    units = np.array([1e7, 1.0, 1e7])
+    scaled = fc.least_squares((x * units).T @ (x * units), (x * units).T @ y)
+    assert np.allclose((x * units) @ scaled, y)
 
 
 def test_backtest_matches_least_squares_on_the_frame(spark, folder):
