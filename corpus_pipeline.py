@@ -25,10 +25,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps, of each group of near-duplicates, the document with the smallest id."""
+    """Keeps, of each group of near-duplicates, the document with the smallest id.
+
+    Rows that share an id stay or go together; rows without an id stay.
+    """
     ship_package(spark)
-    first = jaccard.similar_texts(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "semi")
+    others = jaccard.similar_texts(docs).where("doc_id <> component_id").select("doc_id")
+    return docs.join(others, "doc_id", "anti")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +47,9 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     labelled = docs.where("lang is not null").join(reviewed, "doc_id", "semi")
     labelled = labelled.select("text", F.col("lang").alias("domain"))
     mixed = mixing.mix(docs, labelled, jobs.LANGUAGE_WEIGHTS, least_rate=1.0)
-    copies = mixed.select("doc_id", F.explode(F.sequence(F.lit(1), F.greatest("copies", F.lit(1)))).alias("copy"))
-    return docs.join(copies, "doc_id").select(*docs.columns)
+    more = mixed.where("copies > 1").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    times = F.sequence(F.lit(1), F.coalesce("copies", F.lit(1)))
+    return docs.join(more, "doc_id", "left").select(*docs.columns, F.explode(times).alias("time")).drop("time")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -111,7 +111,8 @@ def compare_with_next(docs: DataFrame, id_column: str = "doc_id", text_column: s
     row: the id, length, SHA-256 of the edited text, both fingerprints, the
     likeness of the text's fingerprint to the edited text's and to the next
     text's, and the bytes that text and next text share at their start. A null
-    text counts as empty; empty texts are wholly alike.
+    text counts as empty; empty texts are wholly alike. Rows without an id come
+    last; rows with equal ids follow each other in any order.
 
     The texts are shuffled once, into ranges of ids. Only the last text of a
     range has its next text elsewhere; those few meet in a second, small step.
@@ -162,14 +163,19 @@ def compare_with_next(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
     ends = found.where("end_text is not null").select(id_column, "end_text", "is_first")
     order = Window.orderBy(F.col(id_column).desc(), F.col("is_first").desc())
-    firsts = ends.where("is_first").select(F.col(id_column).alias("next_id"), F.col("end_text").alias("next_text"))
+    firsts = ends.where("is_first").select(F.col(id_column).alias("first_id"), F.col("end_text").alias("next_text"))
+    is_last = F.lead("is_first").over(order).isNull()
     linked = ends.select(
-        id_column,
+        F.col(id_column).alias("last_id"),
         "is_first",
-        F.coalesce(F.lead(id_column).over(order), F.first(id_column).over(order)).alias("next_id"),
+        F.when(is_last, F.first(id_column).over(order)).otherwise(F.lead(id_column).over(order)).alias("next_id"),
     ).where("not is_first")
     lasts = ends.where("not is_first").select(id_column, "end_text")
-    meeting = lasts.join(linked, id_column).join(firsts, "next_id").select(id_column, "end_text", "next_text")
+    meeting = (
+        lasts.join(linked, F.col(id_column).eqNullSafe(F.col("last_id")))
+        .join(firsts, F.col("next_id").eqNullSafe(F.col("first_id")))
+        .select(id_column, "end_text", "next_text")
+    )
     every = found.where("end_text is null").select(*names).unionByName(meeting.mapInArrow(across, schema))
     digests = {c: F.lower(F.hex(c)) for c, t in every.dtypes if t == "binary"}
     return every.withColumns(digests)

@@ -60,10 +60,10 @@ def shingle_sets(data: np.ndarray, bounds: np.ndarray, n: int = WORDS) -> list[n
         if end - start >= n:
             sets.append(np.unique(joined[start : end - n + 1]))
         elif end > start:
-            whole = np.uint64(end - start)
+            whole = np.array([end - start], np.uint64)
             for h in each[start:end]:
-                whole = np.multiply(whole, base, dtype=np.uint64) + h
-            sets.append(mixed(np.array([whole])))
+                whole = whole * base + h
+            sets.append(mixed(whole))
         else:
             sets.append(joined[:0])
     return sets
@@ -147,7 +147,8 @@ def _list_shared(table: pa.Table) -> pa.Table:
 def _overlapping(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b, size_a, size_b) that reach the similarity; partial overlaps are summed over the fragments."""
     left, right = (sets.select(F.col("id").alias(c), "part", F.col("grams").alias(f"grams_{c}")) for c in "ab")
-    overlap = F.sum(F.size(F.array_intersect("grams_a", "grams_b")))
+    # A pair has one row per fragment, or as many times more as its ids are repeated.
+    overlap = F.sum(F.size(F.array_intersect("grams_a", "grams_b"))) * PARTS / F.count("*")
     return (
         pairs.join(left, "a")
         .join(right, ["b", "part"])
@@ -166,8 +167,8 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     are linked if the Jaccard similarity of their sets is 0.75 or more. Returns
     one row per id: the id, ``n_shingles`` and ``component_id``, the smallest id
     reachable by links, the text's own included. Null texts and those without
-    words have an empty set and link with nothing. Ids are expected to be unique;
-    rows that repeat an id count as one text.
+    words have an empty set and link with nothing. Copies of a row count as one text,
+    and so do all rows without an id, which link with nothing and have no component.
     """
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
@@ -216,7 +217,7 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     )
     signs = sets.where("part = 0").select("id", "size", "sign")
     first = signs.groupBy("size", "sign").agg(F.min("id").alias("first"))
-    members = materialize(signs.join(first, ["size", "sign"]).select("id", "first"))
+    members = materialize(signs.join(first, ["size", "sign"]).groupBy("id").agg(F.min("first").alias("first")))
 
     rare = _rarest(sets.join(members.where("id = first").select("id"), "id"), kind, fragments)
     hubs = rare.groupBy("gram").agg(F.min(F.struct("rank", "id", "size")).alias("hub"), F.count("*").alias("n"))
@@ -298,7 +299,7 @@ def _rarest(sets: DataFrame, kind: str, fragments: int) -> DataFrame:
             for at in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(ends // 500_000)) + 1):
                 part = batch.take(pa.array(at))
                 grams = [
-                    np.sort(g.values.to_numpy(zero_copy_only=False).view(np.uint64)) for g in part.column("grams")
+                    np.unique(g.values.to_numpy(zero_copy_only=False).view(np.uint64)) for g in part.column("grams")
                 ]
                 yield from _shares(part.column("id"), grams, fragments, True)
                 yield from _shares(part.column("id"), [~g[::-1] for g in grams], fragments, False, fragments)

@@ -85,13 +85,13 @@ def link_vectors(
     value = F.col(vector_column).cast("array<double>")
     usable = (
         vectors.select(F.col(id_column).alias("id"), value.alias("v"))
-        .where("v is not null and size(v) > 0")
+        .where("id is not null and v is not null and size(v) > 0")
         .where(F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
         .where(F.exists("v", lambda x: x != 0))
     )
     members = usable.select("id", F.sha2(F.array_join("v", ","), 256).alias("same"))
     first = members.groupBy("same").agg(F.min("id").alias("representative"))
-    members = materialize(members.join(first, "same").select("id", "representative"))
+    members = materialize(members.join(first, "same").groupBy("id").agg(F.min("representative").alias("representative")))
     distinct = usable.join(members.where("id = representative").select("id"), "id")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,6 +138,7 @@ def link_vectors(
         .join(right, "b")
         .where(dot("va", "vb") >= least_cosine * F.col("na") * F.col("nb"))
         .select("a", "b")
+        .distinct()
     )
     return materialize(pairs), members
 
@@ -147,8 +148,9 @@ def near_vectors(vectors: DataFrame, id_column: str = "vec_id", **options) -> Da
 
     ``n_links`` counts the other vectors linked directly, ``component_id`` is the
     smallest id reachable by links, the vector itself included, and ``kept`` is
-    true for that one. Unusable vectors link with nothing. ``options`` are those
-    of ``link_vectors``.
+    true for that one. Unusable vectors and those without an id link with nothing
+    and are kept. Rows that repeat an id count as one vector. ``options`` are
+    those of ``link_vectors``.
     """
     pairs, members = link_vectors(vectors, id_column=id_column, **options)
     copies = members.groupBy("representative").agg(F.count("*").alias("copies"))
@@ -175,6 +177,6 @@ def near_vectors(vectors: DataFrame, id_column: str = "vec_id", **options) -> Da
             id_column,
             F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
             F.coalesce("component_id", id_column).alias("component_id"),
-            (F.coalesce("component_id", id_column) == F.col(id_column)).alias("kept"),
+            F.coalesce(F.col("component_id") == F.col(id_column), F.lit(True)).alias("kept"),
         )
     )

@@ -59,31 +59,35 @@ def window_entropy(value: Column, window: int = WINDOW) -> Column:
     With counts c, the entropy is ``log2(window) - sum(c * log2(c)) / window``;
     the sum is updated from the two counts that change at each step.
     """
-    chars = F.split(value, "")
+    codes = F.transform(F.split(value, ""), F.ascii)
+    leaving = F.slice(F.concat(F.array_repeat(F.lit(-1), window), codes), F.lit(1), F.length(value))
+    moves = F.zip_with(codes, leaving, lambda code, left: F.struct(code.alias("code"), left.alias("left")))
     term = lambda c: F.when(c > 0, c * F.log2(c.cast("double"))).otherwise(F.lit(0.0))
 
-    def step(state: Column, i: Column) -> Column:
-        code = F.ascii(F.element_at(chars, i))
-        left = F.when(i > window, F.ascii(F.element_at(chars, F.greatest(i - window, F.lit(1))))).otherwise(F.lit(-1))
+    def step(state: Column, x: Column) -> Column:
+        code, left = x["code"], x["left"]
         n_in = F.element_at(state["counts"], code + 1)
         n_out = F.when(left >= 0, F.element_at(state["counts"], left + 1))
         moved = F.when(
             (left >= 0) & (left != code), term(n_in + 1) - term(n_in) + term(n_out - 1) - term(n_out)
         ).otherwise(F.when(left < 0, term(n_in + 1) - term(n_in)).otherwise(F.lit(0.0)))
-        total = state["total"] + moved
+        total, seen = state["total"] + moved, state["seen"] + 1
         counts = F.transform(
             state["counts"], lambda c, k: c + (k == code).cast("int") - (k == left).cast("int")
         )
-        best = F.when(i >= window, F.least(state["least"], total)).otherwise(state["least"])
-        return F.struct(counts.alias("counts"), total.alias("total"), best.alias("least"))
+        best = F.when(seen >= window, F.least(state["least"], total)).otherwise(state["least"])
+        return F.struct(counts.alias("counts"), total.alias("total"), best.alias("least"), seen.alias("seen"))
 
     start = F.struct(
-        F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(1e9).alias("least")
+        F.array_repeat(F.lit(0), 128).alias("counts"),
+        F.lit(0.0).alias("total"),
+        F.lit(1e9).alias("least"),
+        F.lit(0).alias("seen"),
     )
     bits = F.log2(F.lit(float(window)))
     return F.when(
         F.length(value) >= window,
-        F.aggregate(F.sequence(F.lit(1), F.length(value)), start, step, lambda s: bits - s["least"] / window),
+        F.aggregate(moves, start, step, lambda s: bits - s["least"] / window),
     ).otherwise(F.lit(0.0))
 
 

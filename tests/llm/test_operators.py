@@ -279,3 +279,28 @@ def test_spans_with_equal_bytes_have_equal_hashes():
     data = np.frombuffer(b"abcabcXabc", np.uint8)
     spans = kernels.PrefixHashes(data).windows(3)
     assert spans[0] == spans[3] == spans[7] and len(set(spans.tolist())) == 6
+
+
+def test_missing_and_repeated_ids_have_defined_results(spark, texts):
+    many = [(i, t) for i, t in texts.items()]
+    schema = "doc_id bigint, text string"
+    once = spark.createDataFrame(many, schema).repartition(3)
+    odd = spark.createDataFrame([*many, *many[::3], (None, many[20][1]), (None, None)], schema).repartition(3)
+    alike = rows(jaccard.similar_texts(once))
+    found = jaccard.similar_texts(odd).collect()
+    assert {r.doc_id: r.component_id for r in found} == {**{i: r.component_id for i, r in alike.items()}, None: None}
+    assert len(found) == len(many) + 1
+    assert fingerprints.compare_with_next(odd).count() == odd.count()
+    assert repeats.remove_repeats(odd).where("doc_id is null").agg(F.sum("n_removed")).first()[0] == 0
+    vectors = [(1, [1.0, 0.1]), (1, [1.0, 0.1]), (2, [1.0, 0.0]), (3, [0.0, 1.0]), (None, [1.0, 0.0])]
+    got = lattice.near_vectors(spark.createDataFrame(vectors, "vec_id int, embedding array<double>")).collect()
+    assert sorted((r.vec_id or 0, r.n_links, r.component_id or 0, r.kept) for r in got) == [
+        (0, 0, 0, True), (1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True),
+    ]
+
+
+def test_entropy_of_a_very_long_candidate(spark):
+    r = random.Random(9)
+    made_up = "".join(r.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=150_000))
+    df = spark.createDataFrame([(1, "see " + made_up)], "doc_id int, text string")
+    assert [tuple(s) for s in secret_scan.find_secrets(df).first().spans] == [(4, 3, 150_004)]

@@ -14,3 +14,14 @@ def test_stages_keep_columns_and_good_documents(spark, data_root):
     assert labels.join(good, "doc_id", "anti").count() == 0
     masked = corpus_pipeline.mask_secrets(spark, good, folder)
     assert masked.count() == good.count() and masked.schema == docs.schema
+
+
+def test_stages_keep_rows_without_id_and_repeat_rows_evenly(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    odd = docs.unionByName(docs.limit(5)).unionByName(docs.limit(3).selectExpr("cast(null as bigint) doc_id", *docs.columns[1:]))
+    kept = corpus_pipeline.keep_one_of_similar(spark, odd, folder)
+    assert kept.where("doc_id is null").count() == 3
+    mixed = corpus_pipeline.mix_languages(spark, odd, folder)
+    assert mixed.columns == docs.columns and mixed.where("doc_id is null").count() >= 3
+    assert odd.select("doc_id").exceptAll(mixed.select("doc_id")).isEmpty()
