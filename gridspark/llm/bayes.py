@@ -55,16 +55,26 @@ def shape_features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np
     return row, column, count
 
 
-def fit(texts: DataFrame, features: Features, classes: int, smoothing: float = 5.0) -> np.ndarray:
+def fit(
+    texts: DataFrame,
+    features: Features,
+    classes: int,
+    smoothing: float = 5.0,
+    label: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
+) -> np.ndarray:
     """Weights (classes + 1 rows): log shares of every column in each class, then the log priors.
 
-    ``texts`` has text and ``weights``, an array with the text's share in each class.
+    ``texts`` has text and ``weights``, an array with the text's share in each class;
+    or ``label`` gives these shares from the texts themselves, in the same pass.
     """
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((classes, COLUMNS + 1))
         for part, data, bounds in text_slices(batches, "text"):
-            share = part.column("weights").flatten().to_numpy(zero_copy_only=False).reshape(-1, classes)
+            if label is None:
+                share = part.column("weights").flatten().to_numpy(zero_copy_only=False).reshape(-1, classes)
+            else:
+                share = label(data, bounds)
             row, column, count = features(data, bounds)
             for k in range(classes):
                 each = share[:, k] / np.maximum(count, EVIDENCE)
@@ -78,7 +88,7 @@ def fit(texts: DataFrame, features: Features, classes: int, smoothing: float = 5
             )
 
     rows = (
-        texts.select("text", F.col("weights").cast("array<double>").alias("weights"))
+        texts.select("text", *([F.col("weights").cast("array<double>").alias("weights")] if label is None else []))
         .mapInArrow(sums, "column bigint, sums array<double>")
         .groupBy("column")
         .agg(*[F.sum(F.element_at("sums", k + 1)).alias(f"k{k}") for k in range(classes)])

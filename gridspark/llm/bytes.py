@@ -3,7 +3,7 @@
 Texts reach Python as Arrow batches, whose strings already lie end to end in
 one buffer. The kernels here work on that buffer at once: they find words,
 hash every word or fixed-length span, and never loop over characters. Work is
-done in slices of a few megabytes, so memory doesn't depend on how many rows a
+done in slices of a megabyte at most, so memory doesn't depend on how many rows a
 batch holds; a single longer text forms a slice of its own.
 """
 
@@ -17,7 +17,11 @@ import pyarrow.compute as pc
 
 #: Odd multipliers of the two independent polynomial hashes (modulo 2**64).
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 512 << 10
+#: Slices whose hashes are dealt to many fragments are larger, so that fragments come in fewer pieces.
+DEALT_BYTES = 1 << 20
+#: Longest byte array whose powers a worker keeps.
+KEPT_POWERS = 4 << 20
 
 
 def symbol_values(seed: int) -> np.ndarray:
@@ -61,10 +65,10 @@ class PrefixHashes:
     def _tables(cls, which: int, size: int) -> tuple[np.ndarray, np.ndarray]:
         have = cls._powers.get(which)
         if have is None or len(have[0]) < size:
-            size = max(size, SLICE_BYTES + (SLICE_BYTES >> 2))
+            size = max(size, DEALT_BYTES + (DEALT_BYTES >> 2))
             base = BASES[which]
             have = (powers_of(base, size), powers_of(pow(base, -1, 2**64), size))
-            if size <= 4 * SLICE_BYTES:
+            if size <= KEPT_POWERS:
                 cls._powers[which] = have
         return have
 
@@ -78,9 +82,9 @@ class PrefixHashes:
 
 
 def text_slices(
-    batches: Iterator[pa.RecordBatch], column: str
+    batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Slices of the batches with the bytes of a text column and each text's bounds in them.
+    """Slices of the batches, of ``most`` bytes, with the bytes of a text column and each text's bounds in them.
 
     A null text counts as empty. Text ``i`` of a slice is ``data[bounds[i]:bounds[i + 1]]``.
     """
@@ -91,7 +95,7 @@ def text_slices(
         data = np.frombuffer(raw[2], np.uint8) if raw[2] is not None and raw[2].size else np.zeros(0, np.uint8)
         row = 0
         while row < len(texts):
-            end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1)
+            end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + most, "right")) - 1)
             bounds = offsets[row : end + 1]
             yield batch.slice(row, end - row), data[bounds[0] : bounds[-1]], bounds - bounds[0]
             row = end

@@ -95,7 +95,7 @@ def _by_size(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
     for row in rows:
         group.append(row)
         size += len(row[1])
-        if size >= SLICE_BYTES // 4:
+        if size >= SLICE_BYTES:
             yield group
             group, size = [], 0
     if group:

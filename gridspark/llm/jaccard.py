@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridspark.llm.bytes import BASES, NOT_SPACE, Words, lowered, mixed, text_slices
+from gridspark.llm.bytes import BASES, DEALT_BYTES, NOT_SPACE, Words, lowered, mixed, text_slices
 from gridspark.llm.components import components
 from gridspark.session import materialize
 
@@ -176,7 +176,7 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     fragments = 1 + size // (2 * BYTES_EACH * COUNTED_AT_ONCE)
 
     def deal_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, bounds in text_slices(batches, "text"):
+        for part, data, bounds in text_slices(batches, "text", DEALT_BYTES):
             yield from _shares(part.column(0), shingle_sets(data, bounds), fragments, False)
 
     counted = (
@@ -192,7 +192,7 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     def store_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = np.arange(1, PARTS).astype(np.uint64) * np.uint64(2**64 // PARTS)
-        for part, data, bounds in text_slices(batches, "text"):
+        for part, data, bounds in text_slices(batches, "text", DEALT_BYTES):
             sets = shingle_sets(data, bounds)
             cuts = np.array([[0, *np.searchsorted(s, edges), len(s)] for s in sets])
             total = np.array([len(s) for s in sets], np.int64)

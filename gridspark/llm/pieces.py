@@ -28,8 +28,10 @@ SPACE = "▁"
 #: Words whose ids a worker keeps; the table starts anew beyond that.
 KEPT_WORDS = 300_000
 KEPT_LENGTH = 64
+#: Pairs of pieces whose compatibility a worker keeps.
+KEPT_PAIRS = 1 << 16
 NEVER = float("-inf")
-BYTES_AT_ONCE = 4 << 20
+BYTES_AT_ONCE = 1 << 20
 
 
 class PieceCodec:
@@ -55,7 +57,7 @@ class PieceCodec:
         self.packed = {p: i.to_bytes(4, "little") for p, i in self.id.items()}
         self.left_edge: dict[str, tuple] = {}
         self.right_edge: dict[str, tuple] = {}
-        self.follows = lru_cache(1 << 18)(self._follows)
+        self.follows = lru_cache(KEPT_PAIRS)(self._follows)
         self.automaton = ahocorasick.Automaton()
         for piece in sorted(self.id, key=len):
             if self._keep_edges(piece):

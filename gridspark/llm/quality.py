@@ -107,14 +107,11 @@ def train(texts: DataFrame) -> np.ndarray:
     patterns = np.array([r[0] for r in rows], np.int64)[:, None] // places % 3
     accuracy = estimate(patterns, np.array([r[1] for r in rows], float))
 
-    def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, bounds in text_slices(batches, "text"):
-            given = votes(measures(data, bounds))
-            likely = posterior(given, accuracy) * given.any(axis=1)[:, None]
-            lists = pa.FixedSizeListArray.from_arrays(pa.array(likely.ravel()), 2).cast(pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([part.column("text"), lists], ["text", "weights"])
+    def label(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        given = votes(measures(data, bounds))
+        return posterior(given, accuracy) * given.any(axis=1)[:, None]
 
-    return bayes.fit(texts.mapInArrow(labelled, "text string, weights array<double>"), bayes.shape_features, 2)
+    return bayes.fit(texts, bayes.shape_features, 2, label=label)
 
 
 def badness(weights: np.ndarray, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridspark.llm.bytes import PrefixHashes, mixed, text_slices
+from gridspark.llm.bytes import DEALT_BYTES, PrefixHashes, mixed, text_slices
 from gridspark.session import materialize
 
 LENGTH = 400
@@ -182,7 +182,7 @@ def remove_repeats(
     fragments = 1 + size // (BYTES_EACH * BLOCKS_AT_ONCE)
 
     def deal_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, bounds in text_slices(batches, "text"):
+        for part, data, bounds in text_slices(batches, "text", DEALT_BYTES):
             text, place, digit, span = blocks(PrefixHashes(data), bounds, length)
             for f, at in _dealt(digit, fragments):
                 columns = {"place": place[at], "digit": digit[at], "span": span[at]}
@@ -202,7 +202,7 @@ def remove_repeats(
 
     def deal_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         half = (length - SEED + 1) // 2
-        for part, data, bounds in text_slices(batches, "text"):
+        for part, data, bounds in text_slices(batches, "text", DEALT_BYTES):
             row, first, count, to_anchor, _ = _by_text(part.column("blocks"))
             hashes, check = PrefixHashes(data), PrefixHashes(data, 1)
             begin = bounds[row] + first
@@ -232,7 +232,7 @@ def remove_repeats(
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, bounds in text_slices(batches, "text"):
+        for part, data, bounds in text_slices(batches, "text", DEALT_BYTES):
             change = np.zeros(len(data) + 1, np.int32)
             row, first, count, _, state = _by_text(part.column("blocks"))
             sure = state != OPEN
