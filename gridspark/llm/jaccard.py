@@ -6,7 +6,8 @@ often its n-grams occur, and how many of them two texts share. Sums over the
 fragments give the whole texts' figures.
 
 1.  Counting. A text can only have a partner if three quarters of its n-grams
-    occur elsewhere. Half of the order suffices to rule most texts out.
+    occur elsewhere. Half of the order suffices to rule most texts out. Fragments
+    return their counts packed by slice of texts, where they are summed.
 2.  Candidates. The remaining texts with equal sets become one. Two similar
     sets share one of the rarest n-grams of each (a quarter of the set and one).
 3.  Verification. Partial overlaps of each pair are counted by fragment and
@@ -23,6 +24,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,7 +78,7 @@ def allowance(size):
 
 
 def _shares(
-    ids: pa.Array, sets: list[np.ndarray], fragments: int, exact: bool, number: int = 0
+    ids: pa.Array, sets: list[np.ndarray], fragments: int, exact: bool, number: int = 0, origin: int = 0
 ) -> Iterator[pa.RecordBatch]:
     """Deals the lower half of every set to fragments, one row per fragment.
 
@@ -83,7 +86,7 @@ def _shares(
     the n-grams: whole hashes if ``exact``, else 32 bits of them. An exact share
     is extended into the upper half if it is shorter than the rarest n-grams
     that a search needs. The first fragment, which has the given ``number``,
-    lists every text.
+    lists every text. ``origin`` names the slice of texts that the rows come from.
     """
     sizes = np.array([len(s) for s in sets], np.int64)
     cuts = np.array([np.searchsorted(s, HALF) for s in sets], np.int64)
@@ -103,13 +106,18 @@ def _shares(
             lists = [ids.take(pa.array(listed)), pa.array(sizes[listed]), pa.array(count[listed])]
             lists = [pa.ListArray.from_arrays(pa.array([0, len(listed)], pa.int32()), x) for x in lists]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([number + f], pa.int32()), *lists, pa.array([kept[chosen].tobytes()], pa.binary())],
-                ["fragment", "ids", "sizes", "counts", "grams"],
+                [
+                    pa.array([number + f], pa.int32()),
+                    pa.array([origin], pa.int64()),
+                    *lists,
+                    pa.array([kept[chosen].tobytes()], pa.binary()),
+                ],
+                ["fragment", "origin", "ids", "sizes", "counts", "grams"],
             )
 
 
 def _share_schema(kind: str) -> str:
-    return f"fragment int, ids array<{kind}>, sizes array<bigint>, counts array<bigint>, grams binary"
+    return f"fragment int, origin bigint, ids array<{kind}>, sizes array<bigint>, counts array<bigint>, grams binary"
 
 
 def _gathered(table: pa.Table, dtype: str) -> tuple:
@@ -132,6 +140,28 @@ def _count_shared(table: pa.Table) -> pa.Table:
     return pa.table({"id": ids, "size": sizes, "alone": alone})
 
 
+def _count_by_origin(table: pa.Table) -> pa.Table:
+    """The counts of ``_count_shared``, packed into one row per slice of texts.
+
+    Outside the first fragment, texts that have no n-gram of their own are left out.
+    """
+    counted = _count_shared(table)
+    origin = np.repeat(np.arange(len(table)), pc.list_value_length(table.column("ids")).to_numpy())
+    listed = counted.column("alone").to_numpy() > 0
+    if table.column("fragment")[0].as_py() == 0:
+        listed[:] = True
+    ends = pa.array(np.cumsum([0, *np.bincount(origin[listed], minlength=len(table))]), pa.int32())
+    lists = [pa.ListArray.from_arrays(ends, c.combine_chunks()) for c in counted.filter(pa.array(listed)).columns]
+    return pa.table([table.column("origin"), *lists], ["origin", "ids", "sizes", "alone"])
+
+
+def _sum_by_text(table: pa.Table) -> pa.Table:
+    """Size and summed counts of every text of one slice."""
+    flat = pa.table([table.column(c).combine_chunks().flatten() for c in ("ids", "sizes", "alone")], ["id", "size", "alone"])
+    summed = flat.group_by("id").aggregate([("size", "max"), ("alone", "sum")])
+    return pa.table([summed.column(c) for c in ("id", "size_max", "alone_sum")], ["id", "size", "alone"])
+
+
 def _list_shared(table: pa.Table) -> pa.Table:
     ids, sizes, counts, grams, often = _gathered(table, "<u8")
     row, shared = np.repeat(np.arange(len(counts)), counts), often > 1
@@ -176,13 +206,16 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     fragments = 1 + size // (2 * BYTES_EACH * COUNTED_AT_ONCE)
 
     def deal_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, bounds in text_slices(batches, "text", DEALT_BYTES):
-            yield from _shares(part.column(0), shingle_sets(data, bounds), fragments, False)
+        first = TaskContext.get().partitionId() << 32
+        for origin, (part, data, bounds) in enumerate(text_slices(batches, "text", DEALT_BYTES), first):
+            yield from _shares(part.column(0), shingle_sets(data, bounds), fragments, False, origin=origin)
 
     counted = (
         docs.mapInArrow(deal_texts, _share_schema(kind))
         .groupBy("fragment")
-        .applyInArrow(_count_shared, f"id {kind}, size bigint, alone bigint")
+        .applyInArrow(_count_by_origin, f"origin bigint, ids array<{kind}>, sizes array<bigint>, alone array<bigint>")
+        .groupBy("origin")
+        .applyInArrow(_sum_by_text, f"id {kind}, size bigint, alone bigint")
     )
     sizes = materialize(
         counted.groupBy("id")
