@@ -7,6 +7,7 @@ pass over its table.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -289,6 +290,38 @@ def export_contract_violations(customers: DataFrame, meters: DataFrame, weather:
     )
 
 
+def meter_expected_days(
+    meters: DataFrame, readings: DataFrame, terminations: DataFrame, period_start: dt.date, period_end: dt.date
+) -> DataFrame:
+    """Days that every meter should have reported in a period, beside the days stored.
+
+    Supply runs from installation to the day that the meter's latest log entry
+    names; an entry without a day cancels the termination. Meters without
+    readings are listed too.
+    """
+    ends = terminations.groupBy("meter_id").agg(
+        F.max(F.struct("termination_id", "last_supply_day")).getField("last_supply_day").alias("end")
+    )
+    supply = meters.join(ends, "meter_id", "left").select(
+        "meter_id",
+        F.greatest("installed_on", F.lit(period_start)).alias("first_day"),
+        F.least("end", F.lit(period_end)).alias("last_day"),
+    )
+    expected = F.greatest(F.date_diff("last_day", "first_day") + 1, F.lit(0)).cast("long")
+    return (
+        supply.join(readings.select("meter_id", "date"), "meter_id", "left")
+        .groupBy("meter_id", "first_day", "last_day")
+        .agg(F.count_if(F.col("date").between(F.col("first_day"), F.col("last_day"))).alias("stored_days"), F.count("date").alias("n"))
+        .withColumn("expected_days", expected)
+        .select(
+            "meter_id", "first_day", "last_day", "expected_days", "stored_days",
+            (F.col("expected_days") - F.col("stored_days")).alias("missing_days"),
+            (F.col("n") - F.col("stored_days")).alias("outside_days"),
+            F.try_divide("stored_days", "expected_days").alias("stored_share"),
+        )
+    )
+
+
 def meter_completeness(readings: DataFrame) -> DataFrame:
     """Per meter: first and last stored day, days stored, days missing in between, and the stored share.
 

@@ -139,6 +139,40 @@ def incidents_per_year(incidents: DataFrame, years: int = 2) -> DataFrame:
     )
 
 
+def incident_impact(incidents: DataFrame, readings: DataFrame) -> DataFrame:
+    """Incidents of every zone and month beside the zone's demand.
+
+    An incident counts once however often it was exported, in the month it
+    started; a meter hit by two incidents counts twice. Open incidents have no
+    duration and add no meter minutes. Both sides are aggregated before they meet.
+    """
+    affected = F.col("meters_affected").cast("long")
+    hit = (
+        incidents.distinct()
+        .where("zone is not null and started_at is not null")
+        .groupBy("zone", F.trunc("started_at", "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("n_incidents"),
+            F.sum(affected).alias("meters_affected"),
+            F.sum(F.col("duration_min") * affected).alias("meter_minutes"),
+            F.count_if(F.col("duration_min").isNull()).alias("n_open"),
+        )
+    )
+    demand = (
+        readings.where("zone is not null")
+        .groupBy("zone", F.trunc("date", "month").alias("month"))
+        .agg((exact_sum("kwh").cast("double") / 1000).alias("demand_mwh"))
+    )
+    counts = ("n_incidents", "meters_affected", "meter_minutes", "n_open")
+    return hit.join(demand, ["zone", "month"], "full").select(
+        "zone",
+        "month",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
+        "demand_mwh",
+        F.try_divide(1000.0 * F.coalesce("n_incidents", F.lit(0)), F.col("demand_mwh")).alias("incidents_per_gwh"),
+    )
+
+
 def annual_energy_by(analytic: DataFrame, group: str, years: int = 2) -> DataFrame:
     """GWh per year for each group value."""
     rows = with_energy(analytic).where(F.col(group).isNotNull())

@@ -9,6 +9,7 @@ start from empty tables build a fresh store of their own.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from gridspark.sources.schemas import STORED
 from gridspark.sources.sinks import json_sink, parquet_sink
 
 DEFAULT_YEARS = 2
+PERIOD_START = dt.date(2024, 1, 1)
+PERIOD_END = dt.date(2025, 12, 31)
 log = logging.getLogger("gridspark.jobs")
 
 
@@ -159,6 +162,17 @@ def meter_completeness(spark: SparkSession, folder: str) -> DataFrame:
     return quality.meter_completeness(Workspace(spark, folder).store().read("readings"))
 
 
+def meter_expected_days(
+    spark: SparkSession, folder: str, period_start: dt.date = PERIOD_START, period_end: dt.date = PERIOD_END
+) -> DataFrame:
+    """Per stored meter: days expected from installation to termination beside the days stored."""
+    ws = Workspace(spark, folder)
+    store = ws.store()
+    return quality.meter_expected_days(
+        store.read("meters"), store.read("readings"), ws.delivered("terminations"), period_start, period_end
+    )
+
+
 def export_contract_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Stored rows missing a field that the stricter export contract requires."""
     store = Workspace(spark, folder).store()
@@ -344,6 +358,12 @@ def incidents_per_year(spark: SparkSession, folder: str, years: int = DEFAULT_YE
     return reports.incidents_per_year(Workspace(spark, folder).delivered("incidents"), years)
 
 
+def incident_impact_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents and affected meters per zone and month beside the zone's demand."""
+    ws = Workspace(spark, folder)
+    return reports.incident_impact(ws.delivered("incidents"), ws.store().read("readings"))
+
+
 def annual_energy_by_customer_type(spark: SparkSession, folder: str, years: int = DEFAULT_YEARS) -> DataFrame:
     """Energy delivered per year to each customer type, in GWh."""
     return reports.annual_energy_by(analytic(spark, folder), "customer_type", years)

@@ -33,6 +33,7 @@ INPUT_TABLES = (
     "incidents",
     "complaints",
     "fraud_cases",
+    "terminations",
 )
 
 

@@ -126,6 +126,13 @@ DELIVERED = {
         ("fraud_type", T.StringType()),
         ("status", T.StringType()),
     ),
+    "terminations": _struct(
+        ("termination_id", T.LongType()),
+        ("meter_id", T.StringType()),
+        ("last_supply_day", T.DateType()),
+        ("recorded_on", T.DateType()),
+        ("reason", T.StringType()),
+    ),
 }
 
 STORED = {

@@ -8,7 +8,8 @@ import math
 
 import duckdb
 
-TABLES = ("customers", "meters", "weather", "daily_readings", "hourly_readings", "incidents", "complaints", "fraud_cases")
+TABLES = ("customers", "meters", "weather", "daily_readings", "hourly_readings", "incidents", "complaints", "fraud_cases",
+          "terminations")
 
 
 def duck_connection(folder: str) -> duckdb.DuckDBPyConnection:
