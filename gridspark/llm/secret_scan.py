@@ -22,8 +22,14 @@ CANDIDATE = "[A-Za-z0-9+/=_-]{32,}"
 WINDOW = 32
 #: Least entropy in bits per character, by the narrowest class that holds the whole candidate.
 CLASSES = (("^[0-9]+$", 4.0), ("^[0-9A-Fa-f]+$", 3.3), ("^[A-Za-z]+$", 4.4), ("^", 4.2))
-#: Candidates that look random but are public: digests named as such, paths, joined words, samples.
-ALLOWED = ("(?i)^sha(1|256|384|512)[-=]", "^/|/.*/.*/", "^[a-z]+([-_][a-z]+)+$", "(?i)example|sample|placeholder")
+#: A word of a path or name: short runs of letters in one case or starting with a capital, numbers behind them.
+WORD = "(?:(?:[a-z]{1,15}+|(?:[A-Z][a-z]{1,14}+)|[A-Z]{1,15}+)(?:[A-Z][a-z]{2,14}+){0,5}+[0-9]{0,4}+(?:[a-z]{1,9}+[0-9]{1,4}+)?+|[0-9]{1,4}+)"
+#: Candidates that look random but are public: digests named as such, paths and names made of words, samples.
+ALLOWED = (
+    "(?i)^sha(1|256|384|512)[-=]",
+    f"^[-_/]*+{WORD}(?:[-_/]++{WORD})++[-_/]*+$",
+    "(?i)example|sample|placeholder",
+)
 
 MASK = "[secret]"
 SPAN = "struct<start:int,kind:int,end:int>"

@@ -304,3 +304,25 @@ def test_entropy_of_a_very_long_candidate(spark):
     made_up = "".join(r.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=150_000))
     df = spark.createDataFrame([(1, "see " + made_up)], "doc_id int, text string")
     assert [tuple(s) for s in secret_scan.find_secrets(df).first().spans] == [(4, 3, 150_004)]
+
+
+def reported(spark, values):
+    """Share of the values that the scan covers to their end, each behind a word and a blank."""
+    df = spark.createDataFrame([(i, f"see {v} there") for i, v in enumerate(values)], "doc_id int, text string")
+    found = secret_scan.find_secrets(df).collect()
+    return np.mean([any(s.end == 4 + len(values[r.doc_id]) for s in r.spans) for r in found])
+
+
+def test_keys_with_slashes_are_reported_and_paths_are_not(spark):
+    r = random.Random(11)
+    base64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    for length, times in ((40, 100), (400, 20), (1600, 5)):
+        made_up = ["/" + "".join(r.choices(base64, k=length - 1)) for _ in range(times)]
+        assert reported(spark, made_up) >= 0.97
+    paths = [
+        "/usr/local/share/applications/mime/packages",
+        "/usr/lib/x86_64-linux-gnu/perl5/ImageTools/Convert",
+        "projects/energy-reports/2025/11/quarterly_Summary_v2/",
+        "a/" * 50_000,
+    ]
+    assert reported(spark, paths) == 0
