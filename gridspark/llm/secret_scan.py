@@ -4,11 +4,15 @@ Keys and passwords written as assignments, cloud access keys and long
 hexadecimal runs are found by pattern. Other long strings are candidates whose
 Shannon entropy is followed through a sliding window: the counts of the window
 change by the character that enters and the one that leaves, and so does the
-sum the entropy needs. Only built-in functions are used.
+sum the entropy needs. The entropy that counts as random depends on the kinds of
+characters in the window, so that a name before a key does not hide it. Only
+built-in functions are used.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,17 +22,27 @@ ACCESS = "AKIA[A-Z0-9]{16,}"
 HEX = "[0-9a-f]{24,}"
 MIN_ASSIGNED = 6
 
-CANDIDATE = "[A-Za-z0-9+/=_-]{32,}"
-WINDOW = 32
-#: Least entropy in bits per character, by the narrowest class that holds the whole candidate.
-CLASSES = (("^[0-9]+$", 4.0), ("^[0-9A-Fa-f]+$", 3.3), ("^[A-Za-z]+$", 4.4), ("^", 4.2))
+#: A digest's name belongs to the candidate, any other name before '=' does not.
+CANDIDATE = r"(?:\b(?i:sha(?:1|256|384|512))=)?[A-Za-z0-9+/_-]{20,}={0,2}"
+WINDOW = 20
+#: Kinds of characters, each counted in its own byte of a number: the byte's value for one character.
+DIGIT, LOW_HEX, UP_HEX, LOW, UP, MARK, PAIR = (1 << (8 * k) for k in range(7))
+#: Least entropy of a window in bits per character; about 1 in 200 windows of random characters has less.
+LEAST = {"digits": 2.4, "hex": 2.8, "one_case": 3.1, "one_case_digits": 3.25, "letters": 3.45, "all": 3.55}
+#: Letter pairs that make up most of written words, and the most of them that a random window has.
+PAIRS = (
+    "th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng se ha as ou io le ve "
+    "co me de hi ri ro ic ne ea ra ce li ch ll be ma si om ur ta la el ei ie ue us ss ct ec tr"
+).split()
+MOST_PAIRS = 5
 #: A word of a path or name: short runs of letters in one case or starting with a capital, numbers behind them.
 WORD = "(?:(?:[a-z]{1,15}+|(?:[A-Z][a-z]{1,14}+)|[A-Z]{1,15}+)(?:[A-Z][a-z]{2,14}+){0,5}+[0-9]{0,4}+(?:[a-z]{1,9}+[0-9]{1,4}+)?+|[0-9]{1,4}+)"
-#: Candidates that look random but are public: digests named as such, paths and names made of words, samples.
+#: Candidates that look random but are public: digests named as such, paths and names made of words, samples, UUIDs.
 ALLOWED = (
     "(?i)^sha(1|256|384|512)[-=]",
     f"^[-_/]*+{WORD}(?:[-_/]++{WORD})++[-_/]*+$",
     "(?i)example|sample|placeholder",
+    "(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
 )
 
 MASK = "[secret]"
@@ -59,53 +73,86 @@ def _located(text: Column, pattern: str, kind: int, passes=None, group: int = 0)
     return F.when(text.rlike(pattern), folded).otherwise(none)
 
 
-def window_entropy(value: Column, window: int = WINDOW) -> Column:
-    """Largest Shannon entropy (bits per character) of any ``window`` characters of an ASCII string.
+def _kinds(code: Column, before: Column) -> Column:
+    """Kind of a character, and whether it forms a common pair with the one before; both by ASCII code."""
+    kind = F.lit(MARK)
+    for first, last, value in (("0", "9", DIGIT), ("g", "z", LOW), ("G", "Z", UP), ("a", "f", LOW_HEX), ("A", "F", UP_HEX)):
+        kind = F.when(code.between(ord(first), ord(last)), F.lit(value)).otherwise(kind)
+    folded = before.bitwiseOR(F.lit(32)) * 128 + code.bitwiseOR(F.lit(32))
+    return kind + F.when(folded.isin([ord(a) * 128 + ord(b) for a, b in PAIRS]), F.lit(PAIR)).otherwise(F.lit(0))
+
+
+def _least_entropy(kinds: Column) -> Column:
+    """Entropy from which a window with these kinds of characters is random; out of reach for written words."""
+    has = lambda *some: kinds.bitwiseAND(F.lit(255 * sum(some))) != 0
+    lower, upper, other = has(LOW_HEX, LOW), has(UP_HEX, UP), has(DIGIT, MARK)
+    return (
+        F.when(kinds >= (MOST_PAIRS + 1) * PAIR, F.lit(99.0))
+        .when(~has(LOW, UP, MARK), F.when(lower | upper, LEAST["hex"]).otherwise(LEAST["digits"]))
+        .when(lower & upper, F.when(other, LEAST["all"]).otherwise(LEAST["letters"]))
+        .otherwise(F.when(other, LEAST["one_case_digits"]).otherwise(LEAST["one_case"]))
+    )
+
+
+def _best_window(value: Column, window: int, least: Callable[[Column], Column]) -> Column:
+    """Most by which the entropy of any window exceeds ``least`` of its kinds of characters; null without a window.
 
     With counts c, the entropy is ``log2(window) - sum(c * log2(c)) / window``;
     the sum is updated from the two counts that change at each step.
     """
     codes = F.transform(F.split(value, ""), F.ascii)
-    leaving = F.slice(F.concat(F.array_repeat(F.lit(-1), window), codes), F.lit(1), F.length(value))
-    moves = F.zip_with(codes, leaving, lambda code, left: F.struct(code.alias("code"), left.alias("left")))
+    item = lambda code, before: F.struct(code.alias("code"), _kinds(code, before).alias("kinds"))
+    items = F.zip_with(codes, F.slice(F.concat(F.array(F.lit(0)), codes), F.lit(1), F.length(value)), item)
+    nothing = F.struct(F.lit(-1).alias("code"), F.lit(0).cast("long").alias("kinds"))
+    leaving = F.slice(F.concat(F.array_repeat(nothing, window), items), F.lit(1), F.length(value))
+    moves = F.zip_with(items, leaving, lambda new, old: F.struct(new.alias("new"), old.alias("old")))
     term = lambda c: F.when(c > 0, c * F.log2(c.cast("double"))).otherwise(F.lit(0.0))
+    bits = F.log2(F.lit(float(window)))
 
     def step(state: Column, x: Column) -> Column:
-        code, left = x["code"], x["left"]
+        code, left = x["new"]["code"], x["old"]["code"]
         n_in = F.element_at(state["counts"], code + 1)
         n_out = F.when(left >= 0, F.element_at(state["counts"], left + 1))
         moved = F.when(
             (left >= 0) & (left != code), term(n_in + 1) - term(n_in) + term(n_out - 1) - term(n_out)
         ).otherwise(F.when(left < 0, term(n_in + 1) - term(n_in)).otherwise(F.lit(0.0)))
-        total, seen = state["total"] + moved, state["seen"] + 1
         counts = F.transform(
             state["counts"], lambda c, k: c + (k == code).cast("int") - (k == left).cast("int")
         )
-        best = F.when(seen >= window, F.least(state["least"], total)).otherwise(state["least"])
-        return F.struct(counts.alias("counts"), total.alias("total"), best.alias("least"), seen.alias("seen"))
+        return F.struct(
+            counts.alias("counts"),
+            (state["total"] + moved).alias("total"),
+            (state["kinds"] + x["new"]["kinds"] - x["old"]["kinds"]).alias("kinds"),
+            (state["seen"] + 1).alias("seen"),
+            F.greatest(state["best"], judged(state)).alias("best"),
+        )
+
+    def judged(state: Column) -> Column:
+        return F.when(state["seen"] >= window, bits - state["total"] / window - least(state["kinds"]))
 
     start = F.struct(
         F.array_repeat(F.lit(0), 128).alias("counts"),
         F.lit(0.0).alias("total"),
-        F.lit(1e9).alias("least"),
+        F.lit(0).cast("long").alias("kinds"),
         F.lit(0).alias("seen"),
+        F.lit(None).cast("double").alias("best"),
     )
-    bits = F.log2(F.lit(float(window)))
     return F.when(
-        F.length(value) >= window,
-        F.aggregate(moves, start, step, lambda s: bits - s["least"] / window),
-    ).otherwise(F.lit(0.0))
+        F.length(value) >= window, F.aggregate(moves, start, step, lambda s: F.greatest(s["best"], judged(s)))
+    )
+
+
+def window_entropy(value: Column, window: int = 32) -> Column:
+    """Largest Shannon entropy (bits per character) of any ``window`` (at most 255) characters of an ASCII string."""
+    return F.coalesce(_best_window(value, window, lambda kinds: F.lit(0.0)), F.lit(0.0))
 
 
 def looks_random(value: Column) -> Column:
-    """True for a candidate whose entropy reaches its class's bound and that no allow-list pattern excuses."""
-    bound = F.lit(CLASSES[-1][1])
-    for pattern, least in reversed(CLASSES[:-1]):
-        bound = F.when(value.rlike(pattern), F.lit(least)).otherwise(bound)
+    """True for a candidate with a window of random characters that no allow-list pattern excuses."""
     excused = F.lit(False)
     for pattern in ALLOWED:
         excused = excused | value.rlike(pattern)
-    return ~excused & (window_entropy(value) >= bound)
+    return ~excused & F.coalesce(_best_window(value, WINDOW, _least_entropy) >= 0, F.lit(False))
 
 
 def as_text(spans: Column) -> Column:

@@ -307,10 +307,10 @@ def test_entropy_of_a_very_long_candidate(spark):
 
 
 def reported(spark, values):
-    """Share of the values that the scan covers to their end, each behind a word and a blank."""
+    """Whether the scan covers each value to its end, when it stands behind a word and a blank."""
     df = spark.createDataFrame([(i, f"see {v} there") for i, v in enumerate(values)], "doc_id int, text string")
-    found = secret_scan.find_secrets(df).collect()
-    return np.mean([any(s.end == 4 + len(values[r.doc_id]) for s in r.spans) for r in found])
+    found = rows(secret_scan.find_secrets(df))
+    return np.array([any(s.end == 4 + len(v) for s in found[i].spans) for i, v in enumerate(values)])
 
 
 def test_keys_with_slashes_are_reported_and_paths_are_not(spark):
@@ -318,11 +318,30 @@ def test_keys_with_slashes_are_reported_and_paths_are_not(spark):
     base64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
     for length, times in ((40, 100), (400, 20), (1600, 5)):
         made_up = ["/" + "".join(r.choices(base64, k=length - 1)) for _ in range(times)]
-        assert reported(spark, made_up) >= 0.97
+        assert reported(spark, made_up).mean() >= 0.97
     paths = [
         "/usr/local/share/applications/mime/packages",
         "/usr/lib/x86_64-linux-gnu/perl5/ImageTools/Convert",
         "projects/energy-reports/2025/11/quarterly_Summary_v2/",
         "a/" * 50_000,
     ]
-    assert reported(spark, paths) == 0
+    assert not reported(spark, paths).any()
+
+
+def test_random_keys_of_every_alphabet_are_reported_and_words_are_not(spark):
+    r = random.Random(12)
+    lower, upper, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    alphabets = [digits, digits + "abcdef", digits + "ABCDEF", lower, upper, upper + "234567", lower + digits]
+    alphabets += [lower + upper, lower + upper + digits, lower + upper + digits + "+/", lower + upper + digits + "-_"]
+    forms = [(name, length, a) for name in ("", "AUTH=", "auth_") for length in (20, 32) for a in alphabets]
+    made_up = [name + "".join(r.choices(a, k=length)) for name, length, a in forms for _ in range(60)]
+    shares = reported(spark, made_up).reshape(len(forms), 60).mean(axis=1)
+    assert (shares >= 0.9).all() and shares.mean() >= 0.98
+    words = [
+        "default_output_directory=internationalization_settings",
+        "Geschwindigkeitsbegrenzungen",
+        "getAccountOwnerByIdentifier",
+        "123e4567-e89b-12d3-a456-426614174000",
+        "--------------------------------",
+    ]
+    assert not reported(spark, words).any()
