@@ -163,6 +163,12 @@ def as_text(spans: Column) -> Column:
     )
 
 
+def _covered(span: Column, others: Column) -> Column:
+    """True if the other spans, sorted by start, together cover all of the span."""
+    further = lambda at, s: F.when(s["start"] <= at, F.greatest(at, s["end"])).otherwise(at)
+    return F.aggregate(others, span["start"], further) >= span["end"]
+
+
 def _scanned(docs: DataFrame, text_column: str) -> DataFrame:
     """``row`` (the input row), ``base`` and ``spans`` as ``find_secrets`` returns them."""
     text = F.coalesce(text_column, F.lit(""))
@@ -175,8 +181,9 @@ def _scanned(docs: DataFrame, text_column: str) -> DataFrame:
         ).alias("base"),
         _located(text, CANDIDATE, 3, looks_random).alias("random"),
     )
-    new = F.filter("random", lambda r: ~F.exists("base", lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
-    return found.select("row", F.array_sort("base").alias("base"), F.array_sort(F.concat("base", new)).alias("spans"))
+    found = found.select("row", F.array_sort("base").alias("base"), "random")
+    new = F.filter("random", lambda r: ~_covered(r, F.col("base")))
+    return found.select("row", "base", F.array_sort(F.concat("base", new)).alias("spans"))
 
 
 def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -184,8 +191,8 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     Returns one row per input row: the id, ``base`` (spans found by pattern:
     matches of each kind from left to right without overlap) and ``spans``
-    (those and the entropy finds that overlap none of them). A span has start,
-    kind (an index into ``KINDS``) and end, in code points with the end
+    (those and the entropy finds that they do not cover completely). A span has
+    start, kind (an index into ``KINDS``) and end, in code points with the end
     exclusive. A null text counts as empty and has no spans.
     """
     found = _scanned(docs.select(id_column, text_column), text_column)

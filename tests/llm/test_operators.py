@@ -345,3 +345,11 @@ def test_random_keys_of_every_alphabet_are_reported_and_words_are_not(spark):
         "--------------------------------",
     ]
     assert not reported(spark, words).any()
+
+
+def test_secrets_joined_to_a_known_form_are_masked_whole(spark):
+    made_up = "kQ7xZp2LmV9tRb4WnC8yHd3JfG6sAe1UoI5uXw0M"
+    texts = [f"see {FAKE_KEY}/{made_up} there", f"see {'0a1b2c3d' * 4}-{made_up} there", f"see {'0a1b2c3d' * 4} there"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert [r.text for r in secret_scan.redact_secrets(df).collect()] == ["see [secret] there"] * 3
+    assert [len(r.spans) for r in secret_scan.find_secrets(df).collect()] == [2, 2, 1]
