@@ -353,3 +353,23 @@ def test_secrets_joined_to_a_known_form_are_masked_whole(spark):
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     assert [r.text for r in secret_scan.redact_secrets(df).collect()] == ["see [secret] there"] * 3
     assert [len(r.spans) for r in secret_scan.find_secrets(df).collect()] == [2, 2, 1]
+
+
+def test_mix_of_a_skewed_corpus_reaches_its_targets_or_says_so(spark, caplog):
+    text = lambda w, n: " ".join([w, "and", w + "s"] * n)
+    labelled = spark.createDataFrame([(text(w, 9), w) for w in ("cat", "dog", "owl")], "text string, domain string")
+    many = spark.createDataFrame([(i, text("dog" if i % 50 == 0 else "cat", 5 + i % 7)) for i in range(1000)], "doc_id int, text string")
+
+    def reached(targets, **bounds):
+        got = mixing.mix(many, labelled, targets, **bounds).toPandas()
+        totals = (np.stack(got.shares) * (got.n_words * got.rate).to_numpy()[:, None]).sum(axis=0)
+        return totals / totals.sum()
+
+    for least in (0.0, 1.0):
+        assert reached({"cat": 1.0, "dog": 1.0}, least_rate=least) == pytest.approx([0.5, 0.5], abs=1e-3)
+    assert not caplog.records
+    assert reached({"cat": 1.0, "dog": 1.0}, most_rate=8.0)[1] < 0.4
+    assert "dog" in caplog.text
+    caplog.clear()
+    cat, dog, owl = reached({"cat": 1.0, "dog": 1.0, "owl": 2.0}, least_rate=1.0)
+    assert cat == pytest.approx(dog, rel=0.01) and "owl" in caplog.text
