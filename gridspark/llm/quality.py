@@ -1,8 +1,9 @@
 """Quality classifier trained without labelled texts.
 
-Several rough rules judge a text from how it is written; each may abstain.
-Expectation-maximisation over their votes estimates how often each rule is right,
-and so how likely a text is bad given all votes. These likelihoods then train a
+Several rough rules judge a text from how it is written, each good or bad by its
+own measure; each may abstain. Expectation-maximisation over their votes estimates
+how often each rule is right on good and on bad texts, and so how likely a text is
+bad given all votes: a rule that the others contradict loses weight. These likelihoods then train a
 linear scorer over hashed features, which also judges texts on which the rules
 are silent or disagree.
 """
@@ -19,22 +20,31 @@ from pyspark.sql import functions as F
 from gridspark.llm import bayes
 from gridspark.llm.bytes import NOT_SPACE, Words, text_slices
 
-#: Rules by measure: the most that a plain text has, and the least that a rule calls bad.
+#: Rules by measure: the most that a rule calls good, and the least that it calls bad.
 RULES = {
     "capitals": (0.12, 0.30),
     "marks": (0.06, 0.12),
     "repeats": (0.03, 0.20),
     "tables": (0.01, 0.08),
     "runs": (0.02, 0.15),
+    "known": (0.35, 0.42),
 }
+#: Words from the start of a text among which known ones are counted; longer texts repeat more.
+FIRST_WORDS = 200
 ROUNDS = 100
-START_ACCURACY = 0.9
+#: Shares of right votes on good and on bad texts from which the estimate starts; a rule sees few kinds of bad texts.
+START_ACCURACY = (0.98, 0.3)
+START_BAD = 0.1
 #: Probability of a bad text from which it is rejected.
 LEAST_BAD = 0.5
 
 
 def measures(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The rules' measures of every text: shares of capitals, marks, repeated words, table bars, runs of marks."""
+    """The rules' measures of every text.
+
+    Shares of capitals, marks, words equal to the one before, table bars, runs of
+    marks, and words that the text's start has already used.
+    """
     edge = lambda mask: np.diff(np.concatenate([[0], np.cumsum(mask)])[bounds])
     capital = (data >= 65) & (data <= 90)
     letter = capital | (data >= 97) & (data <= 122) | (data >= 128)
@@ -46,6 +56,9 @@ def measures(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     row = np.repeat(np.arange(len(count)), count)
     same = words.hashes(data)
     again = np.flatnonzero((same[1:] == same[:-1]) & (row[1:] == row[:-1])) + 1
+    early = np.flatnonzero(np.arange(len(row)) - words.first[row] < FIRST_WORDS)
+    in_text = same[early] + row[early].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    new = np.bincount(row[early[np.unique(in_text, return_index=True)[1]]], minlength=len(count))
     letters, size, some = np.maximum(edge(letter), 1), np.maximum(np.diff(bounds), 1), np.maximum(count, 1)
     return np.stack(
         [
@@ -54,47 +67,44 @@ def measures(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
             np.bincount(row[again], minlength=len(count)) / some,
             edge(data == 124) / some,
             edge(twice) / some,
+            (np.minimum(count, FIRST_WORDS) - new) / np.minimum(some, FIRST_WORDS),
         ],
         axis=1,
     )
 
 
 def votes(values: np.ndarray) -> np.ndarray:
-    """Votes of every rule, then of the rule for plain texts: 0 abstains, 1 good, 2 bad.
-
-    A rule calls a text bad or abstains. A text is plain, and called good, if no
-    measure exceeds what good texts have.
-    """
+    """Vote of every rule on its own measure: 0 abstains, 1 good, 2 bad."""
     good, bad = (np.array([r[i] for r in RULES.values()]) for i in (0, 1))
-    return np.column_stack([np.where(values >= bad, 2, 0), (values <= good).all(axis=1)]).astype(np.int64)
+    return np.where(values >= bad, 2, np.where(values <= good, 1, 0)).astype(np.int64)
 
 
-def estimate(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """How often each rule's votes are right, by expectation-maximisation over the votes of all texts.
+def estimate(patterns: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, float]:
+    """Share of right votes of every rule on good (first row) and bad texts, and the share of bad texts.
 
-    Abstaining says nothing. A rule that no other rule ever confirms or
-    contradicts keeps the accuracy that the estimate starts from.
+    Found by expectation-maximisation over the votes of all texts. Abstaining says nothing.
     """
-    accuracy = np.full(patterns.shape[1], START_ACCURACY)
+    start = np.repeat(np.array(START_ACCURACY)[:, None], patterns.shape[1], axis=1)
+    accuracy, bad = start, START_BAD
     for _ in range(ROUNDS):
-        likely = posterior(patterns, accuracy)
-        voted = (patterns > 0) * counts[:, None]
-        right = np.where(patterns == 2, likely[:, 1:], likely[:, :1]) * voted
-        accuracy = (right.sum(axis=0) + START_ACCURACY) / (voted.sum(axis=0) + 1)
-        accuracy = np.clip(accuracy, 0.5, 0.99)
-    return accuracy
+        likely = posterior(patterns, accuracy, bad).T * counts
+        right = np.stack([likely[0] @ (patterns == 1), likely[1] @ (patterns == 2)])
+        accuracy = np.clip((right + start) / (likely @ (patterns > 0) + 1), 0.01, 0.999)
+        bad = float(np.clip(likely[1].sum() / max(counts.sum(), 1), 0.001, 0.999))
+    return accuracy, bad
 
 
-def posterior(patterns: np.ndarray, accuracy: np.ndarray) -> np.ndarray:
-    """Likelihood of good and bad for every row of votes, both alike before any vote."""
-    odds = np.log(accuracy / (1 - accuracy))
-    for_bad = ((patterns == 2) * odds).sum(axis=1) - ((patterns == 1) * odds).sum(axis=1)
-    return bayes.softmax(np.column_stack([np.zeros(len(patterns)), for_bad]))
+def posterior(patterns: np.ndarray, accuracy: np.ndarray, bad: float) -> np.ndarray:
+    """Likelihood of good and bad for every row of votes."""
+    right, wrong = np.log(accuracy), np.log(1 - accuracy)
+    says_good, says_bad = patterns == 1, patterns == 2
+    good = says_good @ right[0] + says_bad @ wrong[0] + np.log(1 - bad)
+    return bayes.softmax(np.column_stack([good, says_bad @ right[1] + says_good @ wrong[1] + np.log(bad)]))
 
 
 def train(texts: DataFrame) -> np.ndarray:
     """Weights of the scorer, fitted on all texts of the column ``text`` through the rules' votes."""
-    places = 3 ** np.arange(len(RULES) + 1)
+    places = 3 ** np.arange(len(RULES))
 
     def voted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(3 ** len(places), np.int64)
@@ -105,11 +115,11 @@ def train(texts: DataFrame) -> np.ndarray:
 
     rows = texts.mapInArrow(voted, "pattern bigint, n bigint").groupBy("pattern").agg(F.sum("n")).collect()
     patterns = np.array([r[0] for r in rows], np.int64)[:, None] // places % 3
-    accuracy = estimate(patterns, np.array([r[1] for r in rows], float))
+    accuracy, bad = estimate(patterns, np.array([r[1] for r in rows], float))
 
     def label(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         given = votes(measures(data, bounds))
-        return posterior(given, accuracy) * given.any(axis=1)[:, None]
+        return posterior(given, accuracy, bad) * given.any(axis=1)[:, None]
 
     return bayes.fit(texts, bayes.shape_features, 2, label=label)
 

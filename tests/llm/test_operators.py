@@ -373,3 +373,19 @@ def test_mix_of_a_skewed_corpus_reaches_its_targets_or_says_so(spark, caplog):
     caplog.clear()
     cat, dog, owl = reached({"cat": 1.0, "dog": 1.0, "owl": 2.0}, least_rate=1.0)
     assert cat == pytest.approx(dog, rel=0.01) and "owl" in caplog.text
+
+
+def test_a_quality_rule_that_the_others_contradict_loses_weight(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text")
+    r = random.Random(13)
+    word = lambda: "".join(r.choices("abcdefghijklmnoprstuvw", k=r.randint(5, 11)))
+    tables = [(-i, " ".join(f"{word()} {word()} {word()} |{word()}|" for _ in range(40))) for i in range(1, 401)]
+    both = docs.unionByName(spark.createDataFrame(tables, docs.schema))
+    kept = quality.judge_quality(both).where("doc_id < 0").agg(F.avg(F.col("keep").cast("int"))).first()[0]
+    assert kept > 0.95
+    rules = len(quality.RULES)
+    agreed, alone = [2, 2] + [1] * (rules - 2), [1, 1, 2] + [1] * (rules - 3)
+    patterns = np.array([[1] * rules, agreed, alone])
+    accuracy, bad = quality.estimate(patterns, np.array([700.0, 100.0, 200.0]))
+    assert accuracy[0, 2] < 0.85 < accuracy[0, :2].min()
+    assert (quality.posterior(patterns, accuracy, bad)[:, 1] > 0.5).tolist() == [False, True, False]
