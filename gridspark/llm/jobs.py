@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspark.llm import fingerprints, jaccard, lattice, licenses, mixing, pieces, quality, repeats, secret_scan, urls
+from gridspark.llm import (
+    fingerprints,
+    jaccard,
+    lattice,
+    licenses,
+    lines,
+    manifest,
+    mixing,
+    pieces,
+    quality,
+    repeats,
+    search,
+    secret_scan,
+    urls,
+)
 from gridspark.session import ship_package
 
 #: Host, path and verdict of the URL rules in force.
@@ -97,3 +111,37 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without byte strings of 400 bytes that occur more than once."""
     found = repeats.remove_repeats(corpus_table(spark, folder, "documents"))
     return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that fit every benchmark item best."""
+    return search.search(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "benchmark"))
+
+
+def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the lines that an earlier one holds, too."""
+    found = lines.drop_shared_lines(corpus_table(spark, folder, "documents"))
+    return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proof of every document, and whether the manifest still holds after some texts lost their capitals."""
+    values = ("doc_id", "source", "lang", "n_chars", "text")
+    digest = lambda text: manifest.row_digest(*[F.col(c) for c in values[:-1]], text)
+    chosen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    rows = corpus_table(spark, folder, "documents").select(
+        F.col("doc_id").alias("id"),
+        F.col("lang").alias("tree_key"),
+        digest(F.col("text")).alias("digest"),
+        F.when(chosen, digest(F.translate("text", urls.UPPER, urls.LOWER))).alias("changed"),
+    )
+    siblings = F.transform("path", lambda step: F.concat(step["left"], step["right"]))
+    return manifest.build_manifest(rows).select(
+        F.col("id").alias("doc_id"),
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        F.col("version_root").alias("folded_root"),
+        (F.col("version_root") == F.col("root")).alias("verified"),
+    )
