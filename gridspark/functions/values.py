@@ -10,8 +10,7 @@ from pyspark.sql import types as T
 
 # A valid energy text, once trimmed: digits with an optional '.' and more digits.
 KWH_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
-PARSED_ENERGY = T.DecimalType(20, 2)
-# Largest value that cleaned readings can hold, far above what the load rules accept.
+CLEAN_ENERGY = T.DecimalType(12, 2)
 LARGEST_ENERGY = Decimal("9999999999.99")
 HDD_BASE = Decimal("17.0")
 
@@ -25,23 +24,26 @@ def trimmed(text: str | Column) -> Column:
     return F.regexp_replace(col_of(text), r"^\s+|\s+$", "")
 
 
-def is_valid_kwh(text: str | Column) -> Column:
-    """True when the delivered energy text is a plain non-negative number.
+def parse_kwh(text: str | Column) -> Column:
+    """Energy as the number that the delivered text states, or NULL when the text is invalid.
 
-    Empty text, NaN, words, decimal commas and negative numbers are invalid;
-    zero is valid. A missing text is invalid too.
+    A valid text, once trimmed, is a plain non-negative number. Empty text, NaN,
+    words, decimal commas and negative numbers are invalid, as is a number too
+    long to be finite; zero is valid.
     """
-    return F.coalesce(trimmed(text).rlike(KWH_PATTERN), F.lit(False))
+    value = F.when(trimmed(text).rlike(KWH_PATTERN), trimmed(text).try_cast("double"))
+    return F.when(value < float("inf"), value)
 
 
-def parse_kwh(text: str | Column) -> Column:
-    """Energy as decimal(20,2), or NULL when the text is invalid.
+def as_energy(value: str | Column, decimals: int = 15) -> Column:
+    """A number rounded to 2 decimals, half away from zero, once it is cut to so many decimals.
 
-    A valid number above ``LARGEST_ENERGY`` counts as that, so that it is
-    rejected by the load rules and neither replaced nor too wide to carry.
+    Cleaned readings hold at most ``LARGEST_ENERGY``, far more than the load rules
+    accept. It stands for any larger number, so that this is rejected, not lost.
     """
-    value = F.coalesce(trimmed(text).try_cast(PARSED_ENERGY), F.lit(LARGEST_ENERGY).cast(PARSED_ENERGY))
-    return F.when(is_valid_kwh(text), F.least(value, F.lit(LARGEST_ENERGY).cast(PARSED_ENERGY)))
+    v = col_of(value)
+    rounded = F.round(v.try_cast(T.DecimalType(15 + decimals, decimals)), 2).try_cast(CLEAN_ENERGY)
+    return F.when(v.isNotNull(), F.coalesce(rounded, F.lit(LARGEST_ENERGY).cast(CLEAN_ENERGY)))
 
 
 def heating_degree_days(temp: str | Column, base: Decimal = HDD_BASE) -> Column:
@@ -59,17 +61,6 @@ def ratio(numerator: str | Column, denominator: str | Column) -> Column:
     return F.try_divide(col_of(numerator).cast("double"), col_of(denominator).cast("double"))
 
 
-def fits_decimal(value: str | Column, precision: int, scale: int) -> Column:
-    """True when the value, rounded to ``scale``, fits ``decimal(precision, scale)``; NULL passes."""
-    v = col_of(value)
-    return v.isNull() | v.try_cast(T.DecimalType(precision, scale)).isNotNull()
-
-
 def key_text(*cols: str | Column) -> Column:
     """Key columns as text joined by '|', dates in ISO form."""
     return F.concat_ws("|", *[col_of(c).cast("string") for c in cols])
-
-
-def round_half_away(value: str | Column, scale: int = 2) -> Column:
-    """Round a double half away from zero on its shortest decimal form."""
-    return F.round(col_of(value), scale)

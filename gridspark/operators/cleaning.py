@@ -11,11 +11,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from gridspark.functions.values import is_valid_kwh, parse_kwh
+from gridspark.functions.values import as_energy, parse_kwh
+from gridspark.operators.stats import exact_sum
 from gridspark.session import materialize
-from gridspark.sources.schemas import CLEAN_ENERGY
 
 # Imputation levels recorded for each cleaned reading.
 LEVEL_VALID = 0
@@ -23,6 +22,10 @@ LEVEL_METER = 1
 LEVEL_ZONE = 2
 LEVEL_GLOBAL = 3
 LEVEL_ZERO = 4
+# Decimals at which a mean is taken as exact, before it is rounded to 2.
+MEAN_DECIMALS = 9
+# Energy from here on is summed as floating point.
+EXACT_BELOW = 1e15
 
 
 def first_arrival(df: DataFrame, keys: Sequence[str], order: str = "seq") -> DataFrame:
@@ -36,6 +39,16 @@ def first_arrival(df: DataFrame, keys: Sequence[str], order: str = "seq") -> Dat
     return picked.select(*[F.col(c) if c in keys else F.col(f"_first.{c}").alias(c) for c in df.columns])
 
 
+def energy_sum(value: str) -> Column:
+    """Sum of delivered energy; exact for up to 6 decimals, whatever the partitioning.
+
+    Numbers too large for a decimal are valid, too, and are added as they are.
+    """
+    v = F.col(value)
+    usual = exact_sum(F.when(v < EXACT_BELOW, v)).cast("double")
+    return F.coalesce(usual, F.lit(0.0)) + F.coalesce(F.sum(F.when(v >= EXACT_BELOW, v)), F.lit(0.0))
+
+
 def imputation_fills(kept: DataFrame, value: str = "value", meter: str = "meter_id", zone: str = "zone",
                      batch: Sequence[str] = ()) -> DataFrame:
     """Fill value for the missing values of each (meter, zone) pair.
@@ -48,11 +61,11 @@ def imputation_fills(kept: DataFrame, value: str = "value", meter: str = "meter_
 
     Valid rows are only aggregated (combined map side): per meter, per zone
     and overall. The cascade itself runs on the small table of (meter, zone)
-    pairs that have missing values. Energy is summed in integer cents, so the
-    meter-level fill is rounded exactly (half away from zero).
+    pairs that have missing values. Means are taken from the delivered numbers;
+    only the fill itself is rounded, half away from zero.
     """
     batch = list(batch)
-    cents = (F.col(value) * 100).cast("long")
+    energy = energy_sum(value)
     valid = kept.where(F.col(value).isNotNull())
     missing = materialize(
         kept.where(F.col(value).isNull()).groupBy(*batch, meter, zone).agg(F.count(F.lit(1)).alias("pair_missing"))
@@ -61,20 +74,19 @@ def imputation_fills(kept: DataFrame, value: str = "value", meter: str = "meter_
     meter_totals = (
         valid.join(wanted_meters, [*batch, meter], "left_semi")
         .groupBy(*batch, meter)
-        .agg(F.sum(cents).alias("meter_sum"), F.count(F.lit(1)).alias("meter_valid"))
+        .agg(energy.alias("meter_sum"), F.count(F.lit(1)).alias("meter_valid"))
     )
     zone_totals = (
         valid.where(F.col(zone).isNotNull())
         .groupBy(*batch, zone)
-        .agg(F.sum(cents).alias("zone_sum"), F.count(F.lit(1)).alias("zone_valid"))
+        .agg(energy.alias("zone_sum"), F.count(F.lit(1)).alias("zone_valid"))
     )
-    all_totals = valid.groupBy(*batch).agg(F.sum(cents).alias("all_sum"), F.count(F.lit(1)).alias("all_valid"))
+    all_totals = valid.groupBy(*batch).agg(energy.alias("all_sum"), F.count(F.lit(1)).alias("all_valid"))
 
     p1 = missing.join(meter_totals, [*batch, meter], "left").withColumns(
         {
             "has_m": F.coalesce(F.col("meter_valid"), F.lit(0)) > 0,
-            "mean_m": F.try_divide(F.col("meter_sum").cast("double"), F.col("meter_valid").cast("double")),
-            "fill_m": F.floor((2 * F.col("meter_sum") + F.col("meter_valid")) / (2 * F.col("meter_valid"))),
+            "mean_m": F.try_divide(F.col("meter_sum"), F.col("meter_valid").cast("double")),
         }
     ).withColumns(
         {
@@ -90,7 +102,7 @@ def imputation_fills(kept: DataFrame, value: str = "value", meter: str = "meter_
         *batch,
         zone,
         F.try_divide(
-            F.coalesce(F.col("zone_sum"), F.lit(0)).cast("double") + F.col("za"),
+            F.coalesce(F.col("zone_sum"), F.lit(0.0)) + F.col("za"),
             (F.coalesce(F.col("zone_valid"), F.lit(0)) + F.col("zn")).cast("double"),
         ).alias("mean_z"),
     )
@@ -108,7 +120,7 @@ def imputation_fills(kept: DataFrame, value: str = "value", meter: str = "meter_
     overall = (fills_total.join(all_totals, batch, "left") if batch else fills_total.crossJoin(all_totals)).select(
         *batch,
         F.try_divide(
-            F.coalesce(F.col("all_sum"), F.lit(0)).cast("double") + F.col("ga"),
+            F.coalesce(F.col("all_sum"), F.lit(0.0)) + F.col("ga"),
             (F.coalesce(F.col("all_valid"), F.lit(0)) + F.col("gn")).cast("double"),
         ).alias("mean_g"),
     )
@@ -119,17 +131,16 @@ def imputation_fills(kept: DataFrame, value: str = "value", meter: str = "meter_
         .when(F.col("mean_g").isNotNull(), LEVEL_GLOBAL)
         .otherwise(LEVEL_ZERO)
     )
-    fill_cents = (
-        F.when(F.col("has_m"), F.col("fill_m").cast("double"))
-        .when(F.col("use_z"), F.round(F.col("mean_z"), 0))
-        .when(F.col("mean_g").isNotNull(), F.round(F.col("mean_g"), 0))
-        .otherwise(0.0)
+    fill = (
+        F.when(F.col("has_m"), F.col("mean_m"))
+        .when(F.col("use_z"), F.col("mean_z"))
+        .otherwise(F.coalesce("mean_g", F.lit(0.0)))
     )
     return p3.select(
         *batch,
         meter,
         zone,
-        (fill_cents.cast(T.DecimalType(20, 0)) / 100).cast(CLEAN_ENERGY).alias("fill"),
+        as_energy(fill, MEAN_DECIMALS).alias("fill"),
         level.alias("level"),
     )
 
@@ -144,7 +155,7 @@ def impute_hierarchical(kept: DataFrame, value: str = "value", meter: str = "met
     batch = list(batch)
     fills = imputation_fills(kept, value, meter, zone, batch)
     valid = kept.where(F.col(value).isNotNull()).withColumns(
-        {value: F.col(value).cast(CLEAN_ENERGY), "imputed": F.lit(False), "level": F.lit(LEVEL_VALID)}
+        {value: as_energy(value), "imputed": F.lit(False), "level": F.lit(LEVEL_VALID)}
     )
     f = fills.select(*[F.col(b).alias(f"_b_{b}") for b in batch], F.col(meter).alias("_m"), F.col(zone).alias("_z"),
                      "fill", "level")
@@ -182,35 +193,3 @@ def clean_daily_readings(raw: DataFrame) -> DataFrame:
     over this batch only. Values have 2 decimals.
     """
     return clean_readings_with_levels(raw).select("meter_id", "date", "kwh", "zone", "imputed")
-
-
-def new_rows_only(incoming: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``incoming`` whose key is not in ``existing``; insert-only semantics."""
-    return incoming.join(existing.select(*keys).distinct(), list(keys), "left_anti")
-
-
-def impute_median(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Fill NULLs of each column with its exact (interpolated) median over all rows.
-
-    Returns the filled frame and the one-row frame of medians used, so that a
-    released model can reuse them. The medians are computed by one aggregation
-    and attached with a broadcast of that single row.
-    """
-    medians = df.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in cols])
-    m = medians.select(*[F.col(c).alias(f"_med_{c}") for c in cols])
-    filled = df.crossJoin(F.broadcast(m)).withColumns(
-        {c: F.coalesce(F.col(c).cast("double"), F.col(f"_med_{c}")) for c in cols}
-    ).drop(*[f"_med_{c}" for c in cols])
-    return filled, medians
-
-
-def fill_with(df: DataFrame, medians: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Fill NULLs with saved fill values (one row, one column per feature)."""
-    m = medians.select(*[F.col(c).cast("double").alias(f"_med_{c}") for c in cols])
-    return df.crossJoin(F.broadcast(m)).withColumns(
-        {c: F.coalesce(F.col(c).cast("double"), F.col(f"_med_{c}")) for c in cols}
-    ).drop(*[f"_med_{c}" for c in cols])
-
-
-def invalid_kwh(text: str | Column) -> Column:
-    return ~is_valid_kwh(text)

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridspark.functions.values import trimmed
+from gridspark.functions.values import as_energy, parse_kwh, trimmed
+from gridspark.sources.schemas import ENERGY
+
+LARGEST_STORED = 999999.99
 
 
 def late_corrections(daily_readings: DataFrame) -> DataFrame:
@@ -32,3 +35,27 @@ def late_corrections(daily_readings: DataFrame) -> DataFrame:
         "first_seq",
         F.datediff("delivered_on", "date").cast("int").alias("days_late"),
     )
+
+
+def restated_readings(stored: DataFrame, daily_readings: DataFrame) -> DataFrame:
+    """Stored readings with the value that the last valid delivered row of their key states.
+
+    A later valid value replaces an estimate or an earlier value; an invalid or
+    too large one replaces nothing. Adds ``stored_kwh`` (before), ``source_seq`` (of
+    the row used, null if the stored value stays) and ``changed``. The delivered
+    rows of a key are reduced to the last one before they are shuffled.
+    """
+    value = as_energy(parse_kwh("kwh"))
+    latest = (
+        daily_readings.select("meter_id", "date", "seq", value.alias("value"))
+        .where(F.col("value") <= LARGEST_STORED)
+        .groupBy("meter_id", "date")
+        .agg(F.max(F.struct("seq", "value")).alias("latest"))
+    )
+    rows = stored.withColumnRenamed("kwh", "stored_kwh").join(latest, ["meter_id", "date"], "left")
+    kwh = F.coalesce(F.col("latest.value").cast(ENERGY), F.col("stored_kwh"))
+    others = [c for c in stored.columns if c not in ("meter_id", "date", "kwh")]
+    return rows.select(
+        "meter_id", "date", kwh.alias("kwh"), "stored_kwh", *others, F.col("latest.seq").alias("source_seq"),
+        (~kwh.eqNullSafe(F.col("stored_kwh"))).alias("changed"),
+    )

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridspark.functions.calendar import calendar_features
 from gridspark.operators.metrics import forecast_errors
 from gridspark.session import ship_package
 
@@ -208,3 +209,42 @@ def zone_forecasts(zone_frame: DataFrame, cutoff: dt.date = CUTOFF, min_train: i
     train, test = split(zone_frame, cutoff)
     model = ols_fit(train, FEATURES, by=["zone"]).where(F.col("n_train") >= min_train)
     return ols_predict(test, model, FEATURES, ["zone"]).select("zone", "date", "mwh", "forecast")
+
+
+def next_day_forecast(analytic: DataFrame, frame: DataFrame, daily: DataFrame, weather: DataFrame, as_of: dt.date) -> DataFrame:
+    """Demand of the day after ``as_of`` from a linear model of all days up to it, with its features.
+
+    ``frame`` and ``daily`` are the forecast frame and the daily demand; their later
+    rows play no part. The target day's stored weather stands in for a weather
+    forecast, each zone weighted by its analytic rows on the last day with demand. No
+    row comes back if there is nothing to fit or no weighted zone has a temperature.
+    """
+    target = as_of + dt.timedelta(days=1)
+    known = daily.where(F.col("date") <= F.lit(as_of))
+    last = known.orderBy(F.col("date").desc()).limit(7).agg(
+        F.array_sort(F.collect_list(F.struct("date", "mwh"))).alias("days")
+    )
+    mwh = F.transform("days", lambda d: d["mwh"])
+    lags = last.where(F.size("days") == 7).select(
+        F.element_at("days", -1)["date"].alias("last_day"),
+        F.element_at(mwh, -1).alias("lag1"),
+        F.element_at(mwh, 1).alias("lag7"),
+        (F.aggregate(mwh, F.lit(0.0), lambda a, b: a + b) / 7).alias("roll7"),
+    )
+    zones = (
+        analytic.join(F.broadcast(lags.select(F.col("last_day").alias("date"))), "date")
+        .where(F.col("zone").isNotNull())
+        .groupBy("zone")
+        .agg(F.count("*").alias("rows"))
+    )
+    mean = lambda c: F.sum(F.col(c).cast("double") * F.col("rows")) / F.sum("rows")
+    observed = (
+        weather.where((F.col("date") == F.lit(target)) & F.col("temp_mean").isNotNull())
+        .join(zones, "zone")
+        .agg(mean("temp_mean").alias("temp"), mean("hdd").alias("hdd"))
+        .where("temp is not null")
+    )
+    day = calendar_features(lags.crossJoin(observed).withColumn("date", F.lit(target)))
+    day = day.withColumns({"weekend": F.col("weekend").cast("int")})
+    model = ols_fit(frame.where(F.col("date") <= F.lit(as_of)), FEATURES)
+    return ols_predict(day, model, out="forecast_mwh").select("date", "forecast_mwh", *FEATURES)

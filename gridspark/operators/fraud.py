@@ -24,6 +24,8 @@ from gridspark.session import materialize
 SEED = 42
 FOLDS = 5
 FOREST_TREES = 300
+# Most meters that a model is fitted on; all meters are scored.
+TRAINING_METERS = 200_000
 # Deepest tree MLlib grows; with one row per meter it rarely binds.
 FOREST_MAX_DEPTH = 30
 FOREST_MAX_BINS = 128
@@ -132,8 +134,24 @@ def without_summary(model: PipelineModel) -> PipelineModel:
     return model.copy()
 
 
+def training_sample(df: DataFrame, label: str = "is_fraud", key: str = "meter_id", most: int = TRAINING_METERS) -> DataFrame:
+    """At most about ``most`` rows to fit a model on; all rows where they are fewer.
+
+    Either label may fill half of the sample. Its rows are chosen by a seeded hash of
+    their key, so the same meters are chosen in every run.
+    """
+    sizes = {row[label]: row["count"] for row in df.groupBy(label).count().collect()}
+    if sum(sizes.values()) <= most:
+        return df
+    room = max(most // 2, most - min(sizes.values())) if len(sizes) > 1 else most
+    share = F.lit(0.0)
+    for value, size in sizes.items():
+        share = F.when(F.col(label).eqNullSafe(F.lit(value)), min(1.0, room / size)).otherwise(share)
+    return df.where(F.pmod(F.xxhash64(F.lit(SEED), F.col(key)), F.lit(1 << 20)) < share * (1 << 20))
+
+
 def _training_frame(df: DataFrame, label: str) -> DataFrame:
-    return balanced_weights(df.withColumn("label", F.col(label).cast("double")), label)
+    return balanced_weights(training_sample(df, label).withColumn("label", F.col(label).cast("double")), label)
 
 
 def fit_forest(df: DataFrame, cols: Sequence[str] = SUPERVISED_FEATURES, trees: int = FOREST_TREES, seed: int = SEED,

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridspark.operators.ranking import sorted_positions
 from gridspark.sources.schemas import VALID_ZONES
 from gridspark.sources.store import PARTITION_COLUMN, Store
 
@@ -57,20 +58,38 @@ def stored_readings_by_zone_dates(store: Store, zone: str | None = None, start=N
     return filter_zone_dates(df.drop(PARTITION_COLUMN), zone, s, e)
 
 
+def check_page(skip: int, limit: int) -> None:
+    """Raises ``ValueError`` for a page that can't be asked for."""
+    if not isinstance(skip, int) or skip < 0:
+        raise ValueError("skip must be >= 0")
+    if not isinstance(limit, int) or not 1 <= limit <= MAX_PAGE:
+        raise ValueError(f"limit must be between 1 and {MAX_PAGE}")
+
+
+def with_positions(df: DataFrame, order: list[str], path: str) -> DataFrame:
+    """All rows in a total order with their 1-based ``position``; ``path`` takes the sorted rows."""
+    return sorted_positions(df.sparkSession, df, [F.col(c) for c in order], path).select("position", *df.columns)
+
+
+def page_of(positions: DataFrame, skip: int, limit: int) -> DataFrame:
+    """One page of a table that was written with its positions.
+
+    Its files and row groups cover ranges of positions, so that a page at any depth
+    reads only its own range.
+    """
+    check_page(skip, limit)
+    return positions.where(F.col("position").between(skip + 1, skip + limit)).orderBy("position")
+
+
 def paginate(df: DataFrame, order: list[str], skip: int = 0, limit: int = 100) -> DataFrame:
-    """One page of rows in a total order, with a 1-based ``position``.
+    """One page of filtered rows in a total order, with a 1-based ``position``.
 
     The page is cut with ``offset`` and ``limit`` after a sort on ``order``,
     which Spark runs as a distributed top-k; no row number over the whole table
-    is computed.
+    is computed. Pages of whole tables come from :func:`page_of`.
     """
-    if not isinstance(skip, int) or skip < 0:
-        raise ValueError("skip must be >= 0")
-    if not isinstance(limit, int) or not 1 <= limit <= MAX_PAGE:
-        raise ValueError(f"limit must be between 1 and {MAX_PAGE}")
+    check_page(skip, limit)
     page = df.orderBy(*order).offset(skip).limit(limit)
-    from pyspark.sql import Window
-
     w = Window.orderBy(*order)
     return page.withColumn("position", (F.row_number().over(w) + skip).cast("long")).select(
         "position", *df.columns

@@ -10,10 +10,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridspark.functions.values import key_text
+from gridspark.functions.values import key_text, parse_kwh
 from gridspark.sources.schemas import (
     CUSTOMER_TYPES,
     EXPORT_REQUIRED,
@@ -290,23 +290,73 @@ def export_contract_violations(customers: DataFrame, meters: DataFrame, weather:
     )
 
 
-def meter_expected_days(
-    meters: DataFrame, readings: DataFrame, terminations: DataFrame, period_start: dt.date, period_end: dt.date
-) -> DataFrame:
-    """Days that every meter should have reported in a period, beside the days stored.
+def supply_periods(meters: DataFrame, terminations: DataFrame, period_start: dt.date, period_end: dt.date) -> DataFrame:
+    """``first_day`` and ``last_day`` of supply of every meter within a period.
 
     Supply runs from installation to the day that the meter's latest log entry
-    names; an entry without a day cancels the termination. Meters without
-    readings are listed too.
+    names; an entry without a day cancels the termination.
     """
     ends = terminations.groupBy("meter_id").agg(
         F.max(F.struct("termination_id", "last_supply_day")).getField("last_supply_day").alias("end")
     )
-    supply = meters.join(ends, "meter_id", "left").select(
+    return meters.join(ends, "meter_id", "left").select(
         "meter_id",
         F.greatest("installed_on", F.lit(period_start)).alias("first_day"),
         F.least("end", F.lit(period_end)).alias("last_day"),
     )
+
+
+def daily_availability(
+    spark: SparkSession, daily_readings: DataFrame, supply: DataFrame, period_start: dt.date, period_end: dt.date
+) -> DataFrame:
+    """Per day: meters expected to report, and how many did so by the next day, later or never.
+
+    Expected meters are counted by events - one more on a meter's first day, one
+    less after its last - and a running sum over the days, so no row per meter and
+    day is made. Delivered rows of a meter and day are reduced to the first usable
+    one before they are shuffled.
+    """
+    active = supply.where("first_day <= last_day")
+    events = active.select(F.col("first_day").alias("date"), F.lit(1).alias("change")).unionByName(
+        active.select(F.date_add("last_day", 1).alias("date"), F.lit(-1).alias("change"))
+    )
+    days = spark.range((period_end - period_start).days + 1).select(
+        F.date_add(F.lit(period_start), F.col("id").cast("int")).alias("date")
+    )
+    # One row per day of the period, whatever the size of the fleet.
+    so_far = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    changes = events.groupBy("date").agg(F.sum("change").alias("change"))
+    expected = days.join(changes, "date", "left").select(
+        "date", F.sum(F.coalesce("change", F.lit(0))).over(so_far).alias("n_expected")
+    )
+    usable = (
+        daily_readings.where(parse_kwh("kwh").isNotNull())
+        .groupBy("meter_id", "date")
+        .agg(F.min("delivered_on").alias("delivered_on"))
+        .join(active, "meter_id")
+        .where(F.col("date").between(F.col("first_day"), F.col("last_day")))
+    )
+    in_time = F.col("delivered_on") <= F.date_add("date", 1)
+    arrived = usable.groupBy("date").agg(F.count_if(in_time).alias("in_time"), F.count("*").alias("arrived"))
+    n_next_day, n_arrived = (F.coalesce(c, F.lit(0)) for c in ("in_time", "arrived"))
+    return expected.join(arrived, "date", "left").select(
+        "date",
+        "n_expected",
+        n_next_day.alias("n_next_day"),
+        (n_arrived - n_next_day).alias("n_late"),
+        (F.col("n_expected") - n_arrived).alias("n_missing"),
+        F.try_divide(n_next_day, F.col("n_expected")).alias("share_next_day"),
+    )
+
+
+def meter_expected_days(
+    meters: DataFrame, readings: DataFrame, terminations: DataFrame, period_start: dt.date, period_end: dt.date
+) -> DataFrame:
+    """Days that every meter should have reported in a period, beside the days stored.
+
+    Meters without readings are listed too.
+    """
+    supply = supply_periods(meters, terminations, period_start, period_end)
     expected = F.greatest(F.date_diff("last_day", "first_day") + 1, F.lit(0)).cast("long")
     return (
         supply.join(readings.select("meter_id", "date"), "meter_id", "left")

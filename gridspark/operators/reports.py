@@ -13,6 +13,9 @@ from gridspark.functions.calendar import SUMMER_MONTHS, WINTER_MONTHS, season, w
 from gridspark.operators.marts import complete_months, enrich_hourly
 from gridspark.operators.stats import exact_mean, exact_median, exact_sum, ranked
 
+# Relative difference of daily figures that comes from rounding alone.
+CONSTANT_WITHIN = 1e-9
+
 
 def with_energy(analytic: DataFrame) -> DataFrame:
     return analytic.where(F.col("kwh").isNotNull())
@@ -48,7 +51,10 @@ def winter_summer_uplift(monthly: DataFrame) -> DataFrame:
 
 
 def cold_sensitivity(analytic: DataFrame, min_days: int = 11) -> DataFrame:
-    """Per heating type: Pearson correlation of daily total energy with daily mean degree-days."""
+    """Per heating type: Pearson correlation of daily total energy with daily mean degree-days.
+
+    Null when either series is constant, but for rounding in the daily means.
+    """
     daily = (
         with_energy(analytic)
         .where(F.col("heating_type").isNotNull())
@@ -60,11 +66,12 @@ def cold_sensitivity(analytic: DataFrame, min_days: int = 11) -> DataFrame:
         F.covar_samp("total_kwh", "hdd").alias("_cov"),
         F.stddev_samp("total_kwh").alias("_sx"),
         F.stddev_samp("hdd").alias("_sy"),
+        *[(F.max(c) - F.min(c) > CONSTANT_WITHIN * F.max(F.abs(c))).alias(f"_{c}_varies") for c in ("total_kwh", "hdd")],
     )
     return per_type.where(F.col("n_days") >= min_days).select(
         "heating_type",
         "n_days",
-        F.when((F.col("_sx") > 0) & (F.col("_sy") > 0), F.col("_cov") / (F.col("_sx") * F.col("_sy"))).alias(
+        F.when(F.col("_total_kwh_varies") & F.col("_hdd_varies"), F.col("_cov") / (F.col("_sx") * F.col("_sy"))).alias(
             "correlation"
         ),
     )

@@ -9,11 +9,11 @@ kept AS (
 parsed AS (
   SELECT *,
     CASE WHEN regexp_full_match(regexp_replace(raw_kwh, '^\s+|\s+$', '', 'g'), '[0-9]+(\.[0-9]+)?')
-         THEN CAST(regexp_replace(raw_kwh, '^\s+|\s+$', '', 'g') AS DECIMAL(20,2)) END AS value
+         THEN CAST(regexp_replace(raw_kwh, '^\s+|\s+$', '', 'g') AS DECIMAL(28,9)) END AS value
   FROM kept
 ),
 pairs AS (
-  SELECT meter_id, zone, sum(CAST(value * 100 AS BIGINT)) AS pair_sum, count(value) AS pair_valid,
+  SELECT meter_id, zone, sum(value) AS pair_sum, count(value) AS pair_valid,
          count(*) FILTER (WHERE value IS NULL) AS pair_missing
   FROM parsed GROUP BY meter_id, zone
 ),
@@ -22,8 +22,7 @@ meter_totals AS (
 ),
 level_meter AS (
   SELECT p.*, m.meter_valid > 0 AS has_m,
-    CASE WHEN m.meter_valid > 0 THEN CAST(m.meter_sum AS DOUBLE) / CAST(m.meter_valid AS DOUBLE) END AS mean_m,
-    CASE WHEN m.meter_valid > 0 THEN (2 * m.meter_sum + m.meter_valid) // (2 * m.meter_valid) END AS fill_m
+    CASE WHEN m.meter_valid > 0 THEN CAST(m.meter_sum AS DOUBLE) / CAST(m.meter_valid AS DOUBLE) END AS mean_m
   FROM pairs p JOIN meter_totals m USING (meter_id)
 ),
 after_meter AS (
@@ -46,16 +45,14 @@ overall_mean AS (
 ),
 fills AS (
   SELECT meter_id, zone,
-    CAST(CAST(CASE WHEN has_m THEN CAST(fill_m AS DOUBLE)
-                   WHEN use_z THEN round(mean_z, 0)
-                   WHEN mean_g IS NOT NULL THEN round(mean_g, 0)
-                   ELSE 0 END AS DECIMAL(20,0)) * 0.01 AS DECIMAL(12,2)) AS fill,
+    CAST(round(CAST(CASE WHEN has_m THEN mean_m WHEN use_z THEN mean_z ELSE coalesce(mean_g, 0) END AS DECIMAL(28,9)), 2)
+         AS DECIMAL(12,2)) AS fill,
     CASE WHEN has_m THEN 1 WHEN use_z THEN 2 WHEN mean_g IS NOT NULL THEN 3 ELSE 4 END AS level
   FROM after_zone, overall_mean
   WHERE pair_missing > 0
 ),
 cleaned_readings AS (
-  SELECT meter_id, date, CAST(value AS DECIMAL(12,2)) AS kwh, zone, FALSE AS imputed, 0 AS level,
+  SELECT meter_id, date, CAST(round(value, 2) AS DECIMAL(12,2)) AS kwh, zone, FALSE AS imputed, 0 AS level,
          raw_kwh, delivered_on, seq
   FROM parsed WHERE value IS NOT NULL
   UNION ALL
@@ -143,6 +140,9 @@ reading_checked AS (
 stored_readings AS (
   SELECT meter_id, date, CAST(kwh AS DECIMAL(8,2)) AS kwh, zone FROM reading_checked WHERE accepted
 ),
+measured_readings AS (
+  SELECT meter_id, date, CAST(kwh AS DECIMAL(8,2)) AS kwh, zone FROM reading_checked WHERE accepted AND NOT imputed
+),
 -- The analytic table: stored readings with meter, customer and same-zone weather attributes.
 analytic AS (
   SELECT r.meter_id, r.date, CAST(r.kwh AS DOUBLE) AS kwh, r.zone, m.customer_type, m.heating_type,

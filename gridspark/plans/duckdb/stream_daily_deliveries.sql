@@ -6,7 +6,7 @@ WITH d_kept AS (
 d_parsed AS (
   SELECT *,
     CASE WHEN regexp_full_match(regexp_replace(raw_kwh, '^\s+|\s+$', '', 'g'), '[0-9]+(\.[0-9]+)?')
-         THEN CAST(regexp_replace(raw_kwh, '^\s+|\s+$', '', 'g') AS DECIMAL(20,2)) END AS value
+         THEN CAST(regexp_replace(raw_kwh, '^\s+|\s+$', '', 'g') AS DECIMAL(28,9)) END AS value
   FROM d_kept
 ),
 d_missing AS (
@@ -14,21 +14,20 @@ d_missing AS (
   GROUP BY delivered_on, meter_id, zone
 ),
 d_meter_totals AS (
-  SELECT delivered_on, meter_id, sum(CAST(value * 100 AS BIGINT)) AS meter_sum, count(*) AS meter_valid
+  SELECT delivered_on, meter_id, sum(value) AS meter_sum, count(*) AS meter_valid
   FROM d_parsed WHERE value IS NOT NULL GROUP BY delivered_on, meter_id
 ),
 d_zone_totals AS (
-  SELECT delivered_on, zone, sum(CAST(value * 100 AS BIGINT)) AS zone_sum, count(*) AS zone_valid
+  SELECT delivered_on, zone, sum(value) AS zone_sum, count(*) AS zone_valid
   FROM d_parsed WHERE value IS NOT NULL AND zone IS NOT NULL GROUP BY delivered_on, zone
 ),
 d_all_totals AS (
-  SELECT delivered_on, sum(CAST(value * 100 AS BIGINT)) AS all_sum, count(*) AS all_valid
+  SELECT delivered_on, sum(value) AS all_sum, count(*) AS all_valid
   FROM d_parsed WHERE value IS NOT NULL GROUP BY delivered_on
 ),
 d_level_meter AS (
   SELECT p.*, coalesce(m.meter_valid, 0) > 0 AS has_m,
-    CASE WHEN m.meter_valid > 0 THEN CAST(m.meter_sum AS DOUBLE) / m.meter_valid END AS mean_m,
-    CASE WHEN m.meter_valid > 0 THEN (2 * m.meter_sum + m.meter_valid) // (2 * m.meter_valid) END AS fill_m
+    CASE WHEN m.meter_valid > 0 THEN CAST(m.meter_sum AS DOUBLE) / m.meter_valid END AS mean_m
   FROM d_missing p LEFT JOIN d_meter_totals m ON p.delivered_on = m.delivered_on AND p.meter_id = m.meter_id
 ),
 d_after_meter AS (
@@ -59,14 +58,12 @@ d_overall AS (
 ),
 d_fills AS (
   SELECT a.delivered_on, a.meter_id, a.zone,
-    CAST(CAST(CASE WHEN a.has_m THEN CAST(a.fill_m AS DOUBLE)
-                   WHEN a.use_z THEN round(a.mean_z, 0)
-                   WHEN o.mean_g IS NOT NULL THEN round(o.mean_g, 0)
-                   ELSE 0 END AS DECIMAL(20,0)) * 0.01 AS DECIMAL(12,2)) AS fill
+    CAST(round(CAST(CASE WHEN a.has_m THEN a.mean_m WHEN a.use_z THEN a.mean_z ELSE coalesce(o.mean_g, 0) END AS DECIMAL(28,9)), 2)
+         AS DECIMAL(12,2)) AS fill
   FROM d_after_zone a JOIN d_overall o ON a.delivered_on = o.delivered_on
 ),
 d_cleaned AS (
-  SELECT meter_id, date, CAST(value AS DECIMAL(12,2)) AS kwh, zone, delivered_on FROM d_parsed WHERE value IS NOT NULL
+  SELECT meter_id, date, CAST(round(value, 2) AS DECIMAL(12,2)) AS kwh, zone, delivered_on FROM d_parsed WHERE value IS NOT NULL
   UNION ALL
   SELECT p.meter_id, p.date, f.fill, p.zone, p.delivered_on
   FROM d_parsed p LEFT JOIN d_fills f

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from gridspark.functions.values import heating_degree_days
 from gridspark.operators.cleaning import clean_readings_with_levels, first_arrival
+from gridspark.operators.corrections import restated_readings
 from gridspark.operators.quality import (
     broken,
     customer_load_rules,
@@ -30,6 +31,7 @@ from gridspark.operators.quality import (
     weather_load_rules,
 )
 from gridspark.sources.schemas import DELIVERED, KEYS, STORED, TEMPERATURE
+from gridspark.sources.sinks import written
 from gridspark.sources.store import Store
 
 REPORT_SCHEMA = T.StructType(
@@ -79,11 +81,12 @@ def _stored_flag(df: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame
 
 
 def _finish(spark: SparkSession, store: Store, table: str, report_name: str, classified: DataFrame,
-            observation: Observation, columns: list[str]) -> LoadResult:
+            observation: Observation, columns: list[str], details: tuple[str, ...] = ()) -> LoadResult:
     """Stage the classification, quarantine rejects, append new rows and count.
 
     The counts per status are observed while the staging copy is written, so
-    no extra pass over the classified rows is needed.
+    no extra pass over the classified rows is needed. ``details`` are further
+    columns that go to the store and the quarantine but aren't part of the result.
     """
     run_id = uuid.uuid4().hex[:12]
     staging = store.staging_path(table, run_id)
@@ -99,17 +102,17 @@ def _finish(spark: SparkSession, store: Store, table: str, report_name: str, cla
     n_new, n_rejected, n_skipped = counts[STATUS_NEW], counts[STATUS_REJECTED], counts[STATUS_SKIPPED]
     if n_rejected:
         rejected = staged.where(F.col("_status") == STATUS_REJECTED)
-        store.quarantine(table, rejected.select(*columns, F.col("_rules").alias("rules")), run_id)
-    new = staged.where(F.col("_status") == STATUS_NEW).select(*columns)
+        store.quarantine(table, rejected.select(*columns, *details, F.col("_rules").alias("rules")), run_id)
+    new = staged.where(F.col("_status") == STATUS_NEW)
     if n_new:
-        store.append(table, new)
+        store.append(table, new.select(*columns, *details))
     kept = n_new + n_rejected + n_skipped
-    return LoadResult(report_name, rows_read, rows_read - kept, n_rejected, n_skipped, n_new, new, staged)
+    return LoadResult(report_name, rows_read, rows_read - kept, n_rejected, n_skipped, n_new, new.select(*columns), staged)
 
 
-def _observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+def _observed(df: DataFrame, name: str, *more: F.Column) -> tuple[DataFrame, Observation]:
     obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias("rows_read")), obs
+    return df.observe(obs, F.count(F.lit(1)).alias("rows_read"), *more), obs
 
 
 def load_customers(spark: SparkSession, store: Store, delivered: DataFrame) -> LoadResult:
@@ -166,22 +169,18 @@ def load_weather(spark: SparkSession, store: Store, delivered: DataFrame) -> Loa
     return _finish(spark, store, "weather", "weather", classified, obs, stored_cols)
 
 
-def classify_readings(store: Store, batch: DataFrame, cleaned: DataFrame | None = None) -> DataFrame:
-    """Clean a batch of delivered readings and classify each kept row.
+def classify_readings(store: Store, cleaned: DataFrame, months: list) -> DataFrame:
+    """Classify each row of a batch of delivered readings that was cleaned with its levels.
 
-    Means for imputation come from this batch only (``cleaned``, when given,
-    must be that batch already cleaned with its levels). The stored keys
-    compared with are restricted to the months the batch touches, so the anti
-    join prunes the store's month folders.
+    The stored keys compared with are restricted to the months the batch
+    touches, so the anti join prunes the store's month folders.
     """
-    cleaned = clean_readings_with_levels(batch) if cleaned is None else cleaned
     meters = store.read("meters").select("meter_id").distinct().withColumn("_meter_known", F.lit(True))
     checked = (
         cleaned.join(meters, "meter_id", "left")
         .withColumn("_meter_known", F.coalesce(F.col("_meter_known"), F.lit(False)))
         .withColumn("_rules", broken(reading_load_rules()))
     )
-    months = [r[0] for r in batch.select(F.trunc("date", "month")).distinct().collect()]
     stored = store.readings_in_months(months)
     return (
         _stored_flag(checked, stored, list(KEYS["readings"]))
@@ -190,12 +189,18 @@ def classify_readings(store: Store, batch: DataFrame, cleaned: DataFrame | None
     )
 
 
-def load_daily_readings(spark: SparkSession, store: Store, delivered: DataFrame) -> LoadResult:
-    """Clean one delivered batch, validate it and append readings whose (meter_id, date) is new."""
-    raw, obs = _observed(delivered.select(*[f.name for f in DELIVERED["daily_readings"].fields]), "daily_readings")
-    classified = classify_readings(store, raw)
+def load_daily_readings(spark: SparkSession, store: Store, delivered: DataFrame, load: int | None = None) -> LoadResult:
+    """Clean one delivered batch, validate it and append readings whose (meter_id, date) is new.
+
+    Means for imputation come from this batch only.
+    """
+    columns = [f.name for f in DELIVERED["daily_readings"].fields]
+    months = F.collect_set(F.trunc("date", "month")).alias("months")
+    raw, obs = _observed(delivered.select(*columns), "daily_readings", months)
+    cleaned = clean_readings_with_levels(raw)
+    classified = classify_readings(store, cleaned, obs.get["months"]).withColumn("load", F.lit(load))
     result = _finish(spark, store, "readings", "daily_readings", classified, obs,
-                     ["meter_id", "date", "kwh", "zone"])
+                     ["meter_id", "date", "kwh", "zone"], ("imputed", "load", "raw_kwh"))
     result.appended = result.appended.withColumn("kwh", F.col("kwh").cast(STORED["readings"]["kwh"].dataType))
     return result
 
@@ -212,17 +217,20 @@ def nightly_ingest(spark: SparkSession, store: Store, inputs: dict[str, DataFram
         ("weather", load_weather),
         ("daily_readings", load_daily_readings),
     )
+    number = store.next_load()
     rows = []
     for name, load in steps:
-        rows.append(load(spark, store, inputs[name]).report_row())
+        more = {"load": number} if name == "daily_readings" else {}
+        rows.append(load(spark, store, inputs[name], **more).report_row())
     report = spark.createDataFrame(rows, REPORT_SCHEMA)
-    report.coalesce(1).write.mode("append").parquet(f"{store.root}/_reports")
+    store.add_report(report, number)
     return report
 
 
-def ingest_audit(spark: SparkSession, store: Store, batch: DataFrame, cleaned: DataFrame | None = None) -> DataFrame:
-    """Counts of one readings load, computed without writing anything."""
-    classified = classify_readings(store, batch, cleaned)
+def ingest_audit(store: Store, batch: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Counts of loading a batch, given cleaned with its levels, computed without writing anything."""
+    months = [r[0] for r in cleaned.select(F.trunc("date", "month")).distinct().collect()]
+    classified = classify_readings(store, cleaned, months)
     kept = classified.agg(
         F.count(F.lit(1)).alias("kept"),
         F.count_if(F.col("level") > 0).alias("values_invalid"),
@@ -255,7 +263,7 @@ def cascade_delete(spark: SparkSession, store: Store, customer_ids: list[str]) -
     ids = spark.createDataFrame([(c,) for c in sorted(set(customer_ids))], "customer_id string")
     customers = store.read("customers")
     meters = store.read("meters")
-    readings = store.read("readings")
+    readings = store.read("readings", details=True)
     gone_meters = meters.join(ids, "customer_id", "left_semi").select("meter_id")
     before = {"customers": customers.count(), "meters": meters.count(), "readings": readings.count()}
     removed = {
@@ -273,3 +281,20 @@ def cascade_delete(spark: SparkSession, store: Store, customer_ids: list[str]) -
         )
     rows = [(t, before[t], removed[t], before[t] - removed[t]) for t in ("customers", "meters", "readings")]
     return spark.createDataFrame(rows, "table string, rows_before bigint, rows_removed bigint, rows_after bigint")
+
+
+def apply_late_corrections(spark: SparkSession, store: Store, daily_readings: DataFrame, path: str) -> DataFrame:
+    """Restate stored readings from later deliveries; returns every stored reading, before and after.
+
+    The restated readings are written to ``path`` first. Only months with a changed
+    value are then rewritten, and the store switches to them at once, so a stop
+    midway leaves the previous readings in force. A second run changes nothing.
+    """
+    restated = written(spark, restated_readings(store.read("readings", details=True), daily_readings), path)
+    month = F.trunc("date", "month")
+    months = [row[0] for row in restated.where("changed").select(month).distinct().collect()]
+    if months:
+        newer = restated.where(month.isin(months))
+        estimated = F.col("imputed") & F.col("source_seq").isNull()
+        store.replace_months(months, newer.withColumn("imputed", estimated))
+    return restated.select("meter_id", "date", "kwh", "stored_kwh", "zone", "source_seq", "changed")

@@ -11,16 +11,20 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspark.operators import lookup, marts, quality, reports
+from gridspark.operators import alerts, lookup, marts, pseudonyms, quality, reports, weather
 from gridspark.operators.cleaning import clean_readings_with_levels
+from gridspark.operators.load_profile import zone_hourly_load as zone_load
 from gridspark.plans import ingest
 from gridspark.plans.workspace import Workspace
+from gridspark.sources import readers
 from gridspark.sources.schemas import STORED
-from gridspark.sources.sinks import json_sink, parquet_sink
+from gridspark.sources.sinks import json_sink, parquet_sink, written
+from gridspark.sources.store import Store
 
 DEFAULT_YEARS = 2
 PERIOD_START = dt.date(2024, 1, 1)
@@ -90,7 +94,26 @@ def ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of loading all delivered readings as one batch into an empty reading store."""
     ws = Workspace(spark, folder)
     store = ws.fresh_store("ingest_audit")
-    return ingest.ingest_audit(spark, store, ws.delivered("daily_readings"), cleaned_batch(spark, folder))
+    return ingest.ingest_audit(store, ws.delivered("daily_readings"), cleaned_batch(spark, folder))
+
+
+def ingest_delivery(spark: SparkSession, folder: str, store_path: str, fmt: str = "csv") -> DataFrame:
+    """Load one delivery folder into the lasting store at ``store_path`` and report per table.
+
+    The store is created by the first delivery and continued by every later one,
+    in this run or another: only new keys are added. ``fmt`` is ``csv`` or ``parquet``.
+    """
+    tables = ("customers", "meters", "weather", "daily_readings")
+    inputs = {table: readers.delivered(spark, folder.rstrip("/"), table, fmt) for table in tables}
+    return ingest.nightly_ingest(spark, Store(spark, store_path), inputs)
+
+
+def apply_late_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Restate a copy of the stored readings with the values that later deliveries corrected."""
+    ws = Workspace(spark, folder)
+    copy = ws.fresh_store("late_corrections")
+    copy.replace_tables({"readings": ws.store().read("readings", details=True)})
+    return ingest.apply_late_corrections(spark, copy, ws.delivered("daily_readings"), f"{copy.root}/restated")
 
 
 def ignored_late_corrections(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,7 +132,7 @@ def cascade_delete_customers(spark: SparkSession, folder: str, customer_ids: lis
     ws = Workspace(spark, folder)
     shared = ws.store()
     copy = ws.fresh_store("cascade_delete")
-    copy.replace_tables({t: shared.read(t) for t in ("customers", "meters", "weather", "readings")})
+    copy.replace_tables({t: shared.read(t, details=True) for t in ("customers", "meters", "weather", "readings")})
     if customer_ids is None:
         busiest = (
             copy.read("readings").groupBy("meter_id").count().orderBy(F.col("count").desc(), "meter_id").limit(2)
@@ -173,6 +196,15 @@ def meter_expected_days(
     )
 
 
+def daily_data_availability(
+    spark: SparkSession, folder: str, period_start: dt.date = PERIOD_START, period_end: dt.date = PERIOD_END
+) -> DataFrame:
+    """Per day: the share of expected readings that was usable by the next day."""
+    ws = Workspace(spark, folder)
+    supply = quality.supply_periods(ws.store().read("meters"), ws.delivered("terminations"), period_start, period_end)
+    return quality.daily_availability(spark, ws.delivered("daily_readings"), supply, period_start, period_end)
+
+
 def export_contract_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Stored rows missing a field that the stricter export contract requires."""
     store = Workspace(spark, folder).store()
@@ -211,9 +243,19 @@ def weather_by_zone_dates(spark: SparkSession, folder: str, zone: str | None = N
         return _rejected_lookup(spark, "weather", error)
 
 
+def _stored_page(spark: SparkSession, folder: str, table: str, order: list[str], skip: int, limit: int) -> DataFrame:
+    """One page of a whole stored table, cut from its copy with row positions (written once)."""
+    lookup.check_page(skip, limit)
+    ws = Workspace(spark, folder)
+    build = lambda: lookup.with_positions(ws.store().read(table), order, ws.output(f"sorted/{table}-{uuid.uuid4().hex}"))
+    return lookup.page_of(ws.stage(f"positions_{table}", build), skip, limit)
+
+
 def readings_page(spark: SparkSession, folder: str, zone: str | None = None, start=None, end=None,
                   skip: int = 0, limit: int = 100) -> DataFrame:
     """One page of stored readings in (meter_id, date) order, with 1-based positions."""
+    if zone is None and start is None and end is None:
+        return _stored_page(spark, folder, "readings", ["meter_id", "date"], skip, limit)
     rows = readings_by_zone_dates(spark, folder, zone, start, end)
     return lookup.paginate(rows, ["meter_id", "date"], skip, limit)
 
@@ -235,12 +277,12 @@ def zone_reading_stats_by_month(spark: SparkSession, folder: str, zone: str | No
 
 def customers_page(spark: SparkSession, folder: str, skip: int = 0, limit: int = 100) -> DataFrame:
     """One page of stored customers by customer_id, with 1-based positions."""
-    return lookup.paginate(Workspace(spark, folder).store().read("customers"), ["customer_id"], skip, limit)
+    return _stored_page(spark, folder, "customers", ["customer_id"], skip, limit)
 
 
 def meters_page(spark: SparkSession, folder: str, skip: int = 0, limit: int = 100) -> DataFrame:
     """One page of stored meters by meter_id, with 1-based positions."""
-    return lookup.paginate(Workspace(spark, folder).store().read("meters"), ["meter_id"], skip, limit)
+    return _stored_page(spark, folder, "meters", ["meter_id"], skip, limit)
 
 
 def weather_page(spark: SparkSession, folder: str, zone: str | None = None, start=None, end=None,
@@ -251,9 +293,12 @@ def weather_page(spark: SparkSession, folder: str, zone: str | None = None, star
 
 
 def export_readings_json(spark: SparkSession, folder: str, zone: str | None = None, start=None, end=None) -> DataFrame:
-    """Write the stored readings of a zone and date range as JSON records and return them."""
+    """Write the stored readings of a zone and date range as JSON records and return them.
+
+    An unknown zone or a start after the end is logged as an error and gives no rows.
+    """
     ws = Workspace(spark, folder)
-    rows = lookup.stored_readings_by_zone_dates(ws.store(), zone, start, end)
+    rows = readings_by_zone_dates(spark, folder, zone, start, end)
     path = ws.output("readings_json")
     json_sink(rows, path)
     return spark.read.schema(rows.schema).option("dateFormat", "yyyy-MM-dd").json(path)
@@ -272,9 +317,15 @@ def sql_over_store(spark: SparkSession, folder: str, text: str | None = None, pa
 # -- analytic table and reports -----------------------------------------------------
 
 
-def _analytic_of(ws: Workspace) -> DataFrame:
+def measured_readings(ws: Workspace) -> DataFrame:
+    """Stored readings whose energy was delivered, not imputed."""
+    return ws.store().read("readings", details=True).where("not imputed").drop("imputed", "load")
+
+
+def _analytic_of(ws: Workspace, readings: DataFrame | None = None) -> DataFrame:
     store = ws.store()
-    return marts.analytic_table(store.read("readings"), store.read("meters"), store.read("customers"),
+    readings = store.read("readings") if readings is None else readings
+    return marts.analytic_table(readings, store.read("meters"), store.read("customers"),
                                 store.read("weather"))
 
 
@@ -348,6 +399,31 @@ def peak_hour(spark: SparkSession, folder: str) -> DataFrame:
     return reports.peak_hour(hourly_load_curve(spark, folder))
 
 
+def zone_hourly_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated MWh per zone, date and hour, from stored energy and the hourly sample."""
+    ws = Workspace(spark, folder)
+    store = ws.store()
+    return zone_load(store.read("readings"), store.read("meters"), ws.delivered("hourly_readings"))
+
+
+def early_drop_alerts(spark: SparkSession, folder: str, threshold: float = alerts.THRESHOLD) -> DataFrame:
+    """Sudden falls of a meter's consumption against its peers, with the fraud case that followed."""
+    ws = Workspace(spark, folder)
+    return alerts.drop_alerts(measured_readings(ws), ws.store().read("meters"), ws.delivered("fraud_cases"), threshold)
+
+
+def weather_adjusted_energy(spark: SparkSession, folder: str) -> DataFrame:
+    """Each meter's mean daily energy per year, corrected to normal degree-days."""
+    ws = Workspace(spark, folder)
+    return weather.weather_adjusted_energy(_analytic_of(ws, measured_readings(ws)), ws.store().read("weather"))
+
+
+def pseudonymised_export(spark: SparkSession, folder: str, secret: str) -> DataFrame:
+    """Write the analytic table under pseudonyms, without customer details, and return it."""
+    path = Workspace(spark, folder).output(f"pseudonymised/{uuid.uuid4().hex}")
+    return written(spark, pseudonyms.pseudonymised(analytic(spark, folder), secret), path)
+
+
 def incidents_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct network incidents per type, most frequent first."""
     return reports.incidents_by_type(Workspace(spark, folder).delivered("incidents"))

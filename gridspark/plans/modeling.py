@@ -236,6 +236,13 @@ def demand_forecast_backtest(spark: SparkSession, folder: str, cutoff: dt.date =
     return preds
 
 
+def next_day_demand_forecast(spark: SparkSession, folder: str, as_of: dt.date = dt.date(2025, 12, 30)) -> DataFrame:
+    """Forecast of the network's demand for the day after ``as_of``, with its features."""
+    rows = analytic(spark, folder)
+    weather = Workspace(spark, folder).store().read("weather")
+    return fc.next_day_forecast(rows, forecast_frame_of(spark, folder), daily_demand_of(rows), weather, as_of)
+
+
 def weather_ablation(spark: SparkSession, folder: str, cutoff: dt.date = fc.CUTOFF) -> DataFrame:
     """Errors of the linear demand model without and with the weather features."""
     return fc.weather_ablation(forecast_frame_of(spark, folder), cutoff)

@@ -26,11 +26,14 @@ from gridspark.operators import fraud
 from gridspark.operators.ranking import sorted_positions
 from gridspark.plans import jobs, modeling
 from gridspark.plans.workspace import Workspace
+from gridspark.session import materialize
 from gridspark.sources import fs
-from gridspark.sources.sinks import csv_sink, json_sink
+from gridspark.sources.sinks import csv_sink, json_sink, written
 
 log = logging.getLogger("gridspark.analytics")
 
+# Describes a saved fraud model: its features, or its only label.
+ABOUT = "about.json"
 DEFAULT_VERSION = "1.0.0"
 RELEASE_SCHEMA = T.StructType(
     [
@@ -74,12 +77,9 @@ def release_models(spark: SparkSession, folder: str, version: str = DEFAULT_VERS
     if fs.exists(spark, f"{record}/_SUCCESS"):
         return spark.read.schema(RELEASE_SCHEMA).parquet(record)
 
-    imputed, medians = modeling.imputed_with_medians(spark, folder)
-    fraud_model = fraud.fit_forest(imputed)
+    features = modeling.fraud_features_of(spark, folder)
     fraud_dir = artefact_path(ws, "fraud", version)
-    fraud_model.write().overwrite().save(f"{fraud_dir}/model")
-    medians.write.mode("overwrite").parquet(f"{fraud_dir}/medians")
-    fs.write_text(spark, f"{fraud_dir}/features.json", json.dumps(list(feat.SUPERVISED_FEATURES)))
+    save_fraud_model(features, fraud_dir)
     fraud_at = dt.datetime.now()
 
     frame = modeling.forecast_frame_of(spark, folder)
@@ -90,7 +90,7 @@ def release_models(spark: SparkSession, folder: str, version: str = DEFAULT_VERS
     demand_at = dt.datetime.now()
 
     rows = [
-        ("fraud", version, list(feat.SUPERVISED_FEATURES), imputed.count(), fraud_dir, fraud_at),
+        ("fraud", version, list(feat.SUPERVISED_FEATURES), features.count(), fraud_dir, fraud_at),
         ("demand", version, list(fc.FEATURES), frame.count(), demand_dir, demand_at),
     ]
     out = spark.createDataFrame(rows, RELEASE_SCHEMA)
@@ -98,12 +98,46 @@ def release_models(spark: SparkSession, folder: str, version: str = DEFAULT_VERS
     return spark.read.schema(RELEASE_SCHEMA).parquet(record)
 
 
-def load_fraud_model(spark: SparkSession, path: str) -> tuple[PipelineModel, DataFrame, list[str]]:
-    """The released fraud pipeline, its fill medians and its feature list."""
-    model = PipelineModel.load(f"{path}/model")
-    medians = spark.read.parquet(f"{path}/medians")
-    features = json.loads(fs.read_text(spark, f"{path}/features.json"))
-    return model, medians, features
+def save_fraud_model(features: DataFrame, path: str) -> None:
+    """Fit the fraud model on a feature table and save it at ``path`` with its fill medians.
+
+    Where all meters have one label there is nothing to learn: that label is saved,
+    and is the score of every meter. The description is written last, so a release
+    that stops midway leaves no model to load.
+    """
+    spark = features.sparkSession
+    medians = written(spark, feat.feature_medians(features, feat.SUPERVISED_FEATURES), f"{path}/medians")
+    labels = [row[0] for row in features.select("is_fraud").distinct().collect()]
+    if len(labels) > 1:
+        fraud.fit_forest(fraud.fill_features(features, medians)).write().overwrite().save(f"{path}/model")
+    about = {"features": list(feat.SUPERVISED_FEATURES), "only_label": None if len(labels) > 1 else (labels or [0])[0]}
+    fs.write_text(spark, f"{path}/{ABOUT}", json.dumps(about))
+
+
+def score_fraud(features: DataFrame, path: str) -> DataFrame:
+    """``score`` of every meter by the model saved at ``path``; nothing is ever fitted here.
+
+    Missing features are filled with the saved medians. Raises ``FileNotFoundError`` if
+    no model lies at ``path``.
+    """
+    spark = features.sparkSession
+    about = json.loads(fs.read_text(spark, f"{path}/{ABOUT}") or "null")
+    if about is None:
+        raise FileNotFoundError(f"no released fraud model at {path}")
+    if about["only_label"] is not None:
+        return features.withColumn("score", F.lit(float(about["only_label"])))
+    filled = fraud.fill_features(features, spark.read.parquet(f"{path}/medians"), about["features"])
+    return fraud.fraud_probability(PipelineModel.load(f"{path}/model"), filled)
+
+
+def ranked_for_review(scored: DataFrame, features: DataFrame, path: str) -> DataFrame:
+    """All meters by falling score, with their ratios as computed; written to ``path`` with a header."""
+    spark = scored.sparkSession
+    rows = scored.drop("drop_ratio", "peer_ratio").join(features.select("meter_id", "drop_ratio", "peer_ratio"), "meter_id")
+    ranked = sorted_positions(spark, rows, [F.col("score").desc(), F.col("meter_id")], f"{path}/sorted")
+    ranked = ranked.withColumn("rank", F.col("position").cast("int")).drop("position")
+    csv_sink(ranked, f"{path}/review")
+    return ranked
 
 
 def load_demand_model(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
@@ -152,26 +186,41 @@ def model_card(spark: SparkSession, folder: str, version: str = DEFAULT_VERSION)
     return card
 
 
-def batch_score_fraud(spark: SparkSession, folder: str, version: str = DEFAULT_VERSION) -> DataFrame:
-    """Score all meters with the released fraud model (never refitted) and rank them for review."""
+def batch_score_fraud(spark: SparkSession, folder: str, model_path: str) -> DataFrame:
+    """Score all meters with the fraud model saved at ``model_path`` and rank them for review."""
+    features = modeling.fraud_features_of(spark, folder)
+    scored = score_fraud(features, model_path).select("meter_id", "score", "is_fraud")
+    ranked = ranked_for_review(scored, features, Workspace(spark, folder).output(f"review/{uuid.uuid4().hex}"))
+    return ranked.select("meter_id", "score", "rank", "is_fraud", "drop_ratio", "peer_ratio")
+
+
+def release_before(spark: SparkSession, folder: str, cutoff: dt.date, model_path: str) -> None:
+    """Save at ``model_path`` a fraud model of what was known before ``cutoff``: readings and detected cases."""
+    ws = Workspace(spark, folder)
+    store = ws.store()
+    known = F.lit(cutoff)
+    readings = store.read("readings").where(F.col("date") < known)
+    cases = ws.delivered("fraud_cases").where(F.col("detected_on") < known)
+    save_fraud_model(materialize(feat.fraud_features(readings, store.read("meters"), cases)), model_path)
+
+
+def score_new_delivery(spark: SparkSession, folder: str, cutoff: dt.date, model_path: str) -> DataFrame:
+    """Score all meters on all readings with a model released before ``cutoff``, for the next review.
+
+    ``known_case`` tells that a meter had a fraud case detected by then, ``later_case``
+    that its first one came afterwards.
+    """
     ws = Workspace(spark, folder)
-    path = artefact_path(ws, "fraud", version)
-    if not fs.exists(spark, f"{path}/model"):
-        release_models(spark, folder, version)
-    model, medians, cols = load_fraud_model(spark, path)
     features = modeling.fraud_features_of(spark, folder)
-    filled = fraud.fill_features(features, medians, cols)
-    scored = fraud.fraud_probability(model, filled).select("meter_id", "score", "is_fraud")
-    raw = features.select("meter_id", "drop_ratio", "peer_ratio")
-    ranked = sorted_positions(
-        spark, scored.join(raw, "meter_id"), [F.col("score").desc(), F.col("meter_id")],
-        ws.output(f"review_sorted/{uuid.uuid4().hex[:12]}"),
-    )
-    review = ranked.select(
-        "meter_id", "score", F.col("position").cast("int").alias("rank"), "is_fraud", "drop_ratio", "peer_ratio"
+    first = ws.delivered("fraud_cases").groupBy("meter_id").agg(F.min("detected_on").alias("first"))
+    early = F.coalesce(F.col("first") < F.lit(cutoff), F.lit(False))
+    scored = score_fraud(features, model_path).select("meter_id", "score").join(first, "meter_id", "left")
+    flagged = scored.select(
+        "meter_id", "score", early.cast("int").alias("known_case"),
+        (F.col("first").isNotNull() & ~early).cast("int").alias("later_case"),
     )
-    csv_sink(review, ws.output(f"review_list/{version}"))
-    return review
+    ranked = ranked_for_review(flagged, features, ws.output(f"review/{uuid.uuid4().hex}"))
+    return ranked.select("meter_id", "score", "rank", "known_case", "later_case", "drop_ratio", "peer_ratio")
 
 
 STEPS = (

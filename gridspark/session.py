@@ -39,7 +39,10 @@ _PRIVATE: dict[str, str] = {}
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder, creating a private one only when none is set."""
+    """The shared checkpoint folder; a local session that has none gets a private one.
+
+    On a cluster every executor would write to its own disk, so there it must be set.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
@@ -49,6 +52,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if current:
             _PRIVATE[app] = current.rstrip("/")
         else:
+            if spark.sparkContext.master.split("[")[0] != "local":
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             local = tempfile.mkdtemp(prefix="gridspark-ckpt-")
             spark.sparkContext.setCheckpointDir(local)
             _PRIVATE[app] = local

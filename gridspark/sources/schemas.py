@@ -54,7 +54,6 @@ EXPORT_REQUIRED = {
 
 ENERGY = T.DecimalType(8, 2)
 TEMPERATURE = T.DecimalType(4, 1)
-CLEAN_ENERGY = T.DecimalType(12, 2)
 
 
 def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -154,6 +153,10 @@ STORED = {
     ),
 }
 
+# What the store keeps of a reading beside its own columns: whether its energy was
+# imputed, and the number of the load that stored it.
+READING_DETAILS = _struct(("imputed", T.BooleanType()), ("load", T.IntegerType()))
+
 # Primary keys of the stored tables.
 KEYS = {
     "customers": ("customer_id",),

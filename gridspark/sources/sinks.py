@@ -14,8 +14,12 @@ def parquet_sink(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
-    """Overwrite a comma-separated export with a header line per file."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Overwrite a comma-separated export with a header line per file.
+
+    Text is written as it is, white space included; quotes in it are doubled.
+    """
+    writer = df.write.mode("overwrite").option("header", True).option("escape", '"')
+    writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 
 def json_sink(df: DataFrame, path: str) -> None:

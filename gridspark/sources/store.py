@@ -2,31 +2,36 @@
 
 Layout under ``root``::
 
-    customers/ meters/ weather/            current versions of the dimension tables
-    readings/month_start=YYYY-MM-01/       daily readings, one folder per month
-    quarantine/<table>/                     rejected rows with the names of the rules they broke
-    _manifests/<number>.json                table -> folder, one file per rewrite that replaced tables
-    _staging/<table>/<run>/                 classified rows of a load, before the append
-
-Appends are insert-only and keyed; a rerun of a load compares with what is
-stored and appends nothing twice. A rewrite (such as a cascading delete)
-writes new versions of every table it touches and switches to them with one
-small manifest file, so readers see all of them or none. Manifests are never
+    customers/ meters/ weather/                     dimension tables
+    readings/version=V/month_start=YYYY-MM-01/      daily readings, one folder per month
+    quarantine/<table>/                              rejected rows with the names of the rules they broke
+    _reports/                                        what every load did to every table
+    _manifests/<number>.json                         versions in force, one file per rewrite
+    _staging/<table>/<run>/                          classified rows of a load, before the append
+
+A store outlives the deliveries that filled it: any later run that opens the same
+``root`` continues it. Appends are insert-only and keyed; a rerun of a load compares
+with what is stored and appends nothing twice.
+
+A rewrite (a cascading delete, corrected values) writes new versions of what it
+touches - whole tables, or single months of readings - and switches to them with
+one small manifest file, so readers see all of them or none. Manifests are never
 changed: the newest complete one counts, so a job that stops while it writes one
-leaves the previous tables in force.
+leaves the previous version in force.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridspark.sources import fs
-from gridspark.sources.schemas import STORED
+from gridspark.sources.schemas import READING_DETAILS, STORED
 
 PARTITION_COLUMN = "month_start"
 TABLES = ("customers", "meters", "weather", "readings")
@@ -46,7 +51,7 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    # -- locations -----------------------------------------------------------
+    # -- versions ------------------------------------------------------------
     def _manifest(self) -> dict:
         for name in sorted(fs.names(self.spark, f"{self.root}/_manifests"), reverse=True):
             try:
@@ -55,21 +60,45 @@ class Store:
                 continue
         return {}
 
-    def path(self, table: str) -> str:
-        return f"{self.root}/{self._manifest().get(table, table)}"
+    def _switch(self, manifest: dict) -> None:
+        number = 1 + max([int(n.split(".")[0]) for n in fs.names(self.spark, f"{self.root}/_manifests")], default=0)
+        fs.write_text(self.spark, f"{self.root}/_manifests/{number:012d}.json", json.dumps(manifest))
+
+    def _reading_versions(self) -> tuple[str, dict[str, str]]:
+        """Version of the readings, and of the months that were rewritten since."""
+        entry = self._manifest().get("readings", {})
+        return entry.get("version", "0"), entry.get("months", {})
+
+    def _reading_folders(self) -> list[str]:
+        version, months = self._reading_versions()
+        base = f"{self.root}/readings/version={version}"
+        if not months:
+            return [base] if fs.names(self.spark, base) else []
+        folder = lambda m: f"{PARTITION_COLUMN}={m}"
+        kept = [f"{base}/{n}" for n in fs.names(self.spark, base) if n.split("=")[-1] not in months and "=" in n]
+        newer = [f"{self.root}/readings/version={v}/{folder(m)}" for m, v in sorted(months.items())]
+        return kept + [path for path in newer if fs.exists(self.spark, path)]
 
     # -- reads ---------------------------------------------------------------
-    def read(self, table: str, with_partition: bool = False) -> DataFrame:
-        """The stored table (empty with its schema when nothing is stored yet)."""
+    def read(self, table: str, with_partition: bool = False, details: bool = False) -> DataFrame:
+        """The stored table (empty with its schema when nothing is stored yet).
+
+        Readings come with their month, and with ``imputed`` and ``load``, on request.
+        """
         schema = stored_schema(table)
-        path = self.path(table)
-        if fs.has_data(self.spark, path):
-            df = self.spark.read.schema(schema).parquet(path)
+        reader = self.spark.read
+        if table == "readings":
+            schema = T.StructType(schema.fields + READING_DETAILS.fields)
+            paths = self._reading_folders()
+            reader = reader.option("basePath", f"{self.root}/readings")
         else:
-            df = self.spark.createDataFrame([], schema)
-        if table == "readings" and not with_partition:
-            df = df.drop(PARTITION_COLUMN)
-        return df
+            path = f"{self.root}/{self._manifest().get(table, table)}"
+            paths = [path] if fs.has_data(self.spark, path) else []
+        df = reader.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        columns = [f.name for f in STORED[table].fields]
+        if table == "readings":
+            columns += [f.name for f in READING_DETAILS.fields] * details + [PARTITION_COLUMN] * with_partition
+        return df.select(*columns)
 
     def readings_in_months(self, months: list) -> DataFrame:
         """Stored readings restricted to the given month starts (partition pruning)."""
@@ -79,17 +108,31 @@ class Store:
     # -- writes --------------------------------------------------------------
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows already checked against the stored keys."""
-        cols = [f.name for f in STORED[table].fields]
-        out = df.select(*[F.col(f.name).cast(f.dataType) for f in STORED[table].fields])
         if table == "readings":
-            out = (
-                out.withColumn(PARTITION_COLUMN, F.trunc("date", "month"))
-                .hint("rebalance", PARTITION_COLUMN)
-                .sortWithinPartitions(PARTITION_COLUMN, "zone", "date", "meter_id")
-            )
-            out.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(self.path(table))
+            self._write_readings(df, *self._reading_versions())
         else:
-            out.select(*cols).write.mode("append").parquet(self.path(table))
+            df.select(*_typed(STORED[table])).write.mode("append").parquet(
+                f"{self.root}/{self._manifest().get(table, table)}"
+            )
+
+    def _write_readings(self, df: DataFrame, version: str, months: dict[str, str]) -> None:
+        """Add readings to the version that is in force for their month."""
+        details = [
+            (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in READING_DETAILS.fields
+        ]
+        out = df.select(*_typed(STORED["readings"]), *details).withColumn(PARTITION_COLUMN, F.trunc("date", "month"))
+        of_month = F.lit(version)
+        for month, newer in months.items():
+            of_month = F.when(F.col(PARTITION_COLUMN) == F.lit(date.fromisoformat(month)), newer).otherwise(of_month)
+        (
+            out.withColumn("version", of_month)
+            .hint("rebalance", PARTITION_COLUMN)
+            .sortWithinPartitions("version", PARTITION_COLUMN, "zone", "date", "meter_id")
+            .write.mode("append")
+            .partitionBy("version", PARTITION_COLUMN)
+            .parquet(f"{self.root}/readings")
+        )
 
     def quarantine(self, table: str, rejected: DataFrame, run_id: str) -> None:
         """Keep rejected rows with their rule names for inspection."""
@@ -107,13 +150,41 @@ class Store:
         version = uuid.uuid4().hex[:12]
         manifest = self._manifest()
         for table, df in new_tables.items():
-            folder = f"{table}@{version}"
-            out = df.select(*[F.col(f.name).cast(f.dataType) for f in stored_schema(table).fields if f.name != PARTITION_COLUMN])
             if table == "readings":
-                out = out.withColumn(PARTITION_COLUMN, F.trunc("date", "month")).hint("rebalance", PARTITION_COLUMN)
-                out.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(f"{self.root}/{folder}")
+                self._write_readings(df, version, {})
+                manifest[table] = {"version": version}
             else:
-                out.write.mode("overwrite").parquet(f"{self.root}/{folder}")
-            manifest[table] = folder
-        number = 1 + max([int(n.split(".")[0]) for n in fs.names(self.spark, f"{self.root}/_manifests")], default=0)
-        fs.write_text(self.spark, f"{self.root}/_manifests/{number:012d}.json", json.dumps(manifest))
+                manifest[table] = f"{table}@{version}"
+                df.select(*_typed(STORED[table])).write.parquet(f"{self.root}/{manifest[table]}")
+        self._switch(manifest)
+
+    def replace_months(self, months: list[date], readings: DataFrame) -> None:
+        """Write ``readings`` as all that is stored for these months, then switch to them at once.
+
+        Other months are neither read nor written.
+        """
+        version = uuid.uuid4().hex[:12]
+        self._write_readings(readings, version, {})
+        manifest = self._manifest()
+        entry = manifest.get("readings", {"version": "0"})
+        newer = {m.isoformat(): version for m in months}
+        manifest["readings"] = entry | {"months": entry.get("months", {}) | newer}
+        self._switch(manifest)
+
+    # -- loads ---------------------------------------------------------------
+    def next_load(self) -> int:
+        """Number of the load that comes after those reported so far, from 1."""
+        path = f"{self.root}/_reports"
+        done = self.spark.read.parquet(path).agg(F.max("load")).first()[0] if fs.has_data(self.spark, path) else None
+        return (done or 0) + 1
+
+    def add_report(self, report: DataFrame, load: int) -> None:
+        report.coalesce(1).withColumn("load", F.lit(load)).write.mode("append").parquet(f"{self.root}/_reports")
+
+    def reports(self) -> DataFrame:
+        """What every load so far did to every table, with the load's number."""
+        return self.spark.read.parquet(f"{self.root}/_reports")
+
+
+def _typed(schema: T.StructType) -> list:
+    return [F.col(f.name).cast(f.dataType) for f in schema.fields]

@@ -1,22 +1,27 @@
 """Streaming ingestion of daily-reading deliveries into the insert-only store.
 
-Delivery files land in a folder laid out as ``delivered_on=YYYY-MM-DD/``.
-A Structured Streaming query reads them and, in ``foreachBatch``, loads every
-delivery of the micro-batch as its own batch: first arrival per key within
-the delivery, imputation from that delivery only, the load rules, and keys
-already stored skipped.
-
-Loading deliveries one after another is equivalent to this set-based rule,
-which is what each micro-batch computes in a single pass: a key is stored
-from the earliest delivery that carries a valid row for it, unless it is
-already stored. The result therefore does not depend on how deliveries are
-split into triggers. The stream's checkpoint records which files were
-processed, so a restart resumes after the last committed micro-batch, and the
-keyed anti join makes a replayed micro-batch append nothing twice.
+Delivery files land in a folder laid out as ``delivered_on=YYYY-MM-DD/``, in any
+order and in any number of files per delivery. The unit of progress is the whole
+delivery: a Structured Streaming query notes which deliveries the arriving files
+belong to, and holds them back until it has seen every file that is there. Only
+then are they loaded, in the order of their dates and each as its own batch: first
+arrival per key within the delivery, imputation from that delivery only, the load
+rules, and keys already stored skipped.
+
+Loading deliveries one after another is equivalent to this set-based rule, which
+computes all waiting deliveries in a single pass: a key is stored from the earliest
+delivery that carries a valid row for it, unless it is already stored. The result
+therefore depends neither on triggers nor on the age or number of files. The
+stream's checkpoint records which files were seen and the notes which deliveries
+still wait, so a restart goes on where the last run stopped, and the keyed anti join
+makes a repeated load append nothing twice.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +34,9 @@ from gridspark.sources.schemas import DELIVERED, ENERGY
 from gridspark.sources.store import PARTITION_COLUMN, Store
 
 TABLE = "stream_readings"
+# Notes of the deliveries that each micro-batch has files of, and of the last one loaded.
+ARRIVED = "_stream_arrived"
+LOADED = "_stream_loaded"
 STREAM_SCHEMA = T.StructType(
     [
         T.StructField("meter_id", T.StringType()),
@@ -84,19 +92,34 @@ def load_deliveries(spark: SparkSession, store: Store, batch: DataFrame, batch_i
     )
 
 
+def note_arrivals(store: Store, batch: DataFrame, batch_id: int) -> None:
+    """Remember the deliveries that a micro-batch has files of; only their dates are read."""
+    days = [row[0].isoformat() for row in batch.select("delivered_on").distinct().collect()]
+    fs.write_text(batch.sparkSession, f"{store.root}/{ARRIVED}/{batch_id:012d}", json.dumps(days))
+
+
+def load_waiting(spark: SparkSession, landing: str, store: Store) -> None:
+    """Load every delivery that has new files since the last load, as a whole."""
+    loaded = max(fs.names(spark, f"{store.root}/{LOADED}"), default="")
+    waiting = [name for name in fs.names(spark, f"{store.root}/{ARRIVED}") if name > loaded]
+    if not waiting:
+        return
+    days = {day for name in waiting for day in json.loads(fs.read_text(spark, f"{store.root}/{ARRIVED}/{name}"))}
+    deliveries = spark.read.schema(DELIVERED["daily_readings"]).option("basePath", landing).parquet(landing)
+    wanted = F.col("delivered_on").isin([dt.date.fromisoformat(day) for day in sorted(days)])
+    load_deliveries(spark, store, deliveries.where(wanted), int(max(waiting)))
+    fs.write_text(spark, f"{store.root}/{LOADED}/{max(waiting)}", "loaded")
+
+
 def start_stream(spark: SparkSession, landing: str, store: Store, checkpoint: str,
                  max_files_per_trigger: int | None = None):
-    """Start the streaming load of ``landing`` into ``store``; processes what is available, then stops."""
+    """Start noting what has landed since the last run; the query ends when it has seen every file."""
     reader = spark.readStream.schema(DELIVERED["daily_readings"]).option("basePath", landing)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(landing)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        load_deliveries(batch.sparkSession, store, batch, batch_id)
-
     return (
-        stream.writeStream.foreachBatch(process)
+        reader.parquet(landing)
+        .writeStream.foreachBatch(lambda batch, batch_id: note_arrivals(store, batch, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -104,7 +127,8 @@ def start_stream(spark: SparkSession, landing: str, store: Store, checkpoint: st
 
 
 def stream_daily_deliveries(spark: SparkSession, landing: str, store: Store, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the stream to the end of the available deliveries; return the stored readings."""
+    """Run the stream to the end of the landed files, load the deliveries and return the stored readings."""
     query = start_stream(spark, landing, store, f"{store.root}/_stream_checkpoint", max_files_per_trigger)
     query.awaitTermination()
+    load_waiting(spark, landing, store)
     return read_stream_table(spark, store)

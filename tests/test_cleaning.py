@@ -3,8 +3,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from gridspark.functions.values import heating_degree_days, parse_kwh
-from gridspark.operators.cleaning import clean_daily_readings, first_arrival, impute_median, new_rows_only
+from gridspark.functions.values import as_energy, heating_degree_days, parse_kwh
+from gridspark.operators.cleaning import clean_daily_readings, first_arrival
 
 D = dt.date(2024, 1, 1)
 READING_SCHEMA = "meter_id string, date date, kwh string, zone string, delivered_on date, seq bigint"
@@ -27,7 +27,7 @@ def cleaned_map(df):
 def test_energy_text_validity(spark):
     texts = ["12.5", "0", "-1", "abc", "", "NaN", "1,5", " 7 ", None, "12.34", "#VALEUR!", "n/a", "0.00"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    got = [r[0] for r in df.select(parse_kwh("t")).collect()]
+    got = [r[0] for r in df.select(as_energy(parse_kwh("t"))).collect()]
     want = [Decimal("12.50"), Decimal("0.00"), None, None, None, None, None, Decimal("7.00"), None,
             Decimal("12.34"), None, None, Decimal("0.00")]
     assert got == want
@@ -82,20 +82,6 @@ def test_degree_days(spark):
     assert got == [Decimal("7.0"), Decimal("0.1"), Decimal("0.0"), Decimal("0.0"), Decimal("0.0")]
 
 
-def test_new_rows_only_ignores_changed_values(spark):
-    stored = spark.createDataFrame([("A", day(0), 5.0)], "meter_id string, date date, kwh double")
-    incoming = spark.createDataFrame([("A", day(0), 9.0), ("A", day(1), 6.0)], "meter_id string, date date, kwh double")
-    new = new_rows_only(incoming, stored, ["meter_id", "date"]).collect()
-    assert [(r.date, r.kwh) for r in new] == [(day(1), 6.0)]
-
-
-def test_impute_median_interpolates(spark):
-    df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,)], "x double")
-    filled, medians = impute_median(df, ["x"])
-    assert medians.first()["x"] == 2.5
-    assert sorted(r.x for r in filled.collect()) == [1.0, 2.0, 2.5, 3.0, 10.0]
-
-
 def test_zone_text_is_compared_exactly(spark):
     rows = [("A", 0, "10", "Docks"), ("B", 0, "50", "docks"), ("C", 0, None, "docks")]
     out = cleaned_map(clean_daily_readings(readings(spark, rows)))

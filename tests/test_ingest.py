@@ -165,10 +165,10 @@ def test_extreme_values_are_quarantined_and_never_stop_a_load(spark, scratch_dir
 
 
 def test_valid_energy_is_never_replaced(spark):
-    from gridspark.functions.values import LARGEST_ENERGY, parse_kwh
+    from gridspark.functions.values import LARGEST_ENERGY, as_energy, parse_kwh
 
     texts = ["1.25", "99999999999", "1" * 25, "1" * 60, "x"]
-    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(parse_kwh("t")).collect()]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(as_energy(parse_kwh("t"))).collect()]
     assert [str(v) for v in got] == ["1.25", *[str(LARGEST_ENERGY)] * 3, "None"]
 
 

@@ -1,8 +1,11 @@
+import datetime as dt
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from gridspark.operators import features, fraud
 from gridspark.plans import modeling, release
 
 
@@ -13,8 +16,8 @@ def folder(data_root):
 
 def test_every_meter_scored_once_out_of_fold(spark, folder):
     oof = modeling.fraud_out_of_fold_scores(spark, folder)
-    features = modeling.fraud_features_of(spark, folder)
-    assert oof.count() == features.count() == oof.select("meter_id").distinct().count()
+    per_meter = modeling.fraud_features_of(spark, folder)
+    assert oof.count() == per_meter.count() == oof.select("meter_id").distinct().count()
     assert oof.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
     folds = {r.meter_id: r.fold for r in modeling.stratified_folds(spark, folder).collect()}
     assert all(folds[r.meter_id] == r.fold for r in oof.collect())
@@ -47,8 +50,8 @@ def test_logistic_fit_reaches_the_optimum(spark, folder):
 def test_released_model_scores_like_the_fitted_one(spark, folder):
     released = {r.model: r for r in release.release_models(spark, folder, version="test-1").collect()}
     assert released["fraud"].features == ["drop_ratio", "peer_ratio", "kwh_per_kva", "cv", "n_zero"]
-    review = release.batch_score_fraud(spark, folder, version="test-1")
-    again = release.batch_score_fraud(spark, folder, version="test-1")
+    review = release.batch_score_fraud(spark, folder, released["fraud"].path)
+    again = release.batch_score_fraud(spark, folder, released["fraud"].path)
     a = {r.meter_id: (r.score, r.rank) for r in review.collect()}
     b = {r.meter_id: (r.score, r.rank) for r in again.collect()}
     assert a == b
@@ -56,8 +59,6 @@ def test_released_model_scores_like_the_fitted_one(spark, folder):
 
 
 def test_folds_trained_on_one_label_still_score_every_meter(spark):
-    from gridspark.operators import fraud
-
     for frauds in (0, 1):
         rows = [(f"M{i}", int(i < frauds), float(i)) for i in range(20)]
         data = spark.createDataFrame(rows, "meter_id string, is_fraud int, drop_ratio double")
@@ -67,3 +68,31 @@ def test_folds_trained_on_one_label_still_score_every_meter(spark):
             fraud.logistic_out_of_fold(data, folds, cols=["drop_ratio"]),
         ):
             assert sorted(r.meter_id for r in scores.collect()) == sorted(r[0] for r in rows)
+
+
+def test_scoring_needs_a_released_model_and_never_fits_one(spark, folder, scratch_dir, monkeypatch):
+    cutoff = dt.date(2025, 7, 1)
+    release.release_before(spark, folder, cutoff, f"{scratch_dir}/model")
+    monkeypatch.setattr(fraud, "fit_forest", None)
+    with pytest.raises(FileNotFoundError):
+        release.score_new_delivery(spark, folder, cutoff, f"{scratch_dir}/none")
+    scored = release.score_new_delivery(spark, folder, cutoff, f"{scratch_dir}/model").collect()
+    cases = pd.read_parquet(f"{folder}/fraud_cases.parquet").groupby("meter_id")["detected_on"].min()
+    assert [r["rank"] for r in sorted(scored, key=lambda r: (-r["score"], r["meter_id"]))] == list(range(1, len(scored) + 1))
+    for r in scored:
+        first = cases.get(r["meter_id"])
+        assert (r["known_case"], r["later_case"]) == (int(first is not None and first < cutoff), int(first is not None and first >= cutoff))
+
+
+def test_one_label_is_the_score_of_every_meter(spark, scratch_dir):
+    columns = "meter_id string, is_fraud int, " + ", ".join(f"{c} double" for c in features.SUPERVISED_FEATURES)
+    table = spark.createDataFrame([(f"M{i}", 0, 1.0, None, 2.0, 3.0, 4.0) for i in range(4)], columns)
+    release.save_fraud_model(table, scratch_dir)
+    assert {r["score"] for r in release.score_fraud(table, scratch_dir).collect()} == {0.0}
+
+
+def test_training_sample_is_bounded_and_keeps_rare_frauds(spark):
+    rows = spark.range(20000).selectExpr("concat('M', id) AS meter_id", "cast(id % 100 = 0 AS int) AS is_fraud")
+    sizes = dict(fraud.training_sample(rows, most=4000).groupBy("is_fraud").count().collect())
+    assert sizes[1] == 200 and 3400 < sizes[0] < 4200
+    assert fraud.training_sample(rows, most=20000) is rows

@@ -1,9 +1,11 @@
 import datetime as dt
+import os
+from pathlib import Path
 
 from gridspark.plans import ingest
 from gridspark.sources.schemas import DELIVERED
 from gridspark.sources.store import Store
-from gridspark.streaming.deliveries import stream_daily_deliveries
+from gridspark.streaming.deliveries import read_stream_table, start_stream, stream_daily_deliveries
 
 D = dt.date(2024, 5, 1)
 
@@ -66,3 +68,27 @@ def test_restart_appends_nothing_twice(spark, scratch_dir):
     first = stream_daily_deliveries(spark, landing, store).count()
     again = stream_daily_deliveries(spark, landing, store).count()
     assert first == again == 5
+
+
+def test_deliveries_load_in_order_whatever_the_age_and_number_of_files(spark, scratch_dir):
+    landing = f"{scratch_dir}/landing"
+    deliveries(spark).repartition(8).write.partitionBy("delivered_on").parquet(landing)
+    files = sorted(Path(landing).rglob("*.parquet"))
+    assert len(files) > 5
+    for age, path in enumerate(files):  # the latest delivery arrives first
+        os.utime(path, (1_700_000_000 - 60 * age,) * 2)
+    results = []
+    for name, most in (("one", None), ("each", 1), ("three", 3)):
+        store = prepared_store(spark, f"{scratch_dir}/{name}")
+        results.append(sorted(map(tuple, stream_daily_deliveries(spark, landing, store, most).collect())))
+    assert results[0] == results[1] == results[2]
+    assert {(r[0], r[1]): float(r[2]) for r in results[0]}[("PDL-000001", D)] == 10.0
+
+
+def test_a_run_stopped_before_its_load_is_continued(spark, scratch_dir):
+    landing = f"{scratch_dir}/landing"
+    deliveries(spark).write.partitionBy("delivered_on").parquet(landing)
+    store = prepared_store(spark, f"{scratch_dir}/s")
+    start_stream(spark, landing, store, f"{store.root}/_stream_checkpoint").awaitTermination()
+    assert read_stream_table(spark, store).count() == 0
+    assert stream_daily_deliveries(spark, landing, store).count() == 5
