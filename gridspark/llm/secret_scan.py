@@ -47,6 +47,36 @@ ALLOWED = (
 
 MASK = "[secret]"
 SPAN = "struct<start:int,kind:int,end:int>"
+#: Matches whose positions are added up together.
+PART = 64
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _parts(items: Column) -> Column:
+    """An array cut into arrays of ``PART`` items."""
+    count = F.ceil(F.size(items) / PART).cast("int")
+    cut = F.transform(F.sequence(F.lit(1), F.greatest(count, F.lit(1))), lambda i: F.slice(items, (i - 1) * PART + 1, F.lit(PART)))
+    return F.slice(cut, F.lit(1), count)
+
+
+def _before(numbers: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """For each number of an array, what ``add`` makes of 0 and all numbers before it.
+
+    A fold copies its state at every step, so it must not hold a long list. The array
+    is folded in parts, then the parts' results, which takes time in proportion.
+    """
+    follow = lambda first, items: F.aggregate(items, F.array(first), lambda l, x: F.concat(l, F.array(add(F.element_at(l, -1), x))))
+
+    def run(parts: Column) -> Column:
+        totals = F.transform(parts, lambda part: F.aggregate(part, F.lit(0), add))
+        starts = F.slice(follow(F.lit(0), totals), F.lit(1), F.size(parts))
+        return F.flatten(F.zip_with(parts, starts, lambda part, start: F.slice(follow(start, part), F.lit(1), F.size(part))))
+
+    return _once(_parts(numbers), run)
 
 
 def _located(text: Column, pattern: str, kind: int, passes=None, group: int = 0) -> Column:
@@ -55,22 +85,47 @@ def _located(text: Column, pattern: str, kind: int, passes=None, group: int = 0)
     The gaps between matches and the matches alternate, so their lengths add up
     to every position. ``passes`` judges the text of ``group`` in a match.
     """
-    gaps, hits = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     judged = hits if group == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    steps = F.arrays_zip(
-        F.transform(gaps, F.length).alias("gap"), F.transform(hits, F.length).alias("hit"), judged.alias("value")
-    )
-
-    def step(state: Column, x: Column) -> Column:
-        start = state["at"] + x["gap"]
-        end = start + F.coalesce(x["hit"], F.lit(0))
-        found = F.array(F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end")).cast(SPAN))
-        keep = x["hit"].isNotNull() if passes is None else x["hit"].isNotNull() & passes(x["value"])
-        return F.struct(end.alias("at"), F.when(keep, F.concat(state["spans"], found)).otherwise(state["spans"]).alias("spans"))
+    gaps = F.slice(F.transform(F.split(text, pattern, -1), F.length), F.lit(1), F.size(hits))
+    steps = F.arrays_zip(gaps.alias("gap"), F.transform(hits, F.length).alias("hit"), judged.alias("value"))
+
+    def spans(steps: Column) -> Column:
+        before = _before(F.transform(steps, lambda x: x["gap"] + x["hit"]), lambda a, b: a + b)
+        found = F.zip_with(
+            steps,
+            before,
+            lambda x, at: F.struct(
+                (at + x["gap"]).alias("start"), F.lit(kind).alias("kind"), (at + x["gap"] + x["hit"]).alias("end"), x["value"].alias("value")
+            ),
+        )
+        kept = found if passes is None else F.filter(found, lambda s: passes(s["value"]))
+        return F.transform(kept, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
 
     none = F.array().cast(f"array<{SPAN}>")
-    folded = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda s: s["spans"])
-    return F.when(text.rlike(pattern), folded).otherwise(none)
+    return F.when(text.rlike(pattern), _once(steps, spans).cast(f"array<{SPAN}>")).otherwise(none)
+
+
+def larger(a: Column, b: Column) -> Column:
+    return F.greatest(a, b)
+
+
+def _joined(spans: Column, touching: bool) -> Column:
+    """Sorted spans with those that overlap, or also those that touch, made one; of kind -1."""
+
+    def join(spans: Column) -> Column:
+        reached = _before(F.transform(spans, lambda s: s["end"]), larger)
+        starts = F.zip_with(spans, reached, lambda s, end: F.struct(s["start"].alias("start"), end.alias("reached")))
+        apart = lambda s: (s["start"] > s["reached"] if touching else s["start"] >= s["reached"]) | (s["reached"] == 0)
+        last = F.coalesce(F.array_max(F.transform(spans, lambda s: s["end"])), F.lit(0))
+        return _once(F.filter(starts, apart), lambda heads: merged(heads, last))
+
+    def merged(heads: Column, last: Column) -> Column:
+        ends = F.concat(F.slice(F.transform(heads, lambda h: h["reached"]), F.lit(2), F.size(heads)), F.array(last))
+        span = lambda h, end: F.struct(h["start"].alias("start"), F.lit(-1).alias("kind"), end.alias("end"))
+        return F.zip_with(heads, F.slice(ends, F.lit(1), F.size(heads)), span).cast(f"array<{SPAN}>")
+
+    return _once(spans, join)
 
 
 def _kinds(code: Column, before: Column) -> Column:
@@ -163,10 +218,16 @@ def as_text(spans: Column) -> Column:
     )
 
 
-def _covered(span: Column, others: Column) -> Column:
-    """True if the other spans, sorted by start, together cover all of the span."""
-    further = lambda at, s: F.when(s["start"] <= at, F.greatest(at, s["end"])).otherwise(at)
-    return F.aggregate(others, span["start"], further) >= span["end"]
+def _uncovered(spans: Column, others: Column) -> Column:
+    """The spans that the others, sorted by start, don't cover together; in order of their start."""
+
+    def sweep(both: Column) -> Column:
+        covered = _before(F.transform(both, lambda s: F.when(s["kind"] < 0, s["end"]).otherwise(0)), larger)
+        marked = F.zip_with(both, covered, lambda s, end: F.struct(s.alias("span"), (s["end"] > end).alias("open")))
+        return F.transform(F.filter(marked, lambda m: m["open"] & (m["span"]["kind"] >= 0)), lambda m: m["span"])
+
+    swept = _once(F.array_sort(F.concat(_joined(others, touching=True), spans)), sweep)
+    return F.when((F.size(spans) > 0) & (F.size(others) > 0), swept).otherwise(spans)
 
 
 def _scanned(docs: DataFrame, text_column: str) -> DataFrame:
@@ -182,7 +243,7 @@ def _scanned(docs: DataFrame, text_column: str) -> DataFrame:
         _located(text, CANDIDATE, 3, looks_random).alias("random"),
     )
     found = found.select("row", F.array_sort("base").alias("base"), "random")
-    new = F.filter("random", lambda r: ~_covered(r, F.col("base")))
+    new = _uncovered(F.col("random"), F.col("base"))
     return found.select("row", "base", F.array_sort(F.concat("base", new)).alias("spans"))
 
 
@@ -207,13 +268,24 @@ def redact_secrets(docs: DataFrame, text_column: str = "text", mask: str = MASK)
 
 
 def redacted(text: Column, spans: Column, mask: str = MASK) -> Column:
-    """The text with every span, overlapping ones together, replaced by a mask."""
+    """The text with every span, overlapping ones together, replaced by a mask.
 
-    def step(state: Column, s: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
-        piece = F.when(s["start"] >= state["at"], F.array(gap, F.lit(mask))).otherwise(F.array().cast("array<string>"))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.concat(state["parts"], piece).alias("parts"))
+    Positions are counted from the start of a string, so the text is first cut into
+    stretches of a few spans.
+    """
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    rest = lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+    def gaps(merged: Column) -> Column:
+        """What stands before each span."""
+        ends = F.slice(F.concat(F.array(F.lit(0)), F.transform(merged, lambda m: m["end"])), F.lit(1), F.size(merged))
+        return F.zip_with(merged, ends, lambda m, end: F.struct(end.alias("start"), m["start"].alias("end")))
+
+    def masked(part: Column) -> Column:
+        begin = part[0]["start"]
+        cut = F.substring(text, begin + 1, F.element_at(part, -1)["end"] - begin)
+        piece = lambda cut, gap: F.substring(cut, gap["start"] - begin + 1, gap["end"] - gap["start"])
+        return _once(cut, lambda cut: F.array_join(F.transform(part, lambda gap: F.concat(piece(cut, gap), F.lit(mask))), ""))
+
+    parts = _once(_once(_joined(spans, touching=False), gaps), _parts)
+    head = F.array_join(F.transform(parts, masked), "")
+    rest = F.substring(text, F.array_max(F.transform(spans, lambda s: s["end"])) + 1, F.length(text))
+    return F.when(F.size(spans) > 0, F.concat(head, rest)).otherwise(text)

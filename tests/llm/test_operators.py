@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from itertools import combinations
 
 import numpy as np
@@ -389,3 +390,34 @@ def test_a_quality_rule_that_the_others_contradict_loses_weight(spark, data_root
     accuracy, bad = quality.estimate(patterns, np.array([700.0, 100.0, 200.0]))
     assert accuracy[0, 2] < 0.85 < accuracy[0, :2].min()
     assert (quality.posterior(patterns, accuracy, bad)[:, 1] > 0.5).tolist() == [False, True, False]
+
+
+def test_many_secrets_in_one_text_take_time_in_proportion(spark):
+    # Invented keys, with characters of several bytes between them.
+    text = " é ".join(f"token={i:08d}" for i in range(60_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
+    began = time.time()
+    found = secret_scan.find_secrets(docs).first()
+    assert len(found["base"]) == 60_000 and text[found["base"][-1]["start"] :] == "token=00059999"
+    masked = secret_scan.redact_secrets(docs).first()["text"]
+    assert masked == " é ".join([secret_scan.MASK] * 60_000)
+    assert time.time() - began < 60
+
+
+def test_spans_compare_right_where_hashes_modulo_powers_of_two_collide():
+    word = "ab"
+    for _ in range(11):  # the Thue-Morse word: each half is the other with its letters swapped
+        word += word.translate({97: 98, 98: 97})
+    other = word.translate({97: 98, 98: 97})
+    shared = fingerprints.compared([word, "same start, x", ""], [other, "same start, y", "z"])[-1].to_pylist()
+    assert shared == [0, 12, 0]
+
+
+def test_the_end_of_a_text_counts_as_much_as_its_start():
+    r = random.Random(1)
+    fresh = " ".join(f"w{r.randint(0, 10**9)}" for _ in range(400))
+    stale = " ".join(f"w{r.randint(0, 20)}" for _ in range(400))
+    data = [f"{fresh} {stale}".encode(), f"{stale} {fresh}".encode()]
+    bounds = np.cumsum([0, *map(len, data)])
+    known = quality.measures(np.frombuffer(b"".join(data), np.uint8), bounds)[:, list(quality.RULES).index("known")]
+    assert known[0] == pytest.approx(known[1], abs=0.01) and known[0] > 0.4
