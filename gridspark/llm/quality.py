@@ -29,8 +29,8 @@ RULES = {
     "runs": (0.02, 0.15),
     "known": (0.35, 0.42),
 }
-#: Words from the start of a text among which known ones are counted; longer texts repeat more.
-FIRST_WORDS = 200
+#: Words of a stretch, within which known words are counted; a whole text repeats more the longer it is.
+STRETCH = 200
 ROUNDS = 100
 #: Shares of right votes on good and on bad texts from which the estimate starts; a rule sees few kinds of bad texts.
 START_ACCURACY = (0.98, 0.3)
@@ -43,7 +43,7 @@ def measures(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The rules' measures of every text.
 
     Shares of capitals, marks, words equal to the one before, table bars, runs of
-    marks, and words that the text's start has already used.
+    marks, and words already used in their stretch of 200 words.
     """
     edge = lambda mask: np.diff(np.concatenate([[0], np.cumsum(mask)])[bounds])
     capital = (data >= 65) & (data <= 90)
@@ -56,9 +56,10 @@ def measures(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     row = np.repeat(np.arange(len(count)), count)
     same = words.hashes(data)
     again = np.flatnonzero((same[1:] == same[:-1]) & (row[1:] == row[:-1])) + 1
-    early = np.flatnonzero(np.arange(len(row)) - words.first[row] < FIRST_WORDS)
-    in_text = same[early] + row[early].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    new = np.bincount(row[early[np.unique(in_text, return_index=True)[1]]], minlength=len(count))
+    place = np.arange(len(row)) - words.first[row]
+    stretch = np.cumsum(place % STRETCH == 0).astype(np.uint64)
+    in_stretch = same + stretch * np.uint64(0x9E3779B97F4A7C15)
+    new = np.bincount(row[np.unique(in_stretch, return_index=True)[1]], minlength=len(count))
     letters, size, some = np.maximum(edge(letter), 1), np.maximum(np.diff(bounds), 1), np.maximum(count, 1)
     return np.stack(
         [
@@ -67,7 +68,7 @@ def measures(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
             np.bincount(row[again], minlength=len(count)) / some,
             edge(data == 124) / some,
             edge(twice) / some,
-            (np.minimum(count, FIRST_WORDS) - new) / np.minimum(some, FIRST_WORDS),
+            (count - new) / some,
         ],
         axis=1,
     )
