@@ -11,18 +11,23 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridspark.llm.bytes import SLICE_BYTES, PrefixHashes, mixed
+from gridspark.llm.bytes import KEPT_POWERS, SLICE_BYTES, PrefixHashes, mixed
 from gridspark.session import materialize
 
 SPAN = 24
 CLASSES = 64
 EMPTY = np.uint64(2**64 - 1)
+#: Modulus (a prime) and bases of the sums that decide on equal spans, and how many terms are summed at a time.
+PRIME = 2**50 - 27
+PRIME_BASES = (563_412_897_631_043, 918_273_645_546_371)
+SUMMED = 1 << 12
 
 COMPARED = (
     "n_chars bigint, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, near_edited double, "
@@ -30,6 +35,52 @@ COMPARED = (
 )
 
 
+def times(a: np.ndarray, b: np.ndarray | np.uint64) -> np.ndarray:
+    """Products modulo ``PRIME``; the quotient from floating point is off by one at most."""
+    quotient = (a.astype(np.float64) * b.astype(np.float64) / PRIME).astype(np.uint64)
+    rest = (a * b - quotient * np.uint64(PRIME)).astype(np.int64)
+    return (rest + PRIME * ((rest < 0).astype(np.int64) - (rest >= PRIME))).astype(np.uint64)
+
+
+class ExactSpans:
+    """Prefix sums modulo a prime, which tell whether two spans are equal.
+
+    Unlike hashes modulo a power of two, they have no texts that collide whatever the
+    base; two bases must agree.
+    """
+
+    _powers: dict[int, np.ndarray] = {}
+
+    def __init__(self, data: np.ndarray):
+        self.sides = [(self._totals(data, powers), powers) for powers in (self._tables(b, len(data) + 1) for b in PRIME_BASES)]
+
+    @classmethod
+    def _tables(cls, base: int, size: int) -> np.ndarray:
+        powers = cls._powers.get(base, np.ones(1, np.uint64))
+        while len(powers) < size:
+            powers = np.concatenate([powers, times(powers, np.uint64(pow(base, len(powers), PRIME)))])
+        if size <= KEPT_POWERS:
+            cls._powers[base] = powers
+        return powers
+
+    @staticmethod
+    def _totals(data: np.ndarray, powers: np.ndarray) -> np.ndarray:
+        """Sums are taken in rows short enough not to overflow, then over the rows."""
+        terms = np.zeros(-(-(len(data) + 1) // SUMMED) * SUMMED, np.uint64)
+        terms[1 : len(data) + 1] = (data.astype(np.uint64) + np.uint64(1)) * powers[: len(data)] % np.uint64(PRIME)
+        rows = np.cumsum(terms.reshape(-1, SUMMED), axis=1) % np.uint64(PRIME)
+        before = np.array([0, *accumulate(rows[:-1, -1].tolist(), lambda a, b: (a + b) % PRIME)], np.uint64)
+        return ((rows + before[:, None]) % np.uint64(PRIME)).ravel()
+
+    def equal(self, a: np.ndarray, b: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """Whether the spans of this size at ``a`` and, not before it, at ``b`` are equal."""
+        same = np.ones(len(a), bool)
+        for total, powers in self.sides:
+            first, second = ((total[x + size] + np.uint64(PRIME) - total[x]) % np.uint64(PRIME) for x in (a, b))
+            same &= times(first, powers[b - a]) == second
+        return same
+
+
 class SpanTable:
     """Prefix hashes of several texts laid end to end."""
 
@@ -53,11 +104,12 @@ class SpanTable:
         return kept.astype(">u2").reshape(-1, CLASSES)
 
     def common_extension(self, a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
-        """Length of the longest equal spans that start at ``a`` and at ``b``, ``most`` bytes at most."""
+        """Length of the longest equal spans that start at ``a`` and later at ``b``, ``most`` bytes at most."""
+        spans = ExactSpans(self.data)
         low, high = np.zeros_like(most), most.copy()
         while (low < high).any():
             middle = (low + high + 1) // 2
-            same = self.hashes.spans(a, a + middle) == self.hashes.spans(b, b + middle)
+            same = spans.equal(a, b, middle)
             low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
         return low
 
