@@ -46,7 +46,6 @@ HALF = np.uint64(1 << 63)
 LAST = 1 << 60
 #: Longs of 64 bits in a set's sketch: each bit tells whether an odd number of its n-grams falls there.
 SKETCH = 8
-SHARED = pa.list_(pa.struct([("often", pa.int64()), ("gram", pa.int64())]))
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, n: int = WORDS) -> list[np.ndarray]:
@@ -163,6 +162,7 @@ def _sum_by_text(table: pa.Table) -> pa.Table:
 
 
 def _list_shared(table: pa.Table) -> pa.Table:
+    """Like ``_count_shared``, with the n-grams of every text that others have, too, and how many do."""
     ids, sizes, counts, grams, often = _gathered(table, "<u8")
     row, shared = np.repeat(np.arange(len(counts)), counts), often > 1
     ends = np.concatenate([[0], np.cumsum(np.bincount(row[shared], minlength=len(counts)))]).astype(np.int32)
@@ -174,6 +174,48 @@ def _list_shared(table: pa.Table) -> pa.Table:
     return pa.table({"id": ids, "size": sizes, "alone": alone, "shared": lists})
 
 
+def _packed_by_origin(table: pa.Table, found: pa.Table) -> pa.Table:
+    """What a fragment found, packed into one row per slice of texts.
+
+    ``figures`` has size, own n-grams and number of shared ones of each text,
+    ``grams`` the shared ones with their frequency. Texts of which nothing was found
+    are left out.
+    """
+    origin = np.repeat(np.arange(len(table)), pc.list_value_length(table.column("ids")).to_numpy())
+    size, alone = found.column("size").to_numpy(), found.column("alone").to_numpy()
+    count, grams = np.zeros(len(found), np.int64), np.zeros((0, 2), np.int64)
+    if "shared" in found.column_names:
+        shared = found.column("shared").combine_chunks()
+        count = np.diff(shared.offsets.to_numpy()).astype(np.int64)
+        grams = np.column_stack([shared.values.field(f).to_numpy() for f in ("often", "gram")])
+    listed = np.flatnonzero((alone > 0) | (count > 0))
+    figures = np.column_stack([size, alone, count])[listed]
+    ends = np.searchsorted(origin[listed], np.arange(len(table) + 1))
+    gram_ends = np.concatenate([[0], np.cumsum(count[listed])])[ends]
+    cut = lambda values, at: pa.array([values[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary())
+    ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found.column("id").combine_chunks().take(pa.array(listed)))
+    columns = [table.column("origin"), ids, cut(figures, ends), cut(grams, gram_ends)]
+    return pa.table(columns, ["origin", "ids", "figures", "grams"]).filter(pa.array(np.diff(ends) > 0))
+
+
+def _rarest_of_slice(table: pa.Table) -> pa.Table:
+    """The n-grams that a search needs of every text of one slice, with their ranks."""
+    ids = table.column("ids").combine_chunks().flatten().dictionary_encode()
+    text = ids.indices.to_numpy()
+    unpacked = lambda name: np.concatenate([np.frombuffer(x.as_buffer(), "<i8") for x in table.column(name)])
+    figures, grams = unpacked("figures").reshape(-1, 3), unpacked("grams").reshape(-1, 2)
+    size, alone = np.zeros((2, len(ids.dictionary)), np.int64)
+    size[text] = figures[:, 0]
+    np.add.at(alone, text, figures[:, 1])
+    owner = np.repeat(text, figures[:, 2])
+    order = np.lexsort((grams[:, 1], grams[:, 0], owner))
+    owner, gram = owner[order], grams[order, 1]
+    rank = np.arange(len(owner)) - np.searchsorted(owner, owner) + alone[owner]
+    needed = rank <= allowance(size)[owner]
+    owner, gram, rank = owner[needed], gram[needed], rank[needed]
+    return pa.table({"gram": gram, "id": ids.dictionary.take(pa.array(owner)), "size": size[owner], "rank": rank})
+
+
 def _overlapping(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b, size_a, size_b) that reach the similarity; partial overlaps are summed over the fragments."""
     left, right = (sets.select(F.col("id").alias(c), "part", F.col("grams").alias(f"grams_{c}")) for c in "ab")
@@ -249,7 +291,8 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         )
     )
     signs = sets.where("part = 0").select("id", "size", "sign")
-    first = signs.groupBy("size", "sign").agg(F.min("id").alias("first"))
+    # Written first, so that the join can split a set that very many texts have.
+    first = materialize(signs.groupBy("size", "sign").agg(F.min("id").alias("first")))
     members = materialize(signs.join(first, ["size", "sign"]).groupBy("id").agg(F.min("first").alias("first")))
 
     rare = _rarest(sets.join(members.where("id = first").select("id"), "id"), kind, fragments)
@@ -327,6 +370,7 @@ def _rarest(sets: DataFrame, kind: str, fragments: int) -> DataFrame:
     """
 
     def deal_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        origin = TaskContext.get().partitionId() << 32
         for batch in batches:
             ends = np.cumsum(batch.column("size").to_numpy())
             for at in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(ends // 500_000)) + 1):
@@ -334,24 +378,21 @@ def _rarest(sets: DataFrame, kind: str, fragments: int) -> DataFrame:
                 grams = [
                     np.unique(g.values.to_numpy(zero_copy_only=False).view(np.uint64)) for g in part.column("grams")
                 ]
-                yield from _shares(part.column("id"), grams, fragments, True)
-                yield from _shares(part.column("id"), [~g[::-1] for g in grams], fragments, False, fragments)
+                yield from _shares(part.column("id"), grams, fragments, True, origin=origin)
+                rest = [~g[::-1] for g in grams]
+                yield from _shares(part.column("id"), rest, fragments, False, fragments, origin)
+                origin += 1
 
     def count(table: pa.Table) -> pa.Table:
-        if table.column("fragment")[0].as_py() < fragments:
-            return _list_shared(table)
-        counted = _count_shared(table)
-        return counted.append_column("shared", pa.array([[]] * len(counted), SHARED))
+        listed = _list_shared if table.column("fragment")[0].as_py() < fragments else _count_shared
+        return _packed_by_origin(table, listed(table))
 
     whole = sets.groupBy("id", "size").agg(F.flatten(F.collect_list("grams")).alias("grams"))
     found = (
         whole.mapInArrow(deal_sets, _share_schema(kind))
         .groupBy("fragment")
-        .applyInArrow(count, f"id {kind}, size bigint, alone bigint, shared array<struct<often:bigint,gram:bigint>>")
-        .groupBy("id", "size")
-        .agg(F.sum("alone").alias("alone"), F.array_sort(F.flatten(F.collect_list("shared"))).alias("shared"))
+        .applyInArrow(count, f"origin bigint, ids array<{kind}>, figures binary, grams binary")
+        .groupBy("origin")
+        .applyInArrow(_rarest_of_slice, f"gram bigint, id {kind}, size bigint, rank bigint")
     )
-    wanted = F.greatest(allowance_column("size") + 1 - F.col("alone"), F.lit(0))
-    first = F.slice("shared", 1, wanted.cast("int"))
-    listed = found.select("id", "size", "alone", F.posexplode(F.transform(first, lambda x: x["gram"])).alias("at", "gram"))
-    return materialize(listed.select("gram", "id", "size", (F.col("alone") + F.col("at")).alias("rank")))
+    return materialize(found)
