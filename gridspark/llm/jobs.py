@@ -34,6 +34,8 @@ URL_RULES = (
 )
 #: Share of the words that each language is to have in a mix.
 LANGUAGE_WEIGHTS = {"en": 0.55, "fr": 0.16, "de": 0.15, "es": 0.14}
+#: Reviewed documents that the classifier of languages is trained on.
+LABELLED_AT_MOST = 20_000
 MODEL_NAME = "piece_bpe_32k.model"
 
 
@@ -89,17 +91,23 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.judge_quality(corpus_table(spark, folder, "documents"))
 
 
-def labelled_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """Texts of the reviewed documents (those in ``labels``) with their language as domain."""
+def labelled_languages(spark: SparkSession, folder: str, documents: DataFrame, most: int = LABELLED_AT_MOST) -> DataFrame:
+    """Texts of reviewed documents (those in ``labels``) with their language as domain.
+
+    Where ``labels`` has more than ``most`` ids, about that many are chosen by a seeded
+    hash. So few are sent to all tasks, and texts are picked where they are read.
+    """
     reviewed = corpus_table(spark, folder, "labels").select("doc_id").distinct()
-    documents = corpus_table(spark, folder, "documents").where("lang is not null")
-    return documents.join(reviewed, "doc_id", "semi").select("text", F.col("lang").alias("domain"))
+    share = min(1.0, most / max(reviewed.count(), 1))
+    chosen = reviewed.where(F.pmod(F.xxhash64(F.lit(0), "doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    labelled = documents.where("lang is not null").join(F.broadcast(chosen), "doc_id", "semi")
+    return labelled.select("text", F.col("lang").alias("domain"))
 
 
 def language_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How often to use every document for the languages to reach their target weights."""
     documents = corpus_table(spark, folder, "documents")
-    return mixing.mix(documents, labelled_languages(spark, folder), LANGUAGE_WEIGHTS)
+    return mixing.mix(documents, labelled_languages(spark, folder, documents), LANGUAGE_WEIGHTS)
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
