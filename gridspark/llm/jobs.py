@@ -118,7 +118,8 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without byte strings of 400 bytes that occur more than once."""
     found = repeats.remove_repeats(corpus_table(spark, folder, "documents"))
-    return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
+    return found.withColumns({"kept_sha256": F.sha2("kept", 256), "text": text}).drop("kept")
 
 
 def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:

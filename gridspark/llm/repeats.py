@@ -173,9 +173,12 @@ def remove_repeats(
     are judged on the input; none reaches across texts. Returns one row per input
     row: the id, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs)
     and ``kept``, the remaining bytes (not always valid UTF-8). A null text counts
-    as empty. ``length`` may be 64 to 8,000. Ids are expected to be unique; copies
+    as empty. ``length`` may be 64 to 1,000: longer strings could be made whose hashes
+    agree though they differ. Ids are expected to be unique; copies
     of a row are cut alike. Texts without an id stay whole, but count for others.
     """
+    if not 64 <= length <= 1000:
+        raise ValueError("length must be between 64 and 1,000")
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
