@@ -43,13 +43,14 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats documents of languages that fall short of their target weight; each stays at least once."""
     ship_package(spark)
-    reviewed = jobs.corpus_table(spark, sf_dir, "labels").select("doc_id").distinct()
-    labelled = docs.where("lang is not null").join(reviewed, "doc_id", "semi")
-    labelled = labelled.select("text", F.col("lang").alias("domain"))
+    labelled = jobs.labelled_languages(spark, sf_dir, docs)
     mixed = mixing.mix(docs, labelled, jobs.LANGUAGE_WEIGHTS, least_rate=1.0)
     more = mixed.where("copies > 1").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    times = F.sequence(F.lit(1), F.coalesce("copies", F.lit(1)))
-    return docs.join(more, "doc_id", "left").select(*docs.columns, F.explode(times).alias("time")).drop("time")
+    more = more.select(F.col("doc_id").alias("repeated"), F.sequence(F.lit(1), "copies").alias("times"))
+    joined = docs.alias("docs").join(more.alias("more"), F.col("docs.doc_id") == F.col("more.repeated"), "left")
+    # One row per copy; the copies' numbers get no name that a column of the documents could have.
+    each = F.explode(F.coalesce("more.times", F.array(F.lit(1))))
+    return joined.select("docs.*", each.alias(uuid.uuid4().hex)).select(*[f"`{c}`" for c in docs.columns])
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
