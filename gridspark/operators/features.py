@@ -75,8 +75,8 @@ def peer_ratio(profile: DataFrame, peer: str = "customer_type") -> DataFrame:
     ).drop("_peer_median")
 
 
-def fraud_features(readings: DataFrame, meters: DataFrame, cases: DataFrame) -> DataFrame:
-    """One feature row per meter with readings, with its fraud label.
+def unlabelled_features(readings: DataFrame, meters: DataFrame) -> DataFrame:
+    """One row per meter with readings: its profile and its ratios to kVA and peers.
 
     Readings are shuffled once, on meter_id; the window and the per-meter
     aggregation share that partitioning. The per-meter profile is written once
@@ -86,8 +86,12 @@ def fraud_features(readings: DataFrame, meters: DataFrame, cases: DataFrame) ->
     profile = materialize(
         profile.withColumns({"cv": ratio("std_kwh", "mean_kwh"), "kwh_per_kva": ratio("mean_kwh", "kva")})
     )
-    with_peers = peer_ratio(profile)
-    return label_fraud(with_peers, cases).select(*FEATURE_COLUMNS)
+    return peer_ratio(profile)
+
+
+def fraud_features(readings: DataFrame, meters: DataFrame, cases: DataFrame) -> DataFrame:
+    """One feature row per meter with readings, with its fraud label."""
+    return label_fraud(unlabelled_features(readings, meters), cases).select(*FEATURE_COLUMNS)
 
 
 def feature_medians(df: DataFrame, features: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:

@@ -12,6 +12,9 @@ Loads run in dependency order: customers, meters, weather, readings.
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
+import json
 import uuid
 from dataclasses import dataclass
 
@@ -22,6 +25,7 @@ from pyspark.sql import types as T
 from gridspark.functions.values import heating_degree_days
 from gridspark.operators.cleaning import clean_readings_with_levels, first_arrival
 from gridspark.operators.corrections import restated_readings
+from gridspark.operators.marts import analytic_table
 from gridspark.operators.quality import (
     broken,
     customer_load_rules,
@@ -32,7 +36,7 @@ from gridspark.operators.quality import (
 )
 from gridspark.sources.schemas import DELIVERED, KEYS, STORED, TEMPERATURE
 from gridspark.sources.sinks import written
-from gridspark.sources.store import Store
+from gridspark.sources.store import PARTITION_COLUMN, MonthlyTable, Store
 
 REPORT_SCHEMA = T.StructType(
     [
@@ -173,7 +177,8 @@ def classify_readings(store: Store, cleaned: DataFrame, months: list) -> DataFra
     """Classify each row of a batch of delivered readings that was cleaned with its levels.
 
     The stored keys compared with are restricted to the months the batch
-    touches, so the anti join prunes the store's month folders.
+    touches, so the anti join prunes the store's month folders. Readings past
+    their retention date are skipped.
     """
     meters = store.read("meters").select("meter_id").distinct().withColumn("_meter_known", F.lit(True))
     checked = (
@@ -182,11 +187,16 @@ def classify_readings(store: Store, cleaned: DataFrame, months: list) -> DataFra
         .withColumn("_rules", broken(reading_load_rules()))
     )
     stored = store.readings_in_months(months)
-    return (
+    classified = (
         _stored_flag(checked, stored, list(KEYS["readings"]))
         .withColumn("_status", _status("_rules", "_stored"))
         .withColumn("_multiplicity", F.lit(1))
     )
+    keep_from = store.keep_from()
+    if keep_from is None:
+        return classified
+    expired = F.col("date") < F.lit(keep_from)
+    return classified.withColumn("_status", F.when(expired, STATUS_SKIPPED).otherwise(F.col("_status")))
 
 
 def load_daily_readings(spark: SparkSession, store: Store, delivered: DataFrame, load: int | None = None) -> LoadResult:
@@ -298,3 +308,58 @@ def apply_late_corrections(spark: SparkSession, store: Store, daily_readings: Da
         estimated = F.col("imputed") & F.col("source_seq").isNull()
         store.replace_months(months, newer.withColumn("imputed", estimated))
     return restated.select("meter_id", "date", "kwh", "stored_kwh", "zone", "source_seq", "changed")
+
+
+def archive_old_readings(store: Store, keep_from: dt.date) -> DataFrame:
+    """Replace stored readings dated before ``keep_from`` by monthly totals per meter; returns these totals.
+
+    ``keep_from`` is the first day of a month, so only whole months leave and no other
+    is read or written. Later loads skip readings of dates before it. Files of the old
+    versions stay on disk, where no reader of the store finds them, until they are purged.
+    """
+    if keep_from.day != 1:
+        raise ValueError("keep_from must be the first day of a month")
+    old = store.read("readings", with_partition=True).where(F.col(PARTITION_COLUMN) < F.lit(keep_from))
+    totals = old.groupBy("meter_id", F.col(PARTITION_COLUMN).alias("month")).agg(
+        F.count(F.lit(1)).alias("n_readings"), F.sum("kwh").cast("decimal(28,2)").alias("total_kwh")
+    )
+    return store.archive(totals, keep_from)
+
+
+def refresh_analytic_table(spark: SparkSession, store: Store, table: MonthlyTable) -> DataFrame:
+    """Bring the analytic table up to date with the store; returns its months and what was added to them.
+
+    The table notes for each month which reading files and which weather it was made
+    from. Only months for which these changed are joined again, and only those whose
+    rows changed are written. They come into force together, so a stop midway leaves
+    the previous table. The first run builds the whole table.
+    """
+    known = table.notes()
+    digest = lambda *columns: F.sum(F.xxhash64(*columns).cast("decimal(38,0)")).cast("string")
+    stored_weather = store.read("weather")
+    by_month = stored_weather.groupBy(F.trunc("date", "month").alias("month")).agg(digest(*stored_weather.columns).alias("digest"))
+    weather = {row["month"].isoformat(): row["digest"] for row in by_month.collect()}
+    files = store.month_files()
+    source = {m: hashlib.sha256(json.dumps([files.get(m), weather.get(m)]).encode()).hexdigest() for m in {*files, *known}}
+    stale = sorted(m for m in source if known.get(m, {}).get("source") != source[m])
+    notes, added, changed = {}, {}, []
+    if stale:
+        readings = store.readings_in_months([dt.date.fromisoformat(m) for m in stale])
+        rows = analytic_table(readings, store.read("meters"), store.read("customers"), stored_weather)
+        month = F.trunc("date", "month").cast("string")
+        found = rows.groupBy(month.alias("month")).agg(F.count(F.lit(1)).alias("rows"), digest(*rows.columns).alias("digest"))
+        now = {row["month"]: {"rows": row["rows"], "digest": row["digest"]} for row in found.collect()}
+        notes = {m: now.get(m, {"rows": 0, "digest": None}) | {"source": source[m]} for m in stale}
+        changed = [m for m in stale if notes[m]["digest"] != known.get(m, {}).get("digest")]
+        for m in set(stale) & set(known) - set(changed):
+            notes[m]["version"] = known[m]["version"]
+        newer = rows.where(month.isin(changed))
+        before = table.read(changed)
+        fresh = newer if before is None else newer.join(before.select("meter_id", "date"), ["meter_id", "date"], "left_anti")
+        added = {row["month"]: row["count"] for row in fresh.groupBy(month.alias("month")).count().collect()} if changed else {}
+        table.replace(newer if changed else None, notes)
+    report = [
+        (dt.date.fromisoformat(m), n["rows"], added.get(m, 0), m in changed)
+        for m, n in sorted((known | notes).items()) if n["rows"]
+    ]
+    return spark.createDataFrame(report, "month date, n_rows bigint, n_added bigint, rewritten boolean")

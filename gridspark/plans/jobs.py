@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspark.operators import alerts, lookup, marts, pseudonyms, quality, reports, weather
+from gridspark.operators import alerts, dossiers, lookup, losses, marts, pseudonyms, quality, reports, weather
 from gridspark.operators.cleaning import clean_readings_with_levels
 from gridspark.operators.load_profile import zone_hourly_load as zone_load
 from gridspark.plans import ingest
@@ -29,6 +29,7 @@ from gridspark.sources.store import Store
 DEFAULT_YEARS = 2
 PERIOD_START = dt.date(2024, 1, 1)
 PERIOD_END = dt.date(2025, 12, 31)
+KEEP_FROM = dt.date(2025, 1, 1)
 log = logging.getLogger("gridspark.jobs")
 
 
@@ -116,6 +117,14 @@ def apply_late_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.apply_late_corrections(spark, copy, ws.delivered("daily_readings"), f"{copy.root}/restated")
 
 
+def archive_old_readings(spark: SparkSession, folder: str, keep_from: dt.date = KEEP_FROM) -> DataFrame:
+    """Archive readings before ``keep_from`` as monthly totals, in a copy of the store; returns the totals."""
+    ws = Workspace(spark, folder)
+    copy = ws.fresh_store("archive")
+    copy.replace_tables({"readings": ws.store().read("readings", details=True)})
+    return ingest.archive_old_readings(copy, keep_from)
+
+
 def ignored_late_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Later deliveries carrying another value for a meter and day already received."""
     from gridspark.operators.corrections import late_corrections
@@ -412,6 +421,30 @@ def early_drop_alerts(spark: SparkSession, folder: str, threshold: float = alert
     return alerts.drop_alerts(measured_readings(ws), ws.store().read("meters"), ws.delivered("fraud_cases"), threshold)
 
 
+def fraud_energy_loss(spark: SparkSession, folder: str, price: float = losses.PRICE) -> DataFrame:
+    """Likely first day of each confirmed fraud, and the energy and money lost until it was detected."""
+    ws = Workspace(spark, folder)
+    return losses.fraud_energy_loss(measured_readings(ws), ws.store().read("meters"), ws.delivered("fraud_cases"), price)
+
+
+def customer_data_access(spark: SparkSession, folder: str, customer_ids: list[str] | None = None) -> DataFrame:
+    """Write one record per requested customer (all by default) with everything held on it, and return the records.
+
+    Fraud cases and scores are left out; unknown and repeated ids add nothing.
+    """
+    ws = Workspace(spark, folder)
+    store = ws.store()
+    customers = store.read("customers")
+    if customer_ids is not None:
+        asked = spark.createDataFrame([(c,) for c in sorted(set(customer_ids))], "customer_id string")
+        customers = customers.join(asked, "customer_id", "left_semi")
+    records = dossiers.customer_records(
+        customers, store.read("meters"), ws.delivered("complaints"), readings=store.read("readings"),
+        hourly=ws.delivered("hourly_readings"), terminations=ws.delivered("terminations"),
+    )
+    return written(spark, records, ws.output(f"customer_records/{uuid.uuid4().hex}"))
+
+
 def weather_adjusted_energy(spark: SparkSession, folder: str) -> DataFrame:
     """Each meter's mean daily energy per year, corrected to normal degree-days."""
     ws = Workspace(spark, folder)

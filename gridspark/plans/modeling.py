@@ -8,21 +8,26 @@ comparison, release), so each model is fitted once per input.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspark.operators import features as feat
 from gridspark.operators import forecast as fc
-from gridspark.operators import fraud, isolation, metrics
+from gridspark.operators import dossiers, drift, fraud, isolation, metrics
 from gridspark.plans.jobs import analytic
 from gridspark.plans.workspace import Workspace
 from gridspark.operators.reports import daily_demand as daily_demand_of
-from gridspark.sources.sinks import csv_sink
+from gridspark.session import materialize
+from gridspark.sources.sinks import csv_sink, written
 
 RECALL_NS = (24, 50, 70, 100)
 COMPARE_NS = (24, 50, 100)
 TOP_K = 50
+# First and last day of the periods between which drift is measured.
+REFERENCE_PERIOD = (dt.date(2024, 7, 1), dt.date(2024, 12, 31))
+CURRENT_PERIOD = (dt.date(2025, 7, 1), dt.date(2025, 12, 31))
 
 
 # -- features --------------------------------------------------------------------------
@@ -202,6 +207,31 @@ def top_fraud_suspects(spark: SparkSession, folder: str, k: int = TOP_K) -> Data
     return top
 
 
+def suspect_review_file(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
+    """Write and return what a reviewer needs to know about each of the k top suspects before accusing anyone."""
+    ws = Workspace(spark, folder)
+    store = ws.store()
+    suspects = top_fraud_suspects(spark, folder, k).select("rank", "meter_id", "score")
+    files = dossiers.suspect_files(
+        suspects, store.read("readings", details=True), store.read("meters"), ws.delivered("terminations"),
+        ws.delivered("fraud_cases"),
+    )
+    return written(spark, files, ws.output(f"suspect_files/{uuid.uuid4().hex}"))
+
+
+def fraud_feature_drift(spark: SparkSession, folder: str, reference: tuple[dt.date, dt.date] = REFERENCE_PERIOD,
+                        current: tuple[dt.date, dt.date] = CURRENT_PERIOD) -> DataFrame:
+    """How far each fraud feature has moved between two periods, computed from the readings of each alone."""
+    store = Workspace(spark, folder).store()
+
+    def of_period(first: dt.date, last: dt.date) -> DataFrame:
+        readings = store.read("readings").where(F.col("date").between(first, last))
+        rows = feat.unlabelled_features(readings, store.read("meters"))
+        return materialize(rows.select(*[F.round(F.col(c).cast("double"), 6).alias(c) for c in feat.SUPERVISED_FEATURES]))
+
+    return drift.feature_drift(of_period(*reference), of_period(*current), feat.SUPERVISED_FEATURES)
+
+
 def fraud_feature_importance(spark: SparkSession, folder: str, trees: int = fraud.FOREST_TREES) -> DataFrame:
     """Impurity importance of each feature in a class-balanced forest fitted on all meters."""
     imputed, _ = imputed_with_medians(spark, folder)

@@ -7,6 +7,7 @@ Layout under ``root``::
     quarantine/<table>/                              rejected rows with the names of the rules they broke
     _reports/                                        what every load did to every table
     _manifests/<number>.json                         versions in force, one file per rewrite
+    archive/<version>/                               monthly totals of readings past their retention date
     _staging/<table>/<run>/                          classified rows of a load, before the append
 
 A store outlives the deliveries that filled it: any later run that opens the same
@@ -44,14 +45,13 @@ def stored_schema(table: str) -> T.StructType:
     return schema
 
 
-class Store:
-    """A folder of insert-only Parquet tables."""
+class Versioned:
+    """A folder whose numbered manifests say which versions of its data are in force."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    # -- versions ------------------------------------------------------------
     def _manifest(self) -> dict:
         for name in sorted(fs.names(self.spark, f"{self.root}/_manifests"), reverse=True):
             try:
@@ -64,6 +64,41 @@ class Store:
         number = 1 + max([int(n.split(".")[0]) for n in fs.names(self.spark, f"{self.root}/_manifests")], default=0)
         fs.write_text(self.spark, f"{self.root}/_manifests/{number:012d}.json", json.dumps(manifest))
 
+
+class MonthlyTable(Versioned):
+    """A derived table with one folder per month, of which some can be replaced at once.
+
+    Beside each month stand notes of the writer's, such as what the month was made from.
+    """
+
+    def notes(self) -> dict[str, dict]:
+        """Notes by month start (as ISO text) for every month ever written."""
+        return self._manifest().get("months", {})
+
+    def read(self, months: list[str] | None = None) -> DataFrame | None:
+        """The table or some of its months; None if nothing is stored for them."""
+        chosen = {m: n["version"] for m, n in self.notes().items() if months is None or m in months}
+        paths = [f"{self.root}/version={v}/{PARTITION_COLUMN}={m}" for m, v in sorted(chosen.items())]
+        paths = [path for path in paths if fs.exists(self.spark, path)]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def replace(self, rows: DataFrame | None, notes: dict[str, dict]) -> None:
+        """Write ``rows`` as all there is for their months and switch to them, with the notes of all months given.
+
+        Months that have notes but no rows keep what is stored if the notes name its version.
+        """
+        version = uuid.uuid4().hex[:12]
+        if rows is not None:
+            partitioned = rows.withColumn(PARTITION_COLUMN, F.trunc("date", "month")).hint("rebalance", PARTITION_COLUMN)
+            partitioned.write.partitionBy(PARTITION_COLUMN).parquet(f"{self.root}/version={version}")
+        newer = {m: {"version": version} | n for m, n in notes.items()}
+        self._switch({"months": self.notes() | newer})
+
+
+class Store(Versioned):
+    """A folder of insert-only Parquet tables."""
+
+    # -- versions ------------------------------------------------------------
     def _reading_versions(self) -> tuple[str, dict[str, str]]:
         """Version of the readings, and of the months that were rewritten since."""
         entry = self._manifest().get("readings", {})
@@ -79,6 +114,17 @@ class Store:
         newer = [f"{self.root}/readings/version={v}/{folder(m)}" for m, v in sorted(months.items())]
         return kept + [path for path in newer if fs.exists(self.spark, path)]
 
+    def month_files(self) -> dict[str, list[str]]:
+        """Names of the files that hold each month's readings; any load or rewrite changes them."""
+        version, months = self._reading_versions()
+        stored = [n.split("=")[-1] for n in fs.names(self.spark, f"{self.root}/readings/version={version}") if "=" in n]
+        of_month = dict.fromkeys(stored, version) | months
+        files = {
+            m: [n for n in fs.names(self.spark, f"{self.root}/readings/version={v}/{PARTITION_COLUMN}={m}") if n.endswith(".parquet")]
+            for m, v in of_month.items()
+        }
+        return {m: sorted(names) for m, names in files.items() if names}
+
     # -- reads ---------------------------------------------------------------
     def read(self, table: str, with_partition: bool = False, details: bool = False) -> DataFrame:
         """The stored table (empty with its schema when nothing is stored yet).
@@ -171,6 +217,35 @@ class Store:
         manifest["readings"] = entry | {"months": entry.get("months", {}) | newer}
         self._switch(manifest)
 
+    # -- retention -----------------------------------------------------------
+    def keep_from(self) -> date | None:
+        """First day of which daily readings are kept; None if they never expire."""
+        kept = self._manifest().get("keep_from")
+        return date.fromisoformat(kept) if kept else None
+
+    def archive(self, totals: DataFrame, keep_from: date) -> DataFrame:
+        """Let monthly ``totals`` take the place of all readings before ``keep_from``; returns them.
+
+        One manifest takes the readings out and the totals in, so no energy is lost or
+        doubled if the job stops midway.
+        """
+        version = uuid.uuid4().hex[:12]
+        expired = [m for m in self.month_files() if date.fromisoformat(m) < keep_from]
+        manifest = self._manifest() | {"keep_from": max(keep_from, self.keep_from() or keep_from).isoformat()}
+        if expired:
+            totals.write.parquet(f"{self.root}/archive/{version}")
+            entry = manifest.get("readings", {"version": "0"})
+            gone = dict.fromkeys(expired, version)
+            manifest["readings"] = entry | {"months": entry.get("months", {}) | gone}
+            manifest["archive"] = [*manifest.get("archive", []), version]
+        self._switch(manifest)
+        return self.spark.read.parquet(f"{self.root}/archive/{version}") if expired else totals.limit(0)
+
+    def read_archive(self) -> DataFrame | None:
+        """Monthly totals of all readings archived so far; None before the first."""
+        paths = [f"{self.root}/archive/{version}" for version in self._manifest().get("archive", [])]
+        return self.spark.read.parquet(*paths) if paths else None
+
     # -- loads ---------------------------------------------------------------
     def next_load(self) -> int:
         """Number of the load that comes after those reported so far, from 1."""

@@ -10,7 +10,7 @@ from gridspark.plans import ingest, jobs
 from gridspark.sources import readers
 from gridspark.sources.schemas import DELIVERED
 from gridspark.sources.sinks import csv_sink
-from gridspark.sources.store import Store
+from gridspark.sources.store import MonthlyTable, Store
 
 D = dt.date(2024, 3, 1)
 ODD_TOWNS = [' outer ', 'say "hi", ok', "two\nlines", "cr\r\nlf", "back\\slash", '"', "tab\t", "l'été", "#5", "", None]
@@ -119,3 +119,63 @@ def test_means_come_from_delivered_values(spark):
     assert got[("1", 0)] == got[("1", 1)] == 9999999999.99
     huge = clean_daily_readings(readings(spark, [(0, 0, "20000000000"), (1, 0, "1"), (2, 0, None), (3, 0, "1")]))
     assert huge.where(F.col("imputed")).first()["kwh"] == Decimal("6666666667.33")
+
+
+def test_archived_readings_leave_the_store_and_stay_away(spark, filled):
+    store, rows = filled
+    ingest.load_daily_readings(spark, store, readings(spark, [(1, 0, "3"), (1, 40, "4"), (1, 80, "5")]))
+    energy = lambda: sum(r["kwh"] for r in store.read("readings").collect())
+    archived = lambda: sum(r["total_kwh"] for r in store.read_archive().collect())
+    total = energy()
+    with pytest.raises(ValueError):
+        ingest.archive_old_readings(store, dt.date(2024, 4, 2))
+    april, may = dt.date(2024, 4, 1), dt.date(2024, 5, 1)
+    first = {(r["meter_id"][-1], r["month"]): (r["n_readings"], float(r["total_kwh"])) for r in ingest.archive_old_readings(store, april).collect()}
+    assert first == {("0", D): (2, 30.0), ("1", D): (1, 3.0)}
+    assert energy() + archived() == total and store.read("readings").where(F.col("date") < april).count() == 0
+    assert ingest.archive_old_readings(store, april).count() == 0
+    ingest.load_daily_readings(spark, store, readings(spark, [(0, 0, "10"), (0, 2, "9"), (0, 41, "1")]))
+    assert energy() + archived() == total + 1
+    later = ingest.archive_old_readings(store, may).collect()
+    assert {r["month"] for r in later} == {april} and energy() + archived() == total + 1
+    ingest.archive_old_readings(store, april)
+    assert store.keep_from() == may
+
+
+def test_a_stopped_archive_keeps_all_energy(spark, filled, monkeypatch):
+    store, _ = filled
+    before = sorted(map(tuple, store.read("readings").collect()))
+    monkeypatch.setattr(Store, "_switch", lambda self, manifest: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        ingest.archive_old_readings(store, dt.date(2024, 4, 1))
+    again = Store(spark, store.root)
+    assert sorted(map(tuple, again.read("readings").collect())) == before and again.read_archive() is None
+
+
+def test_a_refreshed_table_equals_a_new_one(spark, scratch_dir, filled, monkeypatch):
+    store, _ = filled
+    weather = lambda days: spark.createDataFrame([(D + dt.timedelta(days=d), "Docks", 4.0, None, None, d) for d in days], DELIVERED["weather"])
+    table = MonthlyTable(spark, f"{scratch_dir}/analytic")
+    refresh = lambda t=table: [tuple(r) for r in ingest.refresh_analytic_table(spark, store, t).collect()]
+    stored = lambda t=table: sorted(map(str, t.read().drop("month_start").collect()))
+    april, may = dt.date(2024, 4, 1), dt.date(2024, 5, 1)
+    assert refresh() == []
+    ingest.load_weather(spark, store, weather([0, 1]))
+    assert refresh() == [(D, 2, 2, True)]
+    # New readings without weather change nothing; weather for stored readings adds their month.
+    ingest.load_daily_readings(spark, store, readings(spark, [(1, 5, "3"), (1, 70, "4")]))
+    assert refresh() == [(D, 2, 0, False)]
+    march = table.read(["2024-03-01"]).inputFiles()
+    ingest.load_weather(spark, store, weather([40, 70]))
+    before = stored()
+    with monkeypatch.context() as stop:
+        stop.setattr(MonthlyTable, "_switch", lambda self, manifest: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            refresh()
+    assert stored() == before
+    assert refresh() == [(D, 2, 0, False), (april, 1, 1, True), (may, 1, 1, True)]
+    assert table.read(["2024-03-01"]).inputFiles() == march
+    assert refresh() == [(D, 2, 0, False), (april, 1, 0, False), (may, 1, 0, False)]
+    new = MonthlyTable(spark, f"{scratch_dir}/new")
+    refresh(new)
+    assert stored() == stored(new)
