@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,8 @@ from gridspark.operators.quality import broken, reading_load_rules
 from gridspark.session import materialize
 from gridspark.sources import fs
 from gridspark.sources.schemas import DELIVERED, ENERGY
-from gridspark.sources.store import PARTITION_COLUMN, Store
+from gridspark.sources.sinks import written
+from gridspark.sources.store import PARTITION_COLUMN, Store, Versioned
 
 TABLE = "stream_readings"
 # Notes of the deliveries that each micro-batch has files of, and of the last one loaded.
@@ -53,36 +55,78 @@ def stream_table_path(store: Store) -> str:
     return f"{store.root}/{TABLE}"
 
 
+class Withdrawals(Versioned):
+    """Deliveries taken back, and the readings that took the place of theirs.
+
+    Stored rows are never rewritten: readers leave out those of withdrawn deliveries and
+    add the replacements. One manifest names both, so they come into force together.
+    """
+
+    def __init__(self, store: Store):
+        super().__init__(store.spark, f"{store.root}/{TABLE}_withdrawals")
+
+    def kept(self, rows: DataFrame, *more: tuple[str, str]) -> DataFrame:
+        """Rows of deliveries that aren't withdrawn, nor among the further ranges of days."""
+        for first, last in [*self._manifest().get("days", []), *more]:
+            rows = rows.where(~F.col("delivered_on").between(dt.date.fromisoformat(first), dt.date.fromisoformat(last)))
+        return rows
+
+    def replacements(self) -> list[DataFrame]:
+        return [self.spark.read.parquet(f"{self.root}/{name}") for name in self._manifest().get("replacements", [])]
+
+    def add(self, days: tuple[str, str], replacements: DataFrame) -> DataFrame:
+        """Withdraw the deliveries of a range of days and return the written replacements."""
+        name = uuid.uuid4().hex[:12]
+        rows = written(self.spark, replacements, f"{self.root}/{name}")
+        manifest = self._manifest()
+        self._switch({"days": [*manifest.get("days", []), days], "replacements": [*manifest.get("replacements", []), name]})
+        return rows
+
+
 def read_stream_table(spark: SparkSession, store: Store) -> DataFrame:
+    """The readings in force, without those of withdrawn deliveries."""
     path = stream_table_path(store)
     if fs.has_data(spark, path):
-        return spark.read.schema(STREAM_SCHEMA).parquet(path).drop(PARTITION_COLUMN)
-    return spark.createDataFrame([], STREAM_SCHEMA).drop(PARTITION_COLUMN)
+        rows = spark.read.schema(STREAM_SCHEMA).parquet(path).drop(PARTITION_COLUMN)
+    else:
+        rows = spark.createDataFrame([], STREAM_SCHEMA).drop(PARTITION_COLUMN)
+    withdrawals = Withdrawals(store)
+    for more in withdrawals.replacements():
+        rows = rows.unionByName(more)
+    return withdrawals.kept(rows)
 
 
-def load_deliveries(spark: SparkSession, store: Store, batch: DataFrame, batch_id: int | None = None) -> None:
-    """Load every delivery of ``batch`` as if loaded one after another in delivery order."""
+def checked_deliveries(store: Store, batch: DataFrame) -> DataFrame:
+    """Every delivery of ``batch`` cleaned on its own, with the load rules that each reading breaks."""
     cleaned = clean_readings_with_levels(batch, batch=["delivered_on"])
     meters = store.read("meters").select("meter_id").distinct().withColumn("_meter_known", F.lit(True))
-    checked = materialize(
+    return materialize(
         cleaned.join(meters, "meter_id", "left")
         .withColumn("_meter_known", F.coalesce(F.col("_meter_known"), F.lit(False)))
         .withColumn("rules", broken(reading_load_rules()))
     )
-    rejected = checked.where(F.size("rules") > 0)
-    valid = checked.where(F.size("rules") == 0)
-    earliest = valid.groupBy("meter_id", "date").agg(
+
+
+def earliest_valid(checked: DataFrame) -> DataFrame:
+    """Per meter and date, the valid reading of the first delivery that has one."""
+    return checked.where(F.size("rules") == 0).groupBy("meter_id", "date").agg(
         F.min(F.struct("delivered_on", "kwh", "zone")).alias("_first")
-    ).select("meter_id", "date", "_first.kwh", "_first.zone", "_first.delivered_on")
+    ).select("meter_id", "date", F.col("_first.kwh").cast(ENERGY).alias("kwh"), "_first.zone", "_first.delivered_on")
+
+
+def load_deliveries(spark: SparkSession, store: Store, batch: DataFrame, batch_id: int | None = None) -> None:
+    """Load every delivery of ``batch`` that isn't withdrawn, as if one after another in delivery order."""
+    checked = checked_deliveries(store, Withdrawals(store).kept(batch))
+    rejected = checked.where(F.size("rules") > 0)
     stored = read_stream_table(spark, store).select("meter_id", "date")
-    new = earliest.join(stored, ["meter_id", "date"], "left_anti")
+    new = earliest_valid(checked).join(stored, ["meter_id", "date"], "left_anti")
     tag = "stream" if batch_id is None else f"stream-{batch_id}"
     rejected.select("meter_id", "date", "kwh", "zone", "delivered_on", "raw_kwh", "rules").withColumn(
         "run_id", F.lit(tag)
     ).write.mode("append").parquet(f"{store.root}/quarantine/{TABLE}")
     (
         new.select(
-            "meter_id", "date", F.col("kwh").cast(ENERGY).alias("kwh"), "zone", "delivered_on",
+            "meter_id", "date", "kwh", "zone", "delivered_on",
             F.trunc("date", "month").alias(PARTITION_COLUMN),
         )
         .hint("rebalance", PARTITION_COLUMN)
@@ -132,3 +176,36 @@ def stream_daily_deliveries(spark: SparkSession, landing: str, store: Store, max
     query.awaitTermination()
     load_waiting(spark, landing, store)
     return read_stream_table(spark, store)
+
+
+def withdraw_deliveries(spark: SparkSession, store: Store, daily_readings: DataFrame, first_day: dt.date,
+                        last_day: dt.date) -> DataFrame:
+    """Take the deliveries of these days, both included, back out of the stored readings.
+
+    A reading that they had stored gives way to that of the first other delivery with a
+    valid one for the same meter and date, or disappears; later loads skip the withdrawn
+    deliveries. Returns these readings as stored before and after. Only deliveries that
+    report the same meters and dates are cleaned again, whole, as their estimates need
+    all their rows. A second run changes nothing and returns no rows.
+    """
+    if first_day > last_day:
+        raise ValueError("first_day must not be after last_day")
+    days = (first_day.isoformat(), last_day.isoformat())
+    withdrawals = Withdrawals(store)
+    old = materialize(
+        read_stream_table(spark, store).where(F.col("delivered_on").between(first_day, last_day)).select(
+            "meter_id", "date", F.col("kwh").alias("old_kwh"), F.col("delivered_on").alias("old_delivered_on")
+        )
+    )
+    others = withdrawals.kept(daily_readings, days)
+    keys = old.select("meter_id", "date")
+    deliveries = others.join(keys, ["meter_id", "date"], "left_semi").select("delivered_on").distinct()
+    batch = others.join(F.broadcast(deliveries), "delivered_on", "left_semi")
+    found = earliest_valid(checked_deliveries(store, batch)).join(keys, ["meter_id", "date"], "left_semi")
+    new = withdrawals.add(days, found).select(
+        "meter_id", "date", F.col("kwh").alias("new_kwh"), F.col("zone").alias("new_zone"),
+        F.col("delivered_on").alias("new_delivered_on"),
+    )
+    return old.join(new, ["meter_id", "date"], "left").select(
+        "meter_id", "date", "old_kwh", "old_delivered_on", "new_kwh", "new_zone", "new_delivered_on"
+    )

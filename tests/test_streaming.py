@@ -2,10 +2,18 @@ import datetime as dt
 import os
 from pathlib import Path
 
+import pytest
+
 from gridspark.plans import ingest
 from gridspark.sources.schemas import DELIVERED
 from gridspark.sources.store import Store
-from gridspark.streaming.deliveries import read_stream_table, start_stream, stream_daily_deliveries
+from gridspark.streaming.deliveries import (
+    load_deliveries,
+    read_stream_table,
+    start_stream,
+    stream_daily_deliveries,
+    withdraw_deliveries,
+)
 
 D = dt.date(2024, 5, 1)
 
@@ -92,3 +100,27 @@ def test_a_run_stopped_before_its_load_is_continued(spark, scratch_dir):
     start_stream(spark, landing, store, f"{store.root}/_stream_checkpoint").awaitTermination()
     assert read_stream_table(spark, store).count() == 0
     assert stream_daily_deliveries(spark, landing, store).count() == 5
+
+
+def test_a_withdrawn_delivery_leaves_what_the_others_report(spark, scratch_dir):
+    data = deliveries(spark)
+    store = prepared_store(spark, f"{scratch_dir}/s")
+    load_deliveries(spark, store, data)
+    rows = lambda s: sorted(map(tuple, read_stream_table(spark, s).collect()))
+    on = lambda n: D + dt.timedelta(days=n)
+    with pytest.raises(ValueError):
+        withdraw_deliveries(spark, store, data, on(2), on(1))
+    # The first delivery gives way to a correction, the third one's estimate has no successor.
+    for number, (first, last) in enumerate([(1, 1), (3, 4), (5, 5)]):
+        changed = {(r[0], r[1]): tuple(r)[2:] for r in withdraw_deliveries(spark, store, data, on(first), on(last)).collect()}
+        if number == 0:
+            assert changed == {("PDL-000001", D): (10, on(1), 11, "Docks", on(5))}
+        elif number == 1:
+            assert changed == {("PDL-000002", D): (6, on(3), None, None, None), ("PDL-000002", on(2)): (6, on(3), None, None, None)}
+        left = data.where(~data.delivered_on.isin([on(1), on(3), on(5)][: number + 1]))
+        fresh = prepared_store(spark, f"{scratch_dir}/{number}")
+        load_deliveries(spark, fresh, left)
+        assert rows(store) == rows(fresh)
+        assert withdraw_deliveries(spark, store, data, on(first), on(last)).count() == 0
+        load_deliveries(spark, store, data)
+        assert rows(store) == rows(fresh)
