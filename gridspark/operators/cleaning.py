@@ -7,6 +7,7 @@ is collapsed before it is shuffled.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from gridspark.functions.values import as_energy, parse_kwh
 from gridspark.operators.stats import exact_sum
-from gridspark.session import materialize
+from gridspark.session import materialize, work_dir
+from gridspark.sources.sinks import written
 
 # Imputation levels recorded for each cleaned reading.
 LEVEL_VALID = 0
@@ -180,7 +182,9 @@ def clean_readings_with_levels(raw: DataFrame, batch: Sequence[str] = ()) -> Dat
     """
     batch = list(batch)
     kept = first_arrival(raw.select("meter_id", "date", "kwh", "zone", "delivered_on", "seq"), [*batch, "meter_id", "date"])
-    kept = materialize(kept.withColumns({"value": parse_kwh("kwh"), "raw_kwh": F.col("kwh")}).drop("kwh"))
+    kept = kept.withColumns({"value": parse_kwh("kwh"), "raw_kwh": F.col("kwh")}).drop("kwh")
+    # The totals that fill gaps each read only a few columns of this copy.
+    kept = written(raw.sparkSession, kept, f"{work_dir(raw.sparkSession)}/kept-{uuid.uuid4().hex}")
     cleaned = impute_hierarchical(kept, "value", batch=batch)
     return cleaned.withColumnRenamed("value", "kwh")
 

@@ -86,7 +86,8 @@ def paginate(df: DataFrame, order: list[str], skip: int = 0, limit: int = 100) -
 
     The page is cut with ``offset`` and ``limit`` after a sort on ``order``,
     which Spark runs as a distributed top-k; no row number over the whole table
-    is computed. Pages of whole tables come from :func:`page_of`.
+    is computed. It keeps ``skip + limit`` rows in one task, so deep pages come from
+    :func:`page_of`.
     """
     check_page(skip, limit)
     page = df.orderBy(*order).offset(skip).limit(limit)

@@ -10,6 +10,7 @@ start from empty tables build a fresh store of their own.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
 import uuid
 
@@ -30,6 +31,8 @@ DEFAULT_YEARS = 2
 PERIOD_START = dt.date(2024, 1, 1)
 PERIOD_END = dt.date(2025, 12, 31)
 KEEP_FROM = dt.date(2025, 1, 1)
+#: Filtered rows that are sorted for a page in one task at most.
+TOP_ROWS = 10_000
 log = logging.getLogger("gridspark.jobs")
 
 
@@ -252,12 +255,32 @@ def weather_by_zone_dates(spark: SparkSession, folder: str, zone: str | None = N
         return _rejected_lookup(spark, "weather", error)
 
 
-def _stored_page(spark: SparkSession, folder: str, table: str, order: list[str], skip: int, limit: int) -> DataFrame:
-    """One page of a whole stored table, cut from its copy with row positions (written once)."""
+def _page_of_copy(spark: SparkSession, folder: str, name: str, rows: DataFrame, order: list[str], skip: int,
+                  limit: int) -> DataFrame:
+    """One page of ``rows``, cut from their copy with row positions (written once under ``name``)."""
     lookup.check_page(skip, limit)
     ws = Workspace(spark, folder)
-    build = lambda: lookup.with_positions(ws.store().read(table), order, ws.output(f"sorted/{table}-{uuid.uuid4().hex}"))
-    return lookup.page_of(ws.stage(f"positions_{table}", build), skip, limit)
+    build = lambda: lookup.with_positions(rows, order, ws.output(f"sorted/{name}-{uuid.uuid4().hex}"))
+    return lookup.page_of(ws.stage(f"positions_{name}", build), skip, limit)
+
+
+def _stored_page(spark: SparkSession, folder: str, table: str, order: list[str], skip: int, limit: int) -> DataFrame:
+    """One page of a whole stored table."""
+    return _page_of_copy(spark, folder, table, Workspace(spark, folder).store().read(table), order, skip, limit)
+
+
+def _filtered_page(spark: SparkSession, folder: str, table: str, rows: DataFrame, asked: tuple, order: list[str],
+                   skip: int, limit: int) -> DataFrame:
+    """One page of the rows found for ``asked``.
+
+    The first pages are the top rows of one sort. Later ones would keep all rows before
+    them in one task, so they come from a copy with row positions.
+    """
+    lookup.check_page(skip, limit)
+    if skip + limit <= TOP_ROWS:
+        return lookup.paginate(rows, order, skip, limit)
+    key = hashlib.sha256("|".join(map(str, asked)).encode()).hexdigest()[:16]
+    return _page_of_copy(spark, folder, f"{table}-{key}", rows, order, skip, limit)
 
 
 def readings_page(spark: SparkSession, folder: str, zone: str | None = None, start=None, end=None,
@@ -266,7 +289,7 @@ def readings_page(spark: SparkSession, folder: str, zone: str | None = None, sta
     if zone is None and start is None and end is None:
         return _stored_page(spark, folder, "readings", ["meter_id", "date"], skip, limit)
     rows = readings_by_zone_dates(spark, folder, zone, start, end)
-    return lookup.paginate(rows, ["meter_id", "date"], skip, limit)
+    return _filtered_page(spark, folder, "readings", rows, (zone, start, end), ["meter_id", "date"], skip, limit)
 
 
 def global_reading_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -298,7 +321,7 @@ def weather_page(spark: SparkSession, folder: str, zone: str | None = None, star
                  skip: int = 0, limit: int = 100) -> DataFrame:
     """One page of stored weather by date and zone, with 1-based positions."""
     rows = weather_by_zone_dates(spark, folder, zone, start, end)
-    return lookup.paginate(rows, ["date", "zone"], skip, limit)
+    return _filtered_page(spark, folder, "weather", rows, (zone, start, end), ["date", "zone"], skip, limit)
 
 
 def export_readings_json(spark: SparkSession, folder: str, zone: str | None = None, start=None, end=None) -> DataFrame:

@@ -81,3 +81,15 @@ def test_pages_together_return_every_row_once(spark, data_root):
     last = jobs.weather_page(spark, folder, skip=5000, limit=3).collect()
     everything = sorted((r.date, r.zone) for r in jobs.weather_by_zone_dates(spark, folder).collect())
     assert [(r.date, r.zone) for r in last] == everything[5000:5003]
+
+
+def test_deep_pages_of_filtered_rows_equal_the_sorted_rows(spark, data_root, monkeypatch):
+    folder, asked = f"{data_root}/sf0.001", {"zone": "Docks", "start": "2024-02-10"}
+    rows = jobs.readings_by_zone_dates(spark, folder, **asked).collect()
+    want = sorted((r.meter_id, r.date, r.kwh) for r in rows)
+    found = lambda skip: [tuple(r)[:4] for r in jobs.readings_page(spark, folder, **asked, skip=skip, limit=7).collect()]
+    near = found(20)
+    monkeypatch.setattr(jobs, "TOP_ROWS", 10)
+    assert near == found(20) == [(21 + i, *want[20 + i]) for i in range(7)]
+    assert found(len(want) - 2) == [(len(want) - 1 + i, *want[i - 2]) for i in range(2)]
+    assert found(len(want)) == [] and jobs.readings_page(spark, folder, zone="Docks", skip=20, limit=1).first().date < dt.date(2024, 2, 10)
