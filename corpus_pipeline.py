@@ -19,7 +19,7 @@ from gridspark.session import ship_package, work_dir
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents that the quality classifier rejects."""
+    """Drops the documents that the quality classifier rejects; those without text or words stay."""
     ship_package(spark)
     return quality.good_texts(docs)
 
@@ -35,13 +35,16 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replaces secrets by a mask; no document is dropped."""
+    """Replaces secrets by a mask; no document is dropped. A null text stays null, and so does its length."""
     masked = secret_scan.redact_secrets(docs)
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeats documents of languages that fall short of their target weight; each stays at least once."""
+    """Repeats documents of languages that fall short of their target weight; each stays at least once.
+
+    One without text or words counts as an average of the labelled documents.
+    """
     ship_package(spark)
     labelled = jobs.labelled_languages(spark, sf_dir, docs)
     mixed = mixing.mix(docs, labelled, jobs.LANGUAGE_WEIGHTS, least_rate=1.0)
@@ -54,7 +57,10 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, as packed unsigned 32-bit integers, and their number."""
+    """Token ids of every document, as packed unsigned 32-bit integers, and their number.
+
+    A null text counts as empty: it has the ids of begin and end only.
+    """
     ship_package(spark)
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], jobs.MODEL_NAME)
     ids = pieces.encode_texts(docs, model_file)
