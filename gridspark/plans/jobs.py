@@ -17,7 +17,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspark.operators import alerts, dossiers, lookup, losses, marts, pseudonyms, quality, reports, weather
+from gridspark.operators import (
+    alerts,
+    dossiers,
+    lookup,
+    losses,
+    marts,
+    pseudonyms,
+    quality,
+    registers,
+    reports,
+    weather,
+)
 from gridspark.operators.cleaning import clean_readings_with_levels
 from gridspark.operators.load_profile import zone_hourly_load as zone_load
 from gridspark.plans import ingest
@@ -444,6 +455,12 @@ def early_drop_alerts(spark: SparkSession, folder: str, threshold: float = alert
     return alerts.drop_alerts(measured_readings(ws), ws.store().read("meters"), ws.delivered("fraud_cases"), threshold)
 
 
+def stuck_registers(spark: SparkSession, folder: str, least: int = registers.LEAST_READINGS) -> DataFrame:
+    """Stretches of readings in which a meter showed the same energy every day, for field service to check."""
+    ws = Workspace(spark, folder)
+    return registers.stuck_registers(measured_readings(ws), ws.store().read("meters"), least)
+
+
 def fraud_energy_loss(spark: SparkSession, folder: str, price: float = losses.PRICE) -> DataFrame:
     """Likely first day of each confirmed fraud, and the energy and money lost until it was detected."""
     ws = Workspace(spark, folder)
