@@ -1,12 +1,13 @@
-"""Meters whose register stands still: long runs of the same daily energy."""
+"""Meters whose register stands still: runs of the same daily energy."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Readings of the same energy in a row from which on a register counts as stuck.
-LEAST_READINGS = 14
+# Readings of the same energy in a row from which on a register counts as stuck. Energy has two
+# decimals, so two equal readings are common, but three hardly ever happen by chance.
+LEAST_READINGS = 3
 
 
 def stuck_registers(readings: DataFrame, meters: DataFrame, least: int = LEAST_READINGS) -> DataFrame:
