@@ -25,8 +25,10 @@ TABLES = 10
 PROBES = 6
 #: Length of the lattice's unit in projected space.
 WIDTH = 1.2
-#: Most differing signs (of 64 random projections) of a pair worth its exact cosine; at a cosine of 0.9 nine differ on average.
-SIGNS = 24
+#: Words of 64 signs of random projections that are compared before a pair's exact cosine is worth taking.
+WORDS = 4
+#: Most differing signs of such a pair. At a cosine of 0.9, 37 differ on average with a deviation of 6; of unrelated vectors, 128.
+SIGNS = 72
 
 #: The 240 shortest vectors of the lattice: they lead to a point's nearest neighbours.
 SHORTEST = np.array(
@@ -59,6 +61,9 @@ def cells(x: np.ndarray, tables: int, probes: int, width: float) -> Iterator[tup
         projected = x @ random.standard_normal((x.shape[1], 8)) / width
         multipliers = random.integers(1, 2**62, 8)
         point = nearest_e8(projected)
+        if not probes:
+            yield 0, ((2 * point).astype(np.int64) * multipliers).sum(axis=1)
+            continue
         distance = (((projected - point) ** 2).sum(axis=1))[:, None] - 2 * (projected - point) @ SHORTEST.T
         nearest = np.argpartition(distance + (SHORTEST**2).sum(axis=1), probes, axis=1)[:, :probes]
         for probe in range(probes + 1):
@@ -66,6 +71,50 @@ def cells(x: np.ndarray, tables: int, probes: int, width: float) -> Iterator[tup
             yield probe, ((2 * at).astype(np.int64) * multipliers).sum(axis=1)
 
 
+def meeting_pairs(distinct: DataFrame, tables: int = TABLES, probes: int = PROBES, width: float = WIDTH) -> DataFrame:
+    """Pairs ``a``, ``b`` of vectors that share a cell and most of their signs, so that few are left to verify.
+
+    ``distinct`` holds ``id`` and the vector ``v`` as double-precision numbers.
+    """
+    words = [f"s{i}" for i in range(WORDS)]
+
+    def found(looked_up: int) -> DataFrame:
+        """The cells of every vector and of ``looked_up`` neighbours in each table, with the vector's signs."""
+
+        def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                sizes = np.array([len(v) for v in batch.column(1)], int)
+                for size in np.unique(sizes):
+                    chosen = np.flatnonzero(sizes == size)
+                    for at in range(0, len(chosen), 2000):
+                        part = batch.take(pa.array(chosen[at : at + 2000]))
+                        x = part.column(1).flatten().to_numpy().reshape(-1, size)
+                        x = x / np.abs(x).max(axis=1, keepdims=True)
+                        x = x / np.linalg.norm(x, axis=1, keepdims=True)
+                        signs = np.packbits(x @ np.random.default_rng(5).standard_normal((size, 64 * WORDS)) > 0, axis=1)
+                        signs = [pa.array(np.ascontiguousarray(word)) for word in signs.view(np.int64).T]
+                        table = -1
+                        for probe, cell in cells(x, tables, looked_up, width):
+                            table += probe == 0
+                            # One key for length, table and cell
+                            key = (cell * 1_000_003 + table) * 1_000_003 + size
+                            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(key), *signs], ["id", "cell", *words])
+
+        kind = distinct.schema["id"].dataType.simpleString()
+        return distinct.mapInArrow(hashed, f"id {kind}, cell bigint, {', '.join(f'{w} bigint' for w in words)}")
+
+    own = found(0).select(F.col("id").alias("b"), "cell", *[F.col(w).alias(f"other_{w}") for w in words])
+    differing = sum((F.bit_count(F.col(w).bitwiseXOR(F.col(f"other_{w}"))) for w in words), F.lit(0))
+    return (
+        found(probes)
+        .withColumnRenamed("id", "a")
+        .join(own, "cell")
+        .where((F.col("a") != F.col("b")) & (differing <= SIGNS))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
+    )
+
+
 def link_vectors(
     vectors: DataFrame,
     least_cosine: float = 0.9,
@@ -84,7 +133,7 @@ def link_vectors(
     """
     value = F.col(vector_column).cast("array<double>")
     usable = (
-        vectors.select(F.col(id_column).alias("id"), value.alias("v"))
+        vectors.select(F.col(id_column).alias("id"), F.col(vector_column).alias("given"), value.alias("v"))
         .where("id is not null and v is not null and size(v) > 0")
         .where(F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
         .where(F.exists("v", lambda x: x != 0))
@@ -92,51 +141,21 @@ def link_vectors(
     members = usable.select("id", F.sha2(F.array_join("v", ","), 256).alias("same"))
     first = members.groupBy("same").agg(F.min("id").alias("representative"))
     members = materialize(members.join(first, "same").groupBy("id").agg(F.min("representative").alias("representative")))
-    distinct = usable.join(members.where("id = representative").select("id"), "id")
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = np.array([len(v) for v in batch.column(1)], int)
-            for size in np.unique(sizes):
-                chosen = np.flatnonzero(sizes == size)
-                for at in range(0, len(chosen), 2000):
-                    part = batch.take(pa.array(chosen[at : at + 2000]))
-                    x = part.column(1).flatten().to_numpy().reshape(-1, size)
-                    x = x / np.abs(x).max(axis=1, keepdims=True)
-                    x = x / np.linalg.norm(x, axis=1, keepdims=True)
-                    signs = np.packbits(x @ np.random.default_rng(5).standard_normal((size, 64)) > 0, axis=1)
-                    signs = pa.array(signs.view(np.int64).ravel())
-                    table = -1
-                    for probe, cell in cells(x, tables, probes, width):
-                        table += probe == 0
-                        fixed = [pa.array(np.full(len(x), v, np.int32)) for v in (table, size, probe)]
-                        yield pa.RecordBatch.from_arrays(
-                            [part.column(0), signs, pa.array(cell), *fixed], ["id", "signs", "cell", "tab", "dims", "probe"]
-                        )
-
-    kind = distinct.schema["id"].dataType.simpleString()
-    found = materialize(
-        distinct.select("id", "v").mapInArrow(
-            hashed, f"id {kind}, signs bigint, cell bigint, tab int, dims int, probe int"
+    # Vectors travel as they are given, often as single-precision numbers, which take half the room.
+    distinct = materialize(
+        usable.join(members.where("id = representative").select("id"), "id").select(
+            "id", "given", F.array_max(F.transform("v", F.abs)).alias("largest")
         )
     )
-    own = found.where("probe = 0").select(F.col("id").alias("b"), F.col("signs").alias("other"), "cell", "tab", "dims")
-    met = (
-        found.withColumnRenamed("id", "a")
-        .join(own, ["tab", "dims", "cell"])
-        .where((F.col("a") != F.col("b")) & (F.bit_count(F.col("signs").bitwiseXOR(F.col("other"))) <= SIGNS))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
-    largest = F.array_max(F.transform("v", F.abs))
-    scaled = distinct.withColumn("v", F.transform("v", lambda x: x / largest))
+    met = meeting_pairs(distinct.select("id", F.col("given").cast("array<double>").alias("v")), tables, probes, width)
     dot = lambda x, y: F.aggregate(F.zip_with(x, y, lambda p, q: p * q), F.lit(0.0), lambda s, p: s + p)
-    unit = scaled.select("id", "v", F.sqrt(dot("v", "v")).alias("norm"))
-    left, right = (unit.select(F.col("id").alias(c), F.col("v").alias(f"v{c}"), F.col("norm").alias(f"n{c}")) for c in "ab")
+    scaled = lambda c="": F.transform(F.col(f"given{c}").cast("array<double>"), lambda x: x / F.col(f"largest{c}"))
+    unit = distinct.withColumn("norm", F.sqrt(dot(scaled(), scaled())))
+    left, right = (unit.select(F.col("id").alias(c), *[F.col(n).alias(n + c) for n in ("given", "largest", "norm")]) for c in "ab")
     pairs = (
         met.join(left, "a")
         .join(right, "b")
-        .where(dot("va", "vb") >= least_cosine * F.col("na") * F.col("nb"))
+        .where(dot(scaled("a"), scaled("b")) >= least_cosine * F.col("norma") * F.col("normb"))
         .select("a", "b")
         .distinct()
     )

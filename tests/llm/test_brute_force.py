@@ -44,6 +44,16 @@ def test_near_vectors_against_all_cosines(spark, size):
     assert (got.kept.to_numpy() == (component == np.arange(len(x)))).all()
 
 
+def test_few_unrelated_vectors_are_left_to_verify(spark):
+    r = np.random.default_rng(3)
+    x = r.standard_normal((3000, 64))
+    x[1500:1600] = x[:100] + 0.2 * r.standard_normal((100, 64))
+    df = spark.createDataFrame(list(enumerate(x.tolist())), "id int, v array<double>")
+    met = {(row.a, row.b) for row in lattice.meeting_pairs(df).collect()}
+    near = {(i, i + 1500) for i in range(100)}
+    assert len(near & met) >= 97 and len(met - near) <= 10
+
+
 def test_url_verdicts_against_every_rule(spark):
     r = random.Random(4)
     host = lambda: ".".join(r.choice(["a", "b", "com", "Net", "www", ""]) for _ in range(r.randint(1, 4)))
