@@ -19,24 +19,36 @@ def stuck_registers(readings: DataFrame, meters: DataFrame, least: int = LEAST_R
     readings are shuffled once, by meter; a meter has at most one a day.
     """
     by_date, of_meter = Window.partitionBy("meter_id").orderBy("date"), Window.partitionBy("meter_id")
-    starts = ~F.col("kwh").eqNullSafe(F.lag("kwh").over(by_date))
-    runs = (
+    by_start = Window.partitionBy("meter_id").orderBy("position")
+    # Most runs are a single reading: they are told apart in date order, since grouping would hold a group for each.
+    ordered = (
         readings.where("kwh is not null")
-        .select("meter_id", "date", "kwh", starts.cast("int").alias("starts"))
-        .withColumn("run", F.sum("starts").over(by_date))
-        .groupBy("meter_id", "run")
-        .agg(
-            F.min("date").alias("first_day"),
-            F.max("date").alias("last_day"),
-            F.count(F.lit(1)).alias("n_readings"),
-            F.min("kwh").alias("kwh"),
+        .select(
+            "meter_id",
+            F.col("date").alias("first_day"),
+            "kwh",
+            F.lag("kwh").over(by_date).alias("kwh_before"),
+            F.lag("date").over(by_date).alias("day_before"),
+            F.row_number().over(by_date).alias("position"),
+        )
+        .withColumns(
+            {"n_of_meter": F.count(F.lit(1)).over(of_meter), "last_of_meter": F.max("first_day").over(of_meter)}
         )
     )
+    end = F.lead("position").over(by_start)
+    runs = ordered.where(~F.col("kwh").eqNullSafe(F.col("kwh_before"))).select(
+        "meter_id",
+        "first_day",
+        F.coalesce(F.lead("day_before").over(by_start), "last_of_meter").alias("last_day"),
+        (F.coalesce(end, F.col("n_of_meter") + 1) - F.col("position")).alias("n_readings"),
+        "kwh",
+        "last_of_meter",
+    )
     moving = F.col("n_readings") < least
     energy = F.sum(F.when(moving, F.col("kwh") * F.col("n_readings"))).over(of_meter).cast("double")
     days = F.sum(F.when(moving, F.col("n_readings"))).over(of_meter).cast("double")
     compared = runs.withColumns(
-        {"usual_kwh": F.try_divide(energy, days), "ongoing": F.col("last_day") == F.max("last_day").over(of_meter)}
+        {"usual_kwh": F.try_divide(energy, days), "ongoing": F.col("last_day") == F.col("last_of_meter")}
     )
     return (
         compared.where(~moving)
