@@ -2,8 +2,9 @@ import datetime as dt
 import json
 import os
 from decimal import Decimal
+from pathlib import Path
 
-from gridspark.sources import readers
+from gridspark.sources import readers, sinks
 from gridspark.sources.schemas import DELIVERED
 from gridspark.sources.sinks import csv_sink, json_sink
 
@@ -51,3 +52,10 @@ def test_csv_and_json_sinks_round_trip(spark, scratch_dir):
     assert by_id["PDL-1"]["zone"] is None and "zone" in by_id["PDL-1"]
     assert by_id["PDL-2"]["kwh"] is None and by_id["PDL-1"]["date"] == "2024-01-01"
     assert by_id["PDL-1"]["kwh"] == 1.5
+
+
+def test_large_csv_exports_come_in_many_files(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(sinks, "CSV_ROWS_PER_FILE", 10)
+    sinks.csv_sink(spark.range(95).coalesce(1), f"{scratch_dir}/out")
+    assert len(list(Path(scratch_dir, "out").glob("*.csv"))) == 10
+    assert spark.read.option("header", True).csv(f"{scratch_dir}/out").distinct().count() == 95
