@@ -14,11 +14,11 @@ LARGEST_STORED = 999999.99
 def late_corrections(daily_readings: DataFrame) -> DataFrame:
     """Later rows of a (meter_id, date) whose trimmed energy text differs from the first arrival's.
 
-    The first arrival per key is found by an aggregation (combined map side);
-    only keys delivered more than once are joined back to their rows.
+    The first arrival per key is found by an aggregation of rows dealt by key, so that no
+    task sorts a whole file; only keys delivered more than once are joined back to their rows.
     """
     raw = daily_readings.select("meter_id", "date", "kwh", "delivered_on", "seq")
-    firsts = raw.groupBy("meter_id", "date").agg(
+    firsts = raw.repartition("meter_id", "date").groupBy("meter_id", "date").agg(
         F.min(F.struct("seq", "kwh")).alias("_first"), F.count(F.lit(1)).alias("_n")
     ).where(F.col("_n") > 1).select(
         "meter_id", "date", F.col("_first.seq").alias("first_seq"), F.col("_first.kwh").alias("first_kwh")
@@ -43,12 +43,13 @@ def restated_readings(stored: DataFrame, daily_readings: DataFrame) -> DataFrame
     A later valid value replaces an estimate or an earlier value; an invalid or
     too large one replaces nothing. Adds ``stored_kwh`` (before), ``source_seq`` (of
     the row used, null if the stored value stays) and ``changed``. The delivered
-    rows of a key are reduced to the last one before they are shuffled.
+    rows are dealt by key once, for the choice of the last one and for the join.
     """
     value = as_energy(parse_kwh("kwh"))
     latest = (
         daily_readings.select("meter_id", "date", "seq", value.alias("value"))
         .where(F.col("value") <= LARGEST_STORED)
+        .repartition("meter_id", "date")
         .groupBy("meter_id", "date")
         .agg(F.max(F.struct("seq", "value")).alias("latest"))
     )

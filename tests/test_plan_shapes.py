@@ -6,7 +6,7 @@ import os
 import pytest
 
 from gridspark.operators import features as feat
-from gridspark.operators import lookup, marts
+from gridspark.operators import cleaning, corrections, lookup, marts, registers
 from gridspark.plans.workspace import Workspace
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -44,3 +44,18 @@ def test_fraud_features_shuffle_readings_once_by_meter(store):
     assert plan.count("Exchange hashpartitioning(meter_id") == 1
     assert "SinglePartition" not in plan
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_delivered_rows_are_dealt_by_key_before_they_are_sorted(spark):
+    raw = spark.createDataFrame([], "meter_id string, date date, kwh string, zone string, seq bigint")
+    stored = spark.createDataFrame([], "meter_id string, date date, kwh decimal(8,2), zone string")
+    plan = plan_text(cleaning.first_arrival(raw, ["meter_id", "date"]))
+    assert plan.count("Exchange") == 1 and plan.rindex("Exchange") > plan.rindex("Aggregate")
+    plan = plan_text(corrections.restated_readings(stored, raw))
+    assert plan.rindex("Exchange") > plan.rindex("Aggregate")
+
+
+def test_stuck_registers_hold_no_group_for_every_reading(spark):
+    readings = spark.createDataFrame([], "meter_id string, date date, kwh decimal(8,2)")
+    meters = spark.createDataFrame([], "meter_id string, zone string, customer_type string")
+    assert "Aggregate" not in plan_text(registers.stuck_registers(readings, meters))
