@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridspark.functions.values import ratio
 from gridspark.operators.marts import sized_broadcast
+from gridspark.session import materialize
 
 RECENT = 7
 BASE = 90
@@ -20,14 +21,26 @@ def recent_drops(readings: DataFrame, meters: DataFrame) -> DataFrame:
     and where the earlier mean is 0. A meter's window is bounded by the calendar.
     """
     by_date = Window.partitionBy("meter_id").orderBy("date")
-    energy = F.sum(F.col("kwh").cast("decimal(8,2)"))
-    recent = energy.over(by_date.rowsBetween(1 - RECENT, 0)).cast("double") / RECENT
-    before = energy.over(by_date.rowsBetween(1 - RECENT - BASE, -RECENT)).cast("double") / BASE
+    so_far = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     typed = readings.select("meter_id", "date", "kwh").join(
         sized_broadcast(meters.select("meter_id", "customer_type")), "meter_id"
     )
-    complete = F.row_number().over(by_date) >= RECENT + BASE
-    return typed.withColumn("drop", F.when(complete, ratio(recent, before)))
+    # Differences of exact running totals: a sliding sum would add up 90 readings for every reading.
+    totals = typed.withColumns(
+        {
+            "total": F.coalesce(F.sum(F.col("kwh").cast("decimal(8,2)")).over(so_far), F.lit(0).cast("decimal(18,2)")),
+            "valid": F.count(F.col("kwh").cast("decimal(8,2)")).over(so_far),
+            "position": F.row_number().over(by_date),
+        }
+    )
+
+    def mean(last: int, rows: int) -> Column:
+        """Mean energy of ``rows`` readings up to the one ``last`` rows ago; null if none has a value."""
+        within = lambda c: F.lag(c, last, 0).over(by_date) - F.lag(c, last + rows, 0).over(by_date)
+        return F.when(within("valid") > 0, within("total").cast("double") / rows)
+
+    drop = F.when(F.col("position") >= RECENT + BASE, ratio(mean(0, RECENT), mean(RECENT, BASE)))
+    return totals.withColumn("drop", drop).drop("total", "valid", "position")
 
 
 def drop_alerts(readings: DataFrame, meters: DataFrame, cases: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -42,7 +55,9 @@ def drop_alerts(readings: DataFrame, meters: DataFrame, cases: DataFrame, thresh
     tasks, so readings are shuffled once, by meter.
     """
     drops = recent_drops(readings, meters)
-    medians = drops.where("drop is not null").groupBy("date", "customer_type").agg(F.median("drop").alias("peer_drop"))
+    medians = materialize(
+        drops.where("drop is not null").groupBy("date", "customer_type").agg(F.median("drop").alias("peer_drop"))
+    )
     relative = F.round(ratio("drop", "peer_drop"), 6)
     compared = drops.join(sized_broadcast(medians), ["date", "customer_type"], "left").withColumn("relative_drop", relative)
     in_alert = F.coalesce(F.col("relative_drop") < threshold, F.lit(False))

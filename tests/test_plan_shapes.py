@@ -6,7 +6,7 @@ import os
 import pytest
 
 from gridspark.operators import features as feat
-from gridspark.operators import cleaning, corrections, lookup, marts, registers
+from gridspark.operators import alerts, cleaning, corrections, lookup, marts, registers
 from gridspark.plans.workspace import Workspace
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -59,3 +59,10 @@ def test_stuck_registers_hold_no_group_for_every_reading(spark):
     readings = spark.createDataFrame([], "meter_id string, date date, kwh decimal(8,2)")
     meters = spark.createDataFrame([], "meter_id string, zone string, customer_type string")
     assert "Aggregate" not in plan_text(registers.stuck_registers(readings, meters))
+
+
+def test_drops_add_up_each_reading_once(spark):
+    readings = spark.createDataFrame([], "meter_id string, date date, kwh decimal(8,2)")
+    meters = spark.createDataFrame([], "meter_id string, customer_type string")
+    sums = [line for line in plan_text(alerts.recent_drops(readings, meters)).splitlines() if "sum(" in line and "Window" in line]
+    assert sums and all("unboundedpreceding$(), currentrow$()" in line for line in sums)
