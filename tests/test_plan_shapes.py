@@ -55,6 +55,14 @@ def test_delivered_rows_are_dealt_by_key_before_they_are_sorted(spark):
     assert plan.rindex("Exchange") > plan.rindex("Aggregate")
 
 
+def test_means_of_one_batch_follow_from_totals_per_meter_and_zone(spark):
+    day_numbers = spark.range(4)
+    kept = day_numbers.selectExpr("'A' as meter_id", "'Docks' as zone", "if(id > 0, double(id), null) as value")
+    fills = cleaning.imputation_fills(kept)
+    assert "Range" in plan_text(kept) and "Range" not in plan_text(fills)
+    assert [(row.meter_id, row.zone, float(row.fill)) for row in fills.collect()] == [("A", "Docks", 2.0)]
+
+
 def test_stuck_registers_hold_no_group_for_every_reading(spark):
     readings = spark.createDataFrame([], "meter_id string, date date, kwh decimal(8,2)")
     meters = spark.createDataFrame([], "meter_id string, zone string, customer_type string")
