@@ -6,7 +6,7 @@ import os
 import pytest
 
 from gridspark.operators import features as feat
-from gridspark.operators import alerts, cleaning, corrections, lookup, marts, registers
+from gridspark.operators import alerts, cleaning, corrections, lookup, marts, quality, registers
 from gridspark.plans.workspace import Workspace
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -74,3 +74,13 @@ def test_drops_add_up_each_reading_once(spark):
     meters = spark.createDataFrame([], "meter_id string, customer_type string")
     sums = [line for line in plan_text(alerts.recent_drops(readings, meters)).splitlines() if "sum(" in line and "Window" in line]
     assert sums and all("unboundedpreceding$(), currentrow$()" in line for line in sums)
+
+
+def test_problems_are_gathered_for_broken_rows_only(spark):
+    readings = spark.createDataFrame([], "meter_id string, date date, kwh decimal(12,2), zone string")
+    for rows in (
+        quality._schema_checks(readings, "readings", readings["meter_id"], []),
+        quality._violations(readings, "readings", readings["meter_id"], [("kwh", readings["kwh"] < 0, readings["kwh"])]),
+    ):
+        plan = rows._jdf.queryExecution().analyzed().toString()
+        assert plan.index("Generate") < plan.index("Filter")
