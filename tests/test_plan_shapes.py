@@ -76,6 +76,11 @@ def test_drops_add_up_each_reading_once(spark):
     assert sums and all("unboundedpreceding$(), currentrow$()" in line for line in sums)
 
 
+def test_delivered_rows_are_sorted_by_day_before_text(spark):
+    raw = spark.createDataFrame([], "meter_id string, date date, kwh string, seq bigint")
+    assert "Sort [date" in plan_text(cleaning.first_arrival(raw, ["meter_id", "date"]))
+
+
 def test_problems_are_gathered_for_broken_rows_only(spark):
     readings = spark.createDataFrame([], "meter_id string, date date, kwh decimal(12,2), zone string")
     for rows in (
