@@ -108,8 +108,12 @@ def checked_deliveries(store: Store, batch: DataFrame) -> DataFrame:
 
 
 def earliest_valid(checked: DataFrame) -> DataFrame:
-    """Per meter and date, the valid reading of the first delivery that has one."""
-    return checked.where(F.size("rules") == 0).groupBy("meter_id", "date").agg(
+    """Per meter and date, the valid reading of the first delivery that has one.
+
+    Rows are dealt by key first, so that they are sorted once, not also before the shuffle.
+    """
+    valid = checked.where(F.size("rules") == 0).select("meter_id", "date", "delivered_on", "kwh", "zone")
+    return valid.repartition("meter_id", "date").groupBy("date", "meter_id").agg(
         F.min(F.struct("delivered_on", "kwh", "zone")).alias("_first")
     ).select("meter_id", "date", F.col("_first.kwh").cast(ENERGY).alias("kwh"), "_first.zone", "_first.delivered_on")
 

@@ -8,6 +8,7 @@ import pytest
 from gridspark.operators import features as feat
 from gridspark.operators import alerts, cleaning, corrections, lookup, marts, quality, registers
 from gridspark.plans.workspace import Workspace
+from gridspark.streaming.deliveries import earliest_valid
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -55,6 +56,12 @@ def test_delivered_rows_are_dealt_by_key_before_they_are_sorted(spark):
     assert plan.rindex("Exchange") > plan.rindex("Aggregate")
 
 
+def test_valid_readings_of_deliveries_are_sorted_only_after_the_shuffle(spark):
+    schema = "meter_id string, date date, kwh decimal(12,2), zone string, delivered_on date, rules array<string>"
+    plan = plan_text(earliest_valid(spark.createDataFrame([], schema)))
+    assert plan.count("Exchange") == 1 and plan.rindex("Exchange") > plan.rindex("Aggregate")
+
+
 def test_means_of_one_batch_follow_from_totals_per_meter_and_zone(spark):
     day_numbers = spark.range(4)
     kept = day_numbers.selectExpr("'A' as meter_id", "'Docks' as zone", "if(id > 0, double(id), null) as value")
